@@ -62,3 +62,64 @@ def latest_lifecycle(parsed: DataFrame) -> DataFrame:
                       F.col("r.processed_at").alias("processed_at"), F.col("r.topic").alias("topic"),
                       F.col("r.partition").alias("partition"), F.col("r.offset").alias("offset"),
                       "record_count")
+
+
+# ------------------------------------------------------------------ streams
+
+def stream_lifecycle(stream: DataFrame, table_root: str, checkpoint: str, now=None,
+                     name: str = "lifecycle_events"):
+    """Land parsed lifecycle records: one Parquet partition per micro-batch.
+
+    Each batch overwrites its own ``batch_id=<n>`` partition, so a replayed
+    batch replaces what it wrote before; empty batches write nothing.
+    Returns the started query (``trigger(availableNow=True)``).
+    """
+    def land(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
+        rows = with_broker_metadata(parse_lifecycle_events(batch), now)
+        rows.write.mode("overwrite").parquet(f"{table_root}/batch_id={batch_id}")
+
+    return (stream.writeStream.queryName(name).foreachBatch(land)
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+
+def _combine_latest(state: DataFrame | None, batch_latest: DataFrame) -> DataFrame:
+    key = F.struct("processed_at", "kafka_timestamp", "topic", "partition", "offset")
+    rows = batch_latest if state is None else state.unionByName(batch_latest)
+    agg = rows.groupBy("recon_id", "cob_date").agg(
+        F.max_by(F.struct("run_date", "processed_at", "kafka_timestamp", "topic", "partition",
+                          "offset"), key).alias("r"),
+        F.sum("record_count").cast("bigint").alias("record_count"))
+    return agg.select("recon_id", "cob_date", "r.run_date", "r.processed_at", "r.kafka_timestamp",
+                      "r.topic", "r.partition", "r.offset", "record_count")
+
+
+def stream_latest_lifecycle(stream: DataFrame, state_root: str, checkpoint: str,
+                            name: str = "lifecycle_latest"):
+    """Keep the latest record per (recon_id, cob_date) as a versioned table.
+
+    Each micro-batch reduces its records per key, then combines them with the
+    previous version (latest by processed_at, broker time, topic, partition,
+    offset; counts add up) and writes the next version. The combination is
+    associative, so the final table equals the result over all records at
+    once, whatever the batch boundaries.
+    """
+    from feedlens.streaming.common import VersionedTable
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
+        spark = batch.sparkSession
+        table = VersionedTable(spark, state_root)
+        parsed = (parse_lifecycle_events(batch)
+                  .filter(F.col("recon_id").isNotNull() & F.col("cob_date").isNotNull())
+                  .withColumn("record_count", F.lit(1).cast("bigint")))
+        prev = table.latest_before(batch_id)
+        state = table.read(prev) if prev is not None else None
+        table.write(_combine_latest(state, parsed.select(
+            "recon_id", "cob_date", "run_date", "processed_at", "kafka_timestamp", "topic",
+            "partition", "offset", "record_count")), batch_id)
+
+    return (stream.writeStream.queryName(name).foreachBatch(merge)
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
