@@ -38,3 +38,55 @@ def lifecycle_latest(spark: SparkSession, tables_dir: str, work: str | None = No
                                          "offset bigint, record_count bigint")
     return latest.select("recon_id", "cob_date", "run_date", "processed_at", "topic", "partition",
                          "offset", "record_count")
+
+
+def stream_entity_upsert(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
+    """Entity rows streamed in arrival batches, validated and merged by entity_id."""
+    from feedlens.streaming.entities import ENTITY_COLUMNS
+    from feedlens.streaming.entities import stream_entity_upsert as upsert
+    work = work or new_work_dir(spark, "entity-upsert")
+    q = upsert(table_stream(spark, tables_dir, "entity_rows"), f"{work}/table", f"{work}/quarantine",
+               f"{work}/checkpoint")
+    run_available(q)
+    latest = VersionedTable(spark, f"{work}/table").read_latest()
+    if latest is None:
+        return spark.createDataFrame([], ", ".join(f"{c} string" for c in ENTITY_COLUMNS))
+    return latest.select(*ENTITY_COLUMNS)
+
+
+def stream_run_volume(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
+    """Per-run load volume from the audit rows as a stream."""
+    from feedlens.streaming.volume import current_run_volume
+    from feedlens.streaming.volume import stream_run_volume as fold
+    work = work or new_work_dir(spark, "run-volume")
+    run_available(fold(table_stream(spark, tables_dir, "audit_log"), f"{work}/state",
+                       f"{work}/checkpoint"))
+    out = current_run_volume(spark, f"{work}/state")
+    if out is None:
+        return spark.createDataFrame([], "spark_application_id string, dpp_file_load_rows bigint, "
+                                         "distinct_recon_count bigint, total_record_count bigint, "
+                                         "first_dpp_time timestamp_ntz, last_dpp_time timestamp_ntz")
+    return out
+
+
+def stream_log_file_events(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
+    """Log lines as a stream turned into an appended table of file events."""
+    from feedlens.operators.logs import file_events, parsed_lines
+    from feedlens.streaming.entities import stream_append
+    work = work or new_work_dir(spark, "log-file-events")
+    events = file_events(parsed_lines(table_stream(spark, tables_dir, "log_lines")))
+    run_available(stream_append(events, f"{work}/table", f"{work}/checkpoint", name="log_file_events"))
+    return spark.read.schema(events.schema).parquet(f"{work}/table")
+
+
+def stream_progress(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
+    """Per-micro-batch row counts and durations of the entity and lifecycle streams."""
+    from feedlens.streaming.entities import stream_entity_upsert as upsert
+    work = work or new_work_dir(spark, "stream-progress")
+    q1 = run_available(upsert(table_stream(spark, tables_dir, "entity_rows"), f"{work}/entities",
+                              f"{work}/quarantine", f"{work}/ck-entities"))
+    q2 = run_available(LC.stream_lifecycle(table_stream(spark, tables_dir, "lifecycle_messages"),
+                                           f"{work}/lifecycle", f"{work}/ck-lifecycle"))
+    rows = progress_rows(q1, "entity_upsert") + progress_rows(q2, "lifecycle_events")
+    return spark.createDataFrame(
+        rows, "stream string, batch_id bigint, input_rows bigint, duration_ms bigint, batch_time string")

@@ -75,10 +75,14 @@ def stream_lifecycle(stream: DataFrame, table_root: str, checkpoint: str, now=No
     Returns the started query (``trigger(availableNow=True)``).
     """
     def land(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        rows = with_broker_metadata(parse_lifecycle_events(batch), now)
-        rows.write.mode("overwrite").parquet(f"{table_root}/batch_id={batch_id}")
+        batch = batch.persist()
+        try:
+            if batch.isEmpty():
+                return
+            rows = with_broker_metadata(parse_lifecycle_events(batch), now)
+            rows.write.mode("overwrite").parquet(f"{table_root}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
 
     return (stream.writeStream.queryName(name).foreachBatch(land)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -108,6 +112,13 @@ def stream_latest_lifecycle(stream: DataFrame, state_root: str, checkpoint: str,
     from feedlens.streaming.common import VersionedTable
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            _merge(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _merge(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
         spark = batch.sparkSession

@@ -11,7 +11,8 @@ from feedlens.session import new_work_dir
 from feedlens.streaming import jobs as SJ
 
 
-@pytest.mark.parametrize("name", ["stream_lifecycle_events", "lifecycle_latest"])
+@pytest.mark.parametrize("name", ["stream_lifecycle_events", "lifecycle_latest", "stream_entity_upsert",
+                                  "stream_run_volume", "stream_log_file_events"])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_stream_matches_sql(spark, request, name, folder):
     tables = request.getfixturevalue(folder)
@@ -32,3 +33,9 @@ def test_lifecycle_restart_adds_nothing(spark, sf0001):
     first = SJ.stream_lifecycle_events(spark, sf0001, work=work).count()
     second = SJ.stream_lifecycle_events(spark, sf0001, work=work).count()
     assert first == second > 0
+
+
+def test_progress_has_batches(spark, sf0001):
+    rows = SJ.stream_progress(spark, sf0001).collect()
+    assert {r.stream for r in rows} == {"entity_upsert", "lifecycle_events"}
+    assert all(r.input_rows > 0 for r in rows)
