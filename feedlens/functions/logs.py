@@ -21,12 +21,12 @@ THREAD_PATTERN = r"\[(T-\d+)\]"
 # The six file reference patterns, tried in order; the first that matches wins.
 # Groups: (file) for the first four, (source, target) for the two move forms.
 FILE_PATTERNS = (
-    r"(?iu)processing file name\s*:?\s*([^\s,;]+)",
-    r"(?iu)Initializing DataFrame for\s+([^\s,;]+)",
-    r"(?iu)filter processing completed.*?([^\s,;]+\.(?:dat|txt|csv|psv|gz|zip|parquet|orc|json)(?:\.gz)?)",
-    r"""(?iu)file_name['"]?\s*[:=]\s*['"]([^'"]+)['"]""",
-    r"(?iu)moving file from\s+(\S+)\s+to\s+(\S+)",
-    r"(?iu)moving file\s+(\S+)\s+to\s+(\S+).*done",
+    r"(?i)processing file name\s*:?\s*([^\s,;]+)",
+    r"(?i)Initializing DataFrame for\s+([^\s,;]+)",
+    r"(?i)filter processing completed.*?([^\s,;]+\.(?:dat|txt|csv|psv|gz|zip|parquet|orc|json)(?:\.gz)?)",
+    r"""(?i)file_name['"]?\s*[:=]\s*['"]([^'"]+)['"]""",
+    r"(?i)moving file from\s+(\S+)\s+to\s+(\S+)",
+    r"(?i)moving file\s+(\S+)\s+to\s+(\S+).*done",
 )
 
 # The nine event labels and their case-insensitive triggers, in rule order.
@@ -43,6 +43,12 @@ EVENT_LABELS = (
     ("COMPLETION", r"completed|success|done"),
 )
 
+# A literal every line matching the file pattern of the same position contains,
+# lower-cased; tested first so the regular expression runs only on candidate lines.
+FILE_PATTERN_KEYWORDS = ("processing file name", "initializing dataframe for",
+                         "filter processing completed", "file_name", "moving file from",
+                         "moving file")
+
 # Labels whose events can complete a file.
 COMPLETION_LABELS = ("FILTER_DMW_COMPLETED", "KAFKA_AUDIT_SUCCESS", "HDFS_RENAME_MOVE_ARCHIVE",
                      "COMPLETION")
@@ -90,9 +96,51 @@ def base_name(path: Column) -> Column:
     return F.regexp_extract(path, r"([^/\\]*)$", 1)
 
 
-def file_refs(line: str | Column = "line") -> Column:
-    """Struct (file_name, source_path, target_path) from the first matching pattern."""
+_META = set(".^$*+?()[]{}\\|")
+
+
+def literal_alternatives(pattern: str) -> list[str] | None:
+    """The alternatives of ``a|b|c`` when every one is plain text, else None."""
+    parts = pattern.split("|")
+    if any(not p or any(ch in _META for ch in p) for p in parts):
+        return None
+    return parts
+
+
+def matches(text: Column, pattern: str) -> Column:
+    """``text rlike pattern``, with plain-text alternatives tested by ``contains``.
+
+    Alternatives without regular-expression syntax become substring tests,
+    which run much faster; the rest stay one regular expression.
+    """
+    if any(ch in pattern for ch in "()[]{}\\"):
+        return text.rlike(pattern)  # groups, classes or escapes: keep it one expression
+    parts = pattern.split("|")
+    plain = [p for p in parts if p and not any(ch in _META for ch in p)]
+    other = [p for p in parts if p not in plain]
+    cond = None
+    for p in plain:
+        c = text.contains(p)
+        cond = c if cond is None else cond | c
+    if other:
+        c = text.rlike("|".join(other))
+        cond = c if cond is None else cond | c
+    return cond
+
+
+def _lower_pattern(pattern: str) -> str:
+    """The pattern for matching a lower-cased line (its escapes are all lower-case)."""
+    assert not any(e in pattern for e in ("\\S", "\\D", "\\W", "\\B"))
+    return pattern.lower()
+
+
+def file_refs(line: str | Column = "line", low: Column | None = None) -> Column:
+    """Struct (file_name, source_path, target_path) from the first matching pattern.
+
+    ``low`` is the lower-cased line, when the caller has it already.
+    """
     line = _c(line)
+    low = F.lower(line) if low is None else low
     null = F.lit(None).cast("string")
     out = F.struct(null.alias("file_name"), null.alias("source_path"), null.alias("target_path"))
     for i in reversed(range(len(FILE_PATTERNS))):
@@ -108,32 +156,37 @@ def file_refs(line: str | Column = "line") -> Column:
             tgt = F.regexp_extract(line, p, 2)
             value = F.struct(_nonempty(base_name(src)).alias("file_name"), src.alias("source_path"),
                              tgt.alias("target_path"))
-        out = F.when(line.rlike(p), value).otherwise(out)
+        hit = low.contains(FILE_PATTERN_KEYWORDS[i]) & line.rlike(p)
+        out = F.when(hit, value).otherwise(out)
     return out
 
 
-def event_labels(line: str | Column = "line", rules=EVENT_LABELS) -> Column:
-    """Every matching label, in rule order; an empty array when none match."""
-    line = _c(line)
+def event_labels(line: str | Column = "line", rules=EVENT_LABELS, low: Column | None = None) -> Column:
+    """Every matching label, in rule order; an empty array when none match.
+
+    Rules are case-insensitive: they run on the lower-cased line.
+    """
+    low = F.lower(_c(line)) if low is None else low
     return F.array_compact(F.array(*[
-        F.when(line.rlike("(?iu)" + pattern), F.lit(label)) for label, pattern in rules]))
+        F.when(matches(low, _lower_pattern(pattern)), F.lit(label)) for label, pattern in rules]))
 
 
 def line_fields(lines, default_year: int | None = 2026):
     """Adds ts_raw, ts, thread, run_id, file_name, source_path, target_path, labels."""
-    refs = file_refs("line")
     raw = timestamp_text("line")
+    low = F.col("_low")
     return (lines
+            .withColumn("_low", F.lower("line"))
             .withColumn("ts_raw", raw)
             .withColumn("ts", parse_log_timestamp(F.col("ts_raw"), default_year))
             .withColumn("thread", thread("line"))
             .withColumn("run_id", run_id("line"))
-            .withColumn("_refs", refs)
+            .withColumn("_refs", file_refs("line", low))
             .withColumn("file_name", F.col("_refs.file_name"))
             .withColumn("source_path", F.col("_refs.source_path"))
             .withColumn("target_path", F.col("_refs.target_path"))
-            .drop("_refs")
-            .withColumn("labels", event_labels("line")))
+            .withColumn("labels", event_labels("line", low=low))
+            .drop("_refs", "_low"))
 
 
 # ----------------------------------------------------- keyword report fields

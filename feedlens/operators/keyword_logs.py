@@ -29,8 +29,17 @@ def _esc(term: str) -> str:
 
 
 def any_term(terms) -> str:
-    """Case-insensitive regular expression matching any of the literal terms."""
-    return "(?iu)(?:" + "|".join(_esc(t) for t in terms) + ")"
+    """Regular expression matching any of the literal terms in a lower-cased line."""
+    return "(?:" + "|".join(_esc(t.lower()) for t in terms) + ")"
+
+
+def any_term_in(low: Column, terms) -> Column:
+    """True when the lower-cased line contains any of the terms (substring tests)."""
+    cond = None
+    for t in terms:
+        c = low.contains(t.lower())
+        cond = c if cond is None else cond | c
+    return cond
 
 
 @dataclass(frozen=True)
@@ -73,11 +82,11 @@ def classify_lines(lines: DataFrame, preset: Preset) -> DataFrame:
     """Apply a preset: prefilter, first matching rule, extracted fields."""
     line = F.col("line")
     low = F.lower(line)
-    kept = lines.filter(line.rlike(any_term(preset.prefilter)))
+    kept = lines.filter(any_term_in(low, preset.prefilter))
     label = F.lit(preset.default)
     file_name = F.lit(None).cast("string")
     for rule in reversed(preset.rules):
-        cond = (low if rule.lower else line).rlike(rule.pattern)
+        cond = LF.matches(low if rule.lower else line, rule.pattern)
         label = F.when(cond, F.lit(rule.label)).otherwise(label)
         extracted = (_FILE_EXTRACTORS[rule.file](line) if rule.file
                      else F.lit(None).cast("string"))
@@ -240,7 +249,7 @@ def classify_audit_events(lines: DataFrame) -> DataFrame:
     """
     line = F.col("line")
     low = F.lower(line)
-    kept = lines.filter(line.rlike(any_term(AUDIT_PREFILTER)))
+    kept = lines.filter(any_term_in(low, AUDIT_PREFILTER))
     kind = (F.when(low.rlike("kafka message"), "KAFKA_MESSAGE").when(low.rlike("audit"), "AUDIT")
             .when(low.rlike("insert"), "AUDIT_INSERT").otherwise("OTHER_AUDIT"))
     recon = F.coalesce(LF._nonempty(F.regexp_extract(line, r'"recon_id":"([^"]+)"', 1)),

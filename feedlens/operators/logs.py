@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions import logs as LF
+from feedlens.session import materialize
 
 DEFAULT_YEAR = 2026
 MAX_RAW = 2000
@@ -160,9 +161,20 @@ def file_intervals(events: DataFrame) -> DataFrame:
     return agg.select("log_id", "file_name", start.alias("start"), end.alias("end"))
 
 
+def event_lines(parsed: DataFrame) -> DataFrame:
+    """The lines that carry a file or a job event, without the raw text, computed once.
+
+    Jobs that derive several branches (file events, job points) from these
+    rows read one checkpointed copy, so the regular expressions run once per line.
+    """
+    keep = F.col("file_name").isNotNull() | F.array_contains("labels", "SPARK_JOB_EVENT")
+    return materialize(parsed.filter(keep).select("log_id", "line_no", "ts", "thread", "file_name",
+                                                  "labels"))
+
+
 def count_in_intervals(lines: DataFrame, default_year: int | None = DEFAULT_YEAR) -> DataFrame:
     """Per file of a log, job-scheduler lines whose time is between its start and completion."""
-    parsed = parsed_lines(lines, default_year)
+    parsed = event_lines(parsed_lines(lines, default_year))
     intervals = file_intervals(file_events(parsed))
     points = (parsed.filter(F.array_contains("labels", "SPARK_JOB_EVENT"))
               .select("log_id", F.col("ts").alias("t")))
@@ -186,7 +198,7 @@ def file_timeline(lines: DataFrame, default_year: int | None = DEFAULT_YEAR) ->
     (log_id, file_name) with conditional min_by/max_by over that order, joined
     to the per-file job-line count of ``count_in_intervals``.
     """
-    parsed = parsed_lines(lines, default_year)
+    parsed = event_lines(parsed_lines(lines, default_year))
     ev = file_events(parsed)
     order = F.struct(F.col("ts").isNull().alias("n"), F.col("ts").alias("t"),
                      F.col("line_no").alias("l"))
@@ -293,7 +305,7 @@ def log_summary(lines: DataFrame, default_year: int | None = DEFAULT_YEAR) -> Da
 
 def thread_usage(lines: DataFrame) -> DataFrame:
     """File-start lines per thread token (second blank-separated field, as written)."""
-    starts = lines.filter(F.col("line").rlike("(?iu)processing file name"))
+    starts = lines.filter(F.lower("line").contains("processing file name"))
     token = F.coalesce(F.get(LF.blank_fields("line"), 1), F.lit(""))
     return starts.groupBy("log_id", token.alias("thread")).agg(
         F.count(F.lit(1)).alias("processing_log_count"))

@@ -15,11 +15,11 @@ from feedlens.operators import logs as L
 from feedlens.plans.audit_reports import DEFAULT_RUN
 from feedlens.session import new_work_dir
 from feedlens.sinks.reports import read_lines, write_psv
-from feedlens.sources.tables import Tables
+from feedlens.sources.tables import Tables, spread
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Tables(spark, tables_dir).log_lines
+    return spread(Tables(spark, tables_dir).log_lines)
 
 
 def log_timestamps(spark, tables_dir):

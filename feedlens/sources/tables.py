@@ -21,6 +21,19 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that has fewer partitions than the cluster has cores.
+
+    CPU-heavy per-row work (regular expressions over log lines) then uses
+    every core even when a table arrives as one unsplittable file; a scan that
+    is already split widely is returned unchanged, with no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 class Tables:
     """Lazy accessor: ``Tables(spark, root).audit_log`` reads that table."""
 
