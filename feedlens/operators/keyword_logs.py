@@ -275,35 +275,49 @@ def classify_audit_events(lines: DataFrame) -> DataFrame:
 GRAM = 4
 
 
-def contains_pairs(texts: DataFrame, names: DataFrame, part: str, text_col: str,
-                   name_col: str, gram: int = GRAM) -> DataFrame:
-    """Exact (text row, name) pairs where the name occurs in the text, within ``part``.
-
-    Names of at least ``gram`` characters are keyed by their first ``gram``
-    characters; every position of a text yields its ``gram``-character
-    substring, and the pair is kept when the text continues with the whole
-    name there. Shorter names are keyed by their full text against the
-    matching-length prefix of each position's gram. Equi-joins only; no pair
-    is formed unless the text holds the name's leading characters at some
-    position. Returns texts' columns plus ``name_col``, one row per pair.
-    """
-    t = texts.withColumn("_pos", F.explode(F.sequence(F.lit(1), F.greatest(
-        F.length(text_col), F.lit(1)))))
-    t = t.withColumn("_g", F.substring(text_col, F.col("_pos"), gram))
-    n = names.select(part, name_col).filter(F.length(name_col) > 0).distinct()
-    n = n.withColumn("_len", F.length(name_col))
-    pieces = []
-    long_names = n.filter(F.col("_len") >= gram).withColumn("_g", F.substring(name_col, 1, gram))
-    j = t.join(long_names, on=[part, "_g"], how="inner")
-    pieces.append(j.filter(F.substring(text_col, F.col("_pos"), F.col("_len")) == F.col(name_col)))
+def _gram_join(units: DataFrame, names: DataFrame, part: str, keys: list[str],
+               gram: int) -> DataFrame:
+    """Pairs (part, keys, name) where a name occurs in a unit's ``_tok`` text."""
+    shortest = names.groupBy(part).agg(F.min("_len").alias("_min"))
+    u = units.join(shortest, part).filter(F.length("_tok") >= F.col("_min")).distinct()
+    u = u.withColumn("_pos", F.explode(F.sequence(F.lit(1), F.length("_tok") - F.col("_min") + 1)))
+    u = u.withColumn("_g", F.substring("_tok", F.col("_pos"), gram))
+    long_names = names.filter(F.col("_len") >= gram).withColumn("_g", F.substring("_name", 1, gram))
+    hit = u.join(long_names, [part, "_g"]).filter(
+        F.substring("_tok", F.col("_pos"), F.col("_len")) == F.col("_name"))
+    pieces = [hit]
     for m in range(1, gram):
-        short = n.filter(F.col("_len") == m).withColumn("_g", F.col(name_col))
-        tm = t.withColumn("_g", F.substring("_g", 1, m))
-        pieces.append(tm.join(short, on=[part, "_g"], how="inner"))
-    out = pieces[0]
+        short = names.filter(F.col("_len") == m).withColumn("_g", F.col("_name"))
+        pieces.append(u.withColumn("_g", F.substring("_g", 1, m)).join(short, [part, "_g"]))
+    out = pieces[0].select(part, *keys, "_name")
     for p in pieces[1:]:
-        out = out.unionByName(p)
-    return out.drop("_pos", "_g", "_len").dropDuplicates([*texts.columns, name_col])
+        out = out.unionByName(p.select(part, *keys, "_name"))
+    return out
+
+
+def contains_pairs(texts: DataFrame, names: DataFrame, part: str, keys: list[str], text_col: str,
+                   name_col: str, gram: int = GRAM) -> DataFrame:
+    """Exact (part, keys, name) triples where the name occurs in the text, within ``part``.
+
+    A name without spaces can only occur inside one space-separated token of
+    the text, so texts are split into tokens and tokens shorter than the
+    part's shortest name are dropped. Each remaining token position yields its
+    ``gram``-character substring, joined on equality with the names' first
+    ``gram`` characters, and the pair is kept when the token continues with
+    the whole name there (shorter names match the position's prefix).
+    Names with spaces are matched the same way against the whole text.
+    Equi-joins only: no pair is formed unless the text holds the name's
+    leading characters at that position.
+    """
+    n = (names.select(part, F.col(name_col).alias("_name")).filter(F.length("_name") > 0)
+         .distinct().withColumn("_len", F.length("_name")))
+    plain = n.filter(~F.col("_name").contains(" "))
+    spaced = n.filter(F.col("_name").contains(" "))
+    narrow = texts.select(part, *keys, text_col)
+    tokens = narrow.select(part, *keys, F.explode(F.split(text_col, " ")).alias("_tok"))
+    out = _gram_join(tokens, plain, part, keys, gram).unionByName(
+        _gram_join(narrow.select(part, *keys, F.col(text_col).alias("_tok")), spaced, part, keys, gram))
+    return out.distinct().withColumnRenamed("_name", name_col)
 
 
 def _started_files(lines: DataFrame, clean: bool) -> DataFrame:
@@ -341,10 +355,11 @@ def file_latest_milestones(lines: DataFrame) -> DataFrame:
              .withColumn("file_name", LF.quoted_file_name("line"))
              .groupBy("log_id", "file_name").agg(F.max_by("ts", "line_no").alias("kafka_success_time")))
     kw = base.filter(low.rlike("moving file|parquet|write|save"))
-    pairs = contains_pairs(kw, first_start.select("log_id", "file_name"), "log_id", "line",
-                           "file_name")
-    pairs = pairs.join(first_start.select("log_id", "file_name", "first_start_line"),
-                       on=["log_id", "file_name"]).filter(F.col("line_no") >= F.col("first_start_line"))
+    pairs = contains_pairs(kw, first_start.select("log_id", "file_name"), "log_id", ["line_no"],
+                           "line", "file_name")
+    pairs = (pairs.join(first_start.select("log_id", "file_name", "first_start_line"),
+                        on=["log_id", "file_name"]).filter(F.col("line_no") >= F.col("first_start_line"))
+             .join(kw, ["log_id", "line_no"]))
     plow = F.lower(F.col("line"))
     contained = pairs.groupBy("log_id", "file_name").agg(
         F.max_by(F.when(plow.rlike("parquet|write|save"), F.col("ts")),
@@ -408,9 +423,11 @@ def file_lifecycle(lines: DataFrame) -> DataFrame:
 
     any_group = "|".join(p for _, p in LIFECYCLE_GROUPS)
     kw = base.filter(low.rlike(any_group))
-    pairs = contains_pairs(kw, first.select("log_id", "file_name"), "log_id", "line", "file_name")
-    pairs = pairs.join(first.select("log_id", "file_name", "first_start_line"),
-                       on=["log_id", "file_name"]).filter(F.col("line_no") >= F.col("first_start_line"))
+    pairs = contains_pairs(kw, first.select("log_id", "file_name"), "log_id", ["line_no"], "line",
+                           "file_name")
+    pairs = (pairs.join(first.select("log_id", "file_name", "first_start_line"),
+                        on=["log_id", "file_name"]).filter(F.col("line_no") >= F.col("first_start_line"))
+             .join(kw, ["log_id", "line_no"]))
     plow = F.lower(F.col("line"))
     aggs = []
     for name, pattern in LIFECYCLE_GROUPS:

@@ -19,6 +19,7 @@ WITH_SQL = [
     "classify_archive_events", "classify_completion_events", "classify_processing_events",
     "classify_transform_events", "classify_write_paths", "classify_runtime_events",
     "classify_move_paths", "classify_size_events", "classify_categories",
+    "file_latest_milestones", "file_lifecycle",
 ]
 
 
@@ -100,9 +101,10 @@ def test_contains_pairs_matches_brute_force(spark):
          ("h", 1, "a.dat"), ("g", 4, "ab"), ("g", 5, "")],
         "log_id string, line_no int, line string")
     names = spark.createDataFrame([("g", "a.dat"), ("g", "data.dat"), ("g", "b"), ("g", "ab"),
-                                   ("g", "zz"), ("h", "data.dat")], "log_id string, file_name string")
+                                   ("g", "zz"), ("h", "data.dat"), ("g", "dat now")],
+                                  "log_id string, file_name string")
     got = {(r.log_id, r.line_no, r.file_name)
-           for r in K.contains_pairs(texts, names, "log_id", "line", "file_name").collect()}
+           for r in K.contains_pairs(texts, names, "log_id", ["line_no"], "line", "file_name").collect()}
     want = {(t.log_id, t.line_no, n.file_name) for t in texts.collect() for n in names.collect()
             if t.log_id == n.log_id and n.file_name in t.line}
     assert got == want
