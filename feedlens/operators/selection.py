@@ -14,6 +14,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedlens.session import ship_package
+
 UNKNOWN_GROUP = "UNKNOWN"
 
 
@@ -135,6 +137,7 @@ def drain_pending_rounds(pending: DataFrame, cap: int = 30, group_col: str = "re
     """
     groups = group_sizes(pending, group_col, order)
     cap_ = cap
+    ship_package(pending.sparkSession)
 
     def scan(pdf: pd.DataFrame) -> pd.DataFrame:
         return _rounds(pdf, cap_)

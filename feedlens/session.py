@@ -10,6 +10,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -77,3 +79,26 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers of the session.
+
+    Jobs that run Python in tasks (``mapInPandas``, ``applyInPandas``) need
+    the package on the executors, as ``spark-submit --py-files`` would put it.
+    The package is zipped once per session on the driver and added with
+    ``addPyFile``; Spark copies the archive to every executor itself, so a job
+    works whatever folder the application was started from.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_feedlens_shipped", False):
+        return
+    package = Path(__file__).resolve().parent
+    folder = tempfile.mkdtemp(prefix="feedlens-pyfiles-")
+    archive = os.path.join(folder, "feedlens.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
+        for f in sorted(package.rglob("*")):
+            if f.is_file() and "__pycache__" not in f.parts:
+                z.write(f, str(f.relative_to(package.parent)))
+    sc.addPyFile(archive)
+    sc._feedlens_shipped = True
