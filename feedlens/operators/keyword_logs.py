@@ -16,12 +16,14 @@ of its log.
 from __future__ import annotations
 
 import re
+from functools import reduce
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions import logs as LF
+from feedlens.session import materialize
 
 
 def _esc(term: str) -> str:
@@ -250,12 +252,12 @@ def classify_audit_events(lines: DataFrame) -> DataFrame:
     line = F.col("line")
     low = F.lower(line)
     kept = lines.filter(any_term_in(low, AUDIT_PREFILTER))
-    kind = (F.when(low.rlike("kafka message"), "KAFKA_MESSAGE").when(low.rlike("audit"), "AUDIT")
-            .when(low.rlike("insert"), "AUDIT_INSERT").otherwise("OTHER_AUDIT"))
+    kind = (F.when(low.contains("kafka message"), "KAFKA_MESSAGE").when(low.contains("audit"), "AUDIT")
+            .when(low.contains("insert"), "AUDIT_INSERT").otherwise("OTHER_AUDIT"))
     recon = F.coalesce(LF._nonempty(F.regexp_extract(line, r'"recon_id":"([^"]+)"', 1)),
                        F.regexp_substr(line, F.lit(r"recon_id[=: ]+[0-9]+")))
-    status = (F.when(low.rlike("success"), "SUCCESS")
-              .when(low.rlike("failed|failure|error"), "FAILED_OR_ERROR"))
+    status = (F.when(low.contains("success"), "SUCCESS")
+              .when(LF.matches(low, "failed|failure|error"), "FAILED_OR_ERROR"))
     record = F.coalesce(F.regexp_substr(line, F.lit(r"record_count[=: ]+[0-9]+")),
                         LF._nonempty(F.regexp_extract(line, r'"record_count":"([^"]+)"', 1)))
     return kept.select(
@@ -354,7 +356,7 @@ def file_latest_milestones(lines: DataFrame) -> DataFrame:
     kafka = (base.filter(low.contains("kafka message") & low.contains("success"))
              .withColumn("file_name", LF.quoted_file_name("line"))
              .groupBy("log_id", "file_name").agg(F.max_by("ts", "line_no").alias("kafka_success_time")))
-    kw = base.filter(low.rlike("moving file|parquet|write|save"))
+    kw = base.filter(LF.matches(low, "moving file|parquet|write|save"))
     pairs = contains_pairs(kw, first_start.select("log_id", "file_name"), "log_id", ["line_no"],
                            "line", "file_name")
     pairs = (pairs.join(first_start.select("log_id", "file_name", "first_start_line"),
@@ -362,8 +364,8 @@ def file_latest_milestones(lines: DataFrame) -> DataFrame:
              .join(kw, ["log_id", "line_no"]))
     plow = F.lower(F.col("line"))
     contained = pairs.groupBy("log_id", "file_name").agg(
-        F.max_by(F.when(plow.rlike("parquet|write|save"), F.col("ts")),
-                 F.when(plow.rlike("parquet|write|save"), F.col("line_no"))).alias("parquet_write_time"),
+        F.max_by(F.when(LF.matches(plow, "parquet|write|save"), F.col("ts")),
+                 F.when(LF.matches(plow, "parquet|write|save"), F.col("line_no"))).alias("parquet_write_time"),
         F.max_by(F.when(plow.contains("moving file"), F.col("ts")),
                  F.when(plow.contains("moving file"), F.col("line_no"))).alias("archive_time"))
     out = (first_start.join(filt, ["log_id", "file_name"], "left")
@@ -394,44 +396,64 @@ def file_lifecycle(lines: DataFrame) -> DataFrame:
     message and the last success and failure (exact quoted name); count and
     last text of record-count and size lines. Names are cleaned of quotes,
     commas, brackets and carriage returns.
+
+    The log table is read once: every line any branch needs is projected to
+    its flags and extracted names in one pass and checkpointed, so the
+    regular expressions run once per line and each branch reads the narrow
+    copy instead of the raw text.
     """
-    starts = _started_files(lines, clean=True)
-    first = starts.groupBy("log_id", "file_name").agg(
-        F.min_by(F.struct("ts", "thread", "line_no"), "line_no").alias("s"))
-    first = first.select("log_id", "file_name", F.col("s.ts").alias("processing_start"),
-                         F.col("s.thread").alias("start_thread"),
-                         F.col("s.line_no").alias("first_start_line"))
-    base = lines.select("log_id", "line_no", "line", LF.nth_field("line", 0).alias("ts"))
-    low = F.lower(F.col("line"))
+    line = F.col("line")
+    low = F.lower(line)
 
     def clean(c):
         return LF._nonempty(F.regexp_replace(c, r"[\"\[\],\r]", ""))
 
-    filt = (base.filter(low.contains("filter processing completed"))
-            .withColumn("file_name", clean(LF.first_non_thread_bracket("line")))
-            .groupBy("log_id", "file_name").agg(F.min_by("ts", "line_no").alias("filter_completed")))
-    audit_lines = (base.filter(low.rlike("kafka message|audit|insert"))
-                   .withColumn("file_name", clean(F.regexp_extract("line", r'"file_name":"([^"]+)"', 1))))
-    ok = low.contains("success")
-    bad = low.rlike("failed|failure|error")
-    kafka = audit_lines.filter(F.col("file_name").isNotNull()).groupBy("log_id", "file_name").agg(
-        F.min_by("ts", "line_no").alias("kafka_first"),
-        F.max_by("ts", "line_no").alias("kafka_last"),
-        F.max_by(F.when(ok, F.col("ts")), F.when(ok, F.col("line_no"))).alias("kafka_success"),
-        F.max_by(F.when(bad, F.col("ts")), F.when(bad, F.col("line_no"))).alias("kafka_failed"),
-        F.count(F.lit(1)).alias("kafka_event_count"))
-
-    any_group = "|".join(p for _, p in LIFECYCLE_GROUPS)
-    kw = base.filter(low.rlike(any_group))
+    is_start = line.contains("processing file name: ")
+    is_filt = low.contains("filter processing completed")
+    is_audit = LF.matches(low, "kafka message|audit|insert")
+    groups = {name: LF.matches(low, p) for name, p in LIFECYCLE_GROUPS}
+    is_kw = reduce(lambda a, b: a | b, groups.values())
+    cand = lines.filter(is_start | is_filt | is_audit | is_kw).select(
+        "log_id", "line_no", LF.nth_field(line, 0).alias("ts"),
+        F.when(is_start, LF.nth_field(line, 1)).alias("thread"),
+        F.when(is_start, clean(F.regexp_extract(line, r"processing file name: ([^ ]+)", 1)))
+        .alias("start_file"),
+        F.when(is_filt, clean(LF.first_non_thread_bracket(line))).alias("filt_file"),
+        F.when(is_audit, clean(F.regexp_extract(line, r'"file_name":"([^"]+)"', 1)))
+        .alias("audit_file"),
+        low.contains("success").alias("ok"), LF.matches(low, "failed|failure|error").alias("bad"),
+        is_kw.alias("kw"),
+        *[hit.alias(f"g_{name}") for name, hit in groups.items()],
+        F.when(is_kw, line).alias("line"))
+    cand = materialize(cand)
+
+    starts = cand.filter(F.col("start_file").isNotNull())
+    first = starts.groupBy("log_id", F.col("start_file").alias("file_name")).agg(
+        F.min_by(F.struct("ts", "thread", "line_no"), "line_no").alias("s"))
+    first = first.select("log_id", "file_name", F.col("s.ts").alias("processing_start"),
+                         F.col("s.thread").alias("start_thread"),
+                         F.col("s.line_no").alias("first_start_line"))
+    filt = (cand.filter(F.col("filt_file").isNotNull())
+            .groupBy("log_id", F.col("filt_file").alias("file_name"))
+            .agg(F.min_by("ts", "line_no").alias("filter_completed")))
+    ok, bad = F.col("ok"), F.col("bad")
+    kafka = (cand.filter(F.col("audit_file").isNotNull())
+             .groupBy("log_id", F.col("audit_file").alias("file_name")).agg(
+                 F.min_by("ts", "line_no").alias("kafka_first"),
+                 F.max_by("ts", "line_no").alias("kafka_last"),
+                 F.max_by(F.when(ok, F.col("ts")), F.when(ok, F.col("line_no"))).alias("kafka_success"),
+                 F.max_by(F.when(bad, F.col("ts")), F.when(bad, F.col("line_no"))).alias("kafka_failed"),
+                 F.count(F.lit(1)).alias("kafka_event_count")))
+
+    kw = cand.filter("kw")
     pairs = contains_pairs(kw, first.select("log_id", "file_name"), "log_id", ["line_no"], "line",
                            "file_name")
     pairs = (pairs.join(first.select("log_id", "file_name", "first_start_line"),
                         on=["log_id", "file_name"]).filter(F.col("line_no") >= F.col("first_start_line"))
              .join(kw, ["log_id", "line_no"]))
-    plow = F.lower(F.col("line"))
     aggs = []
-    for name, pattern in LIFECYCLE_GROUPS:
-        hit = plow.rlike(pattern)
+    for name, _ in LIFECYCLE_GROUPS:
+        hit = F.col(f"g_{name}")
         if name in ("record", "size"):
             aggs += [F.count_if(hit).alias(f"{name}_event_count"),
                      F.max_by(F.when(hit, LF.pipe_safe("line")), F.when(hit, F.col("line_no")))
