@@ -398,14 +398,19 @@ def run_volume_baseline(audit: DataFrame, as_of) -> DataFrame:
         .withColumn("dpp_audit_span_minutes", span_minutes("first_dpp_time", "last_dpp_time")))
 
 
-def approx_distinct_files(audit: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_files(audit: DataFrame, lg_config_k: int = 16) -> DataFrame:
     """Approximate distinct files loaded per recon and week, over the whole history.
 
-    HyperLogLog++ with relative standard deviation ``rsd``; the row count is exact.
+    A DataSketches HLL sketch per group, merged map-side, so a hot recon's
+    weeks never gather their file names in one task. Small groups stay in
+    the sketch's exact coupon list (no register collisions); large ones use
+    2^``lg_config_k`` registers, a relative standard error of about
+    1.04 / 2^(k/2) (0.4% at k = 16). The row count is exact.
     """
     rows = audit.filter(is_pp() & F.col("recon_id").isNotNull() & F.col("created_time").isNotNull())
     return rows.groupBy("recon_id", week_start("created_time").alias("week_start")).agg(
-        F.approx_count_distinct("file_name", rsd).cast("double").alias("approx_distinct_files"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("file_name", lg_config_k))
+        .cast("double").alias("approx_distinct_files"),
         F.count(F.lit(1)).alias("pp_rows"))
 
 

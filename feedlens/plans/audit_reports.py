@@ -11,12 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.operators import audit as A
-from feedlens.sources.tables import Tables
+from feedlens.sources.tables import Tables, register_tables
+from feedlens.sources.tables import table_columns as column_dictionary
 
 DEFAULT_RUN = "application_1767225600000_0000002"
 DEFAULT_WINDOW = ("2026-01-01 00:00:00", "2026-04-01 00:00:00")
 DEFAULT_AS_OF = "2026-03-25"
 DEFAULT_ENV = "ALL"
+DEFAULT_DATABASE = "feeds"
+
+
+def table_columns(spark: SparkSession, tables_dir: str,
+                  database: str = DEFAULT_DATABASE) -> DataFrame:
+    """Register the domain tables in ``database`` and list their columns."""
+    register_tables(spark, tables_dir, database)
+    return column_dictionary(spark, database)
 
 
 def run_summary(spark: SparkSession, tables_dir: str, run: str = DEFAULT_RUN) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 # The tables of the feed ingestion and audit domain.
 DOMAIN_TABLES = (
@@ -48,3 +49,44 @@ class Tables:
 
     def path(self, name: str) -> str:
         return table_path(self.root, name)
+
+
+def register_tables(spark: SparkSession, root: str, database: str,
+                    names: tuple[str, ...] = DOMAIN_TABLES) -> None:
+    """Register each table under ``root`` as an external Parquet table of ``database``.
+
+    Only catalog metadata changes: a table registered before under the same
+    name is dropped from the catalog (its files stay) and registered again at
+    its current location.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    for name in names:
+        spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
+        location = table_path(root, name).replace("'", "\\'")
+        spark.sql(f"CREATE TABLE `{database}`.`{name}` USING parquet LOCATION '{location}'")
+
+
+COLUMN_DICTIONARY = StructType([
+    StructField("owner", StringType()), StructField("table_name", StringType()),
+    StructField("column_id", IntegerType()), StructField("column_name", StringType()),
+    StructField("data_type", StringType())])
+
+
+def table_columns(spark: SparkSession, database: str,
+                  names: tuple[str, ...] = DOMAIN_TABLES) -> DataFrame:
+    """Column dictionary of the listed tables of ``database``.
+
+    One row per column: owner (the database), table name in lower case,
+    1-based position, name as stored and the SQL type name as read. The rows
+    come from catalog metadata (one row per column, never from table data),
+    so building them on the driver is bounded by the schemas' width.
+    """
+    wanted = {n.lower() for n in names}
+    rows = []
+    for t in spark.catalog.listTables(database):
+        if t.isTemporary or t.name.lower() not in wanted:
+            continue
+        fields = spark.table(f"`{database}`.`{t.name}`").schema.fields
+        rows += [(database, t.name.lower(), i, f.name, f.dataType.simpleString())
+                 for i, f in enumerate(fields, start=1)]
+    return spark.createDataFrame(rows, COLUMN_DICTIONARY)

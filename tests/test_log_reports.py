@@ -19,7 +19,7 @@ WITH_SQL = [
     "classify_archive_events", "classify_completion_events", "classify_processing_events",
     "classify_transform_events", "classify_write_paths", "classify_runtime_events",
     "classify_move_paths", "classify_size_events", "classify_categories",
-    "file_latest_milestones", "file_lifecycle",
+    "file_latest_milestones", "file_lifecycle", "file_load_trace",
 ]
 
 
