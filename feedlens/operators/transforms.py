@@ -8,6 +8,9 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
+
+from feedlens.session import broadcast_if_small
 
 # Optional sign, digits with an optional fraction (one side may be empty), optional exponent.
 DOUBLE_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
@@ -51,3 +54,90 @@ def transform_steps(feed_rules: DataFrame) -> DataFrame:
         F.xpath("xmldata", F.lit("/transform/step/@expr")).alias("_e"))
     return rows.select("feed_id", F.explode(F.arrays_zip("_n", "_e")).alias("s")).select(
         "feed_id", F.col("s._n").alias("step_name"), F.col("s._e").alias("expression"))
+
+
+# Unary text functions a transform step may nest around one positional column, as in
+# trim(upper(col3)).
+STEP_FUNCTIONS = ("trim", "ltrim", "rtrim", "upper", "lower")
+STEP_SHAPE = r"^\s*((?:[a-z]+\()*)col(\d+)(\)*)\s*$"
+
+
+def _apply_step_function(name: Column, value: Column) -> Column:
+    out = F.when(F.lit(False), value)
+    for fn in STEP_FUNCTIONS:
+        out = out.when(name == fn, getattr(F, fn)(value))
+    return out
+
+
+def rule_steps(feed_rules: DataFrame) -> DataFrame:
+    """Every step of every TRANSFORM rule, parsed: (feed_id, rule_no, step_no, step_name,
+    expression, functions, col_no). ``functions`` lists the nested functions outermost first;
+    a step of another shape, or naming an unknown function, gets NULL ``functions``.
+
+    A feed may hold several TRANSFORM rules; ``rule_no`` numbers them by their XML text, so
+    the numbering does not depend on file order.
+    """
+    rules = (feed_rules.filter(F.col("rule_kind") == "TRANSFORM")
+             .select("feed_id", "xmldata").dropDuplicates())
+    rules = rules.withColumn("rule_no", F.row_number().over(
+        Window.partitionBy("feed_id").orderBy("xmldata")))
+    steps = rules.select(
+        "feed_id", "rule_no",
+        F.posexplode(F.arrays_zip(
+            F.xpath("xmldata", F.lit("/transform/step/@name")).alias("n"),
+            F.xpath("xmldata", F.lit("/transform/step/@expr")).alias("e"))).alias("step_no", "s"))
+    e = F.col("s.e")
+    fns = F.filter(F.split(F.regexp_extract(e, STEP_SHAPE, 1), r"\("), lambda x: x != "")
+    known = F.forall(fns, lambda x: x.isin(*STEP_FUNCTIONS))
+    well_formed = (e.rlike(STEP_SHAPE)
+                   & (F.size(fns) == F.length(F.regexp_extract(e, STEP_SHAPE, 3))) & known)
+    return steps.select(
+        "feed_id", "rule_no", (F.col("step_no") + 1).alias("step_no"),
+        F.col("s.n").alias("step_name"), e.alias("expression"),
+        F.when(well_formed, fns).alias("functions"),
+        F.when(well_formed, F.regexp_extract(e, STEP_SHAPE, 2).cast("int")).alias("col_no"))
+
+
+DERIVED_TYPE = ("array<struct<feed_id:bigint,rule_no:int,step_no:int,step_name:string,"
+                "expression:string,value:string>>")
+
+
+def apply_rule_steps(feed: DataFrame, feed_config: DataFrame, feed_rules: DataFrame,
+                     keys: Sequence[str] = ("recon_id", "side")) -> DataFrame:
+    """Feed rows with a ``derived`` column: one entry per configured step of the rules of
+    the row's feeds, with its text value.
+
+    A row's feeds are those configured for its recon and side. ``colN`` is the row's N-th
+    column in table order, as text; a column past the row's width, or a malformed step,
+    gives a NULL value. Steps are evaluated on the JVM: the nested function names are
+    folded over the column value with ``aggregate``, so no Python runs per row.
+
+    The steps table is configuration (it grows with recons, not with rows). It is grouped
+    to one row per (recon, side) and broadcast after a row-count check, so the feed rows
+    are not shuffled; beyond the bound it is a shuffle join on those keys, where adaptive
+    skew handling splits a recon that holds a large share of the rows.
+    """
+    recon_key, side_key = keys
+    feeds = (feed_config.select(F.col("reconid").alias(recon_key), F.upper(F.trim("side"))
+                                .alias(side_key), "feed_id")
+             .filter(F.col("feed_id").isNotNull()).dropDuplicates())
+    per_key = (feeds.join(rule_steps(feed_rules), "feed_id")
+               .groupBy(recon_key, side_key)
+               .agg(F.array_sort(F.collect_list(F.struct(
+                   "feed_id", "rule_no", "step_no", "step_name", "expression",
+                   "functions", "col_no"))).alias("_steps")))
+    values = F.array(*[F.col(c).cast("string") for c in feed.columns])
+    width = len(feed.columns)
+
+    def evaluate(s: Column) -> Column:
+        start = F.when(s["col_no"].between(1, width), F.element_at(values, s["col_no"]))
+        value = F.aggregate(F.reverse(s["functions"]), start,
+                            lambda acc, fn: _apply_step_function(fn, acc))
+        return F.struct(s["feed_id"].alias("feed_id"), s["rule_no"].alias("rule_no"),
+                        s["step_no"].alias("step_no"), s["step_name"].alias("step_name"),
+                        s["expression"].alias("expression"), value.alias("value"))
+
+    joined = feed.join(broadcast_if_small(per_key), list(keys), "left")
+    none = F.array().cast(DERIVED_TYPE)
+    derived = F.coalesce(F.transform("_steps", evaluate), none)
+    return joined.select(*feed.columns, derived.alias("derived"))

@@ -149,19 +149,11 @@ def strip_characters(spark, tables_dir):
     return t.select("row_id", X.strip_characters("narrative").alias("narrative_clean"))
 
 
-# Derived columns of the trade feed: name -> Spark SQL expression with a text result.
-TRADE_DERIVATIONS = {
-    "account_date_key": "concat_ws('|', cast(account as string), date_format(trade_date, 'yyyy-MM-dd'))",
-    "amount_text_clean": "trim(amount_text)",
-    "narrative_upper": "trim(upper(narrative))",
-    "signed_side": "case side when 'LEFT' then 'L' when 'RIGHT' then 'R' end",
-}
-
-
-def derive_columns(spark, tables_dir, rules=None):
-    """Trade rows with configured derived text columns (the transform rules' style of
-    ``trim(upper(col))`` expressions, over the trade feed's own columns)."""
-    return X.derive_columns(_trades(spark, tables_dir), rules or TRADE_DERIVATIONS)
+def derive_columns(spark, tables_dir):
+    """Trade rows with the derived text values their feeds' TRANSFORM rules configure
+    (steps such as ``trim(upper(col7))`` over the row's positional columns)."""
+    t = Tables(spark, tables_dir)
+    return X.apply_rule_steps(t.trade_feed, t.feed_config, t.feed_rules)
 
 
 def match_funnel(spark, tables_dir):

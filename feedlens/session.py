@@ -81,6 +81,18 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def broadcast_if_small(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
+    """``df`` marked for broadcast when it holds at most ``max_rows`` rows, else unchanged.
+
+    For configuration-sized join sides (one row per recon or feed) whose size the planner
+    cannot estimate after parsing and grouping. The rows are counted first (a job over the
+    small side only); above the bound the join stays a shuffle join, so the broadcast never
+    grows with the data.
+    """
+    from pyspark.sql import functions as F
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in the Python workers of the session.
 
