@@ -71,14 +71,17 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return path
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the checkpoint root and continue from that copy.
+def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
+    """Write ``df`` once as Parquet under the checkpoint root and continue from that copy.
 
-    Used when several branches of one job read the same costly intermediate:
-    it is computed once, and the copy survives the loss of executors.
+    Used when several branches of one job read the same costly intermediate: it
+    is computed once (an eager ``checkpoint()`` of an unpersisted plan would run
+    it twice, once to count and once to save), the read-back plan carries real
+    file sizes for the optimizer, and the copy survives the loss of executors.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
