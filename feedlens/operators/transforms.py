@@ -75,9 +75,9 @@ def rule_steps(feed_rules: DataFrame) -> DataFrame:
     a step of another shape, or naming an unknown function, gets NULL ``functions``.
 
     A feed may hold several TRANSFORM rules; ``rule_no`` numbers them by their XML text, so
-    the numbering does not depend on file order.
+    the numbering does not depend on file order. A rule without XML has no steps.
     """
-    rules = (feed_rules.filter(F.col("rule_kind") == "TRANSFORM")
+    rules = (feed_rules.filter((F.col("rule_kind") == "TRANSFORM") & F.col("xmldata").isNotNull())
              .select("feed_id", "xmldata").dropDuplicates())
     rules = rules.withColumn("rule_no", F.row_number().over(
         Window.partitionBy("feed_id").orderBy("xmldata")))

@@ -156,6 +156,12 @@ def derive_columns(spark, tables_dir):
     return X.apply_rule_steps(t.trade_feed, t.feed_config, t.feed_rules)
 
 
+def transform_rule_steps(spark, tables_dir):
+    """Every step of every TRANSFORM rule, parsed into its nested functions and column
+    position; ``functions`` is NULL for a step that cannot be evaluated."""
+    return X.rule_steps(Tables(spark, tables_dir).feed_rules)
+
+
 def match_funnel(spark, tables_dir):
     return RC.match_funnel(_trades(spark, tables_dir))
 

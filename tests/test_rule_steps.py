@@ -43,7 +43,7 @@ def _py_derive(rows, columns, config, rules):
             feeds.setdefault((c["reconid"], c["side"].strip().upper()), set()).add(c["feed_id"])
     by_feed = {}
     for r in rules:
-        if r["rule_kind"] == "TRANSFORM" and r["feed_id"] is not None:
+        if r["rule_kind"] == "TRANSFORM" and r["feed_id"] is not None and r["xmldata"]:
             by_feed.setdefault(r["feed_id"], set()).add(r["xmldata"])
     out = set()
     for row in rows:
@@ -117,3 +117,28 @@ def test_derive_columns_job_matches_python(spark, request, folder):
     want = _py_derive(rows, columns, pq.read_table(f"{root}/feed_config.parquet").to_pylist(),
                       pq.read_table(f"{root}/feed_rules.parquet").to_pylist())
     assert _spark_derive(got) == want
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_transform_rule_steps_match_python(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    rules = pq.read_table(f"{root}/feed_rules.parquet").to_pylist()
+    by_feed = {}
+    for r in rules:
+        if r["rule_kind"] == "TRANSFORM":
+            by_feed.setdefault(r["feed_id"], set()).add(r["xmldata"])
+    want = set()
+    for feed, xmls in by_feed.items():
+        for rule_no, xml in enumerate(sorted(x for x in xmls if x is not None), start=1):
+            for step_no, s in enumerate(ET.fromstring(xml).iter("step"), start=1):
+                e = s.get("expr")
+                m = re.fullmatch(r"\s*((?:[a-z]+\()*)col(\d+)(\)*)\s*", e)
+                fns = [f for f in m.group(1).split("(") if f] if m else None
+                ok = (m is not None and len(fns) == len(m.group(3))
+                      and all(f in PY_FUNCTIONS for f in fns))
+                want.add((feed, rule_no, step_no, s.get("name"), e,
+                          tuple(fns) if ok else None, int(m.group(2)) if ok else None))
+    got = {(r.feed_id, r.rule_no, r.step_no, r.step_name, r.expression,
+            tuple(r.functions) if r.functions is not None else None, r.col_no)
+           for r in IJ.transform_rule_steps(spark, root).collect()}
+    assert got == want and len(got) > 0
