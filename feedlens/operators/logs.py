@@ -43,8 +43,19 @@ def log_labels(lines: DataFrame) -> DataFrame:
     return lines.select("log_id", "line_no", LF.event_labels("line").alias("labels"))
 
 
+# The fields ``parsed_lines`` adds to each line.
+PARSED_FIELDS = ("ts_raw", "ts", "thread", "run_id", "file_name", "source_path", "target_path",
+                 "labels")
+
+
 def parsed_lines(lines: DataFrame, default_year: int | None = DEFAULT_YEAR) -> DataFrame:
-    """All per-line fields in one projection."""
+    """All per-line fields in one projection.
+
+    Lines that already carry the fields (a staged parse shared by several
+    reports) are returned unchanged, so each operator can take either form.
+    """
+    if set(PARSED_FIELDS) <= set(lines.columns):
+        return lines
     return LF.line_fields(lines, default_year)
 
 

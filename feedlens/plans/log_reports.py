@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from feedlens.operators import keyword_logs as K
 from feedlens.operators import logs as L
 from feedlens.plans.audit_reports import DEFAULT_RUN
-from feedlens.session import new_work_dir
+from feedlens.session import materialize, new_work_dir
 from feedlens.sinks.reports import read_lines, write_psv
 from feedlens.sources.tables import Tables, spread
 
@@ -155,22 +155,21 @@ def _write_reports(spark: SparkSession, reports: dict[str, DataFrame], purpose:
 
 def log_timeline_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Relevant events, file events, job and write events, file timelines and the
-    summary of every log, written as pipe-separated reports. Returns the manifest."""
-    lines = _lines(spark, tables_dir)
-    parsed = L.parsed_lines(lines).persist()
-    try:
-        rel = L.relevant_events(parsed).drop("_labels")
-        reports = {
-            "relevant_events": rel,
-            "file_events": L.file_events(parsed),
-            "job_events": L.log_job_events(lines),
-            "write_events": L.log_write_events(lines),
-            "file_timeline": L.file_timeline(lines),
-            "log_summary": L.log_summary(lines),
-        }
-        return _write_reports(spark, reports, "log-timeline-reports")
-    finally:
-        parsed.unpersist()
+    summary of every log, written as pipe-separated reports. Returns the manifest.
+
+    The lines are parsed once and staged as Parquet under the checkpoint root;
+    every report reads that copy.
+    """
+    parsed = materialize(L.parsed_lines(_lines(spark, tables_dir)), "parsed-lines")
+    reports = {
+        "relevant_events": L.log_relevant_events(parsed),
+        "file_events": L.file_events(parsed),
+        "job_events": L.log_job_events(parsed),
+        "write_events": L.log_write_events(parsed),
+        "file_timeline": L.file_timeline(parsed),
+        "log_summary": L.log_summary(parsed),
+    }
+    return _write_reports(spark, reports, "log-timeline-reports")
 
 
 def keyword_log_reports(spark: SparkSession, tables_dir: str) -> DataFrame:

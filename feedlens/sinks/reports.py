@@ -18,25 +18,35 @@ def psv_lines(df: DataFrame) -> DataFrame:
     return df.select(F.concat_ws("|", *parts).alias("line"))
 
 
+def csv_lines(df: DataFrame, sep: str = "|") -> DataFrame:
+    """One ``line`` per row in CSV form with ``sep``: values quoted when they need it."""
+    cols = [F.col(c).cast("string").alias(c) for c in df.columns]
+    return df.select(F.to_csv(F.struct(*cols), {"sep": sep}).alias("line"))
+
+
 def write_psv(df: DataFrame, path: str, style: str = "replace",
               mode: str = "errorifexists") -> str:
-    """Write ``df`` to folder ``path`` as one pipe-separated text file with a header.
-
-    The rows are computed in parallel and shuffled into one writer task so the
-    folder holds a single part file whose first line is the header; this suits
-    report-sized outputs (aggregates, per-file timelines). Returns ``path``.
+    """Write ``df`` to folder ``path`` as pipe-separated text with one header line.
+
+    The header is a one-row partition placed before the rows, so it is written
+    as the first part file and the rows are written by as many tasks as the
+    data has partitions; read in name order, the part files form one report
+    whose first line is the header. Nothing is funnelled through a single task.
+    ``style`` is ``replace`` (see the module notes) or ``csv`` (CSV quoting).
+    Returns ``path``.
     """
     spark = df.sparkSession
-    if style == "csv":
-        df.repartition(1).write.mode(mode).option("sep", "|").option("header", True).csv(path)
-        return path
-    if style != "replace":
+    if style == "replace":
+        header = "|".join(c.replace("|", " ") for c in df.columns)
+        body = psv_lines(df)
+    elif style == "csv":
+        names = spark.createDataFrame([tuple(df.columns)], [f"_{i}" for i in range(len(df.columns))])
+        header = csv_lines(names).first()["line"]
+        body = csv_lines(df)
+    else:
         raise ValueError(f"unknown style {style!r}")
-    header = "|".join(c.replace("|", " ") for c in df.columns)
-    head = spark.createDataFrame([(0, header)], "_h int, line string")
-    body = psv_lines(df).select(F.lit(1).alias("_h"), "line")
-    (head.unionByName(body).repartition(1).sortWithinPartitions("_h").drop("_h")
-     .write.mode(mode).text(path))
+    head = spark.createDataFrame([(header,)], "line string").coalesce(1)
+    head.union(body).write.mode(mode).text(path)
     return path
 
 

@@ -125,3 +125,39 @@ def test_interval_count_matches_brute_force(spark):
     got = {(r.log_id, r.file_name): r.n for r in
            L.count_points_in_intervals(intervals, points, ["log_id"], ["file_name"]).collect()}
     assert got == {("x", "f1"): 5, ("x", "f2"): 2, ("x", "f3"): 0, ("x", "f4"): 0, ("y", "f1"): 0}
+
+
+def _report_lines(path: str) -> list[str]:
+    from pathlib import Path
+    files = sorted(p for p in Path(path).iterdir() if p.name.startswith("part-"))
+    return "".join(p.read_text() for p in files).splitlines()
+
+
+def test_timeline_reports_equal_standalone_jobs(spark, odd):
+    """Each written report holds a header and exactly the rows of the standalone job."""
+    from feedlens.sinks.reports import psv_lines
+    manifest = {r.report: (r.path, r.data_rows) for r in R.log_timeline_reports(spark, odd).collect()}
+    standalone = {
+        "relevant_events": R.log_relevant_events(spark, odd),
+        "file_events": R.log_file_events(spark, odd),
+        "job_events": R.log_job_events(spark, odd),
+        "write_events": R.log_write_events(spark, odd),
+        "file_timeline": R.file_timeline(spark, odd),
+        "log_summary": R.log_summary(spark, odd),
+    }
+    assert set(manifest) == set(standalone)
+    for name, df in standalone.items():
+        path, n = manifest[name]
+        lines = _report_lines(path.replace("file:", "", 1))
+        assert lines[0] == "|".join(df.columns), name
+        want = sorted(r.line for r in psv_lines(df).collect())
+        assert sorted(lines[1:]) == want and n == len(want), name
+
+
+def test_psv_header_first_with_many_writer_tasks(spark, tmp_path):
+    from feedlens.sinks.reports import write_psv
+    df = spark.range(0, 500, 1, 7).selectExpr("id", "concat('v|', id) as v")
+    for style in ("replace", "csv"):
+        lines = _report_lines(write_psv(df, str(tmp_path / style), style=style))
+        assert lines[0] == "id|v" and len(lines) == 501
+        assert sum(1 for x in lines if x == "id|v") == 1
