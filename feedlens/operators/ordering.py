@@ -58,3 +58,32 @@ def previous_in_order(df: DataFrame, partition_cols: Sequence[str],
             prefix + c, F.when(first, F.col("_prev_tail")[c]).otherwise(F.col(prefix + c)))
     has_prev = F.when(first, F.col("_prev_tail").isNotNull()).otherwise(F.lit(True))
     return joined.withColumn("_has_prev", has_prev).drop("_bucket", "_pos", "_prev_tail")
+
+
+def position_in_order(df: DataFrame, partition_cols: Sequence[str],
+                      order: Sequence[tuple[str, bool]], name: str = "_pos") -> DataFrame:
+    """Add ``name``: the 1-based position of each row within ``partition_cols`` along
+    ``order`` (which should end in a unique column so positions are deterministic).
+
+    ``row_number()`` over ``Window.partitionBy`` sorts each key in one task. Here the
+    rows are range-partitioned on (partition columns, order), so the range bounds
+    cut a large key into many tasks; rows are numbered within (key, task), and each
+    task's offset within its key is the count of the key's rows in earlier tasks,
+    from a small per-(key, task) aggregate that has at most one row per task.
+    """
+    part = list(partition_cols)
+    ranged = (df.repartitionByRange(*[F.col(c).asc_nulls_first() for c in part],
+                                    *_sort_exprs(order))
+              .withColumn("_task", F.spark_partition_id()))
+    w = Window.partitionBy(*part, "_task").orderBy(*_sort_exprs(order))
+    numbered = ranged.withColumn("_rn", F.row_number().over(w))
+    # Counted from the numbered rows, so both branches read one exchange and agree on _task.
+    counts = numbered.groupBy(*part, "_task").agg(F.max("_rn").alias("_n"))
+    before = Window.partitionBy(*part).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*part, "_task", F.coalesce(F.sum("_n").over(before), F.lit(0))
+                            .alias("_off"))
+    offsets = offsets.select(*[F.col(c).alias(f"_o_{c}") for c in part], "_task", "_off")
+    cond = [numbered[c].eqNullSafe(offsets[f"_o_{c}"]) for c in part]
+    joined = numbered.join(offsets, on=[*cond, numbered["_task"] == offsets["_task"]], how="inner")
+    return joined.select(*[numbered[c] for c in df.columns],
+                         (F.col("_off") + F.col("_rn")).cast("int").alias(name))

@@ -16,6 +16,8 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedlens.operators.ordering import position_in_order
+
 KEY = ("account", "trade_date")
 
 
@@ -32,16 +34,17 @@ def reconcile(feed: DataFrame, keys: Sequence[str] = KEY, amount: str = "amount"
     """Every input row once: as half of a pair or unpaired, with its outcome."""
     keys = [group, *keys]
     valid = _valid_key(keys)
-    w = Window.partitionBy(*keys).orderBy(F.col(amount).asc_nulls_last(), F.col(row_id))
     rows = feed.filter(valid)
-    left = (rows.filter(F.col(side) == "LEFT")
-            .select(*keys, F.col(row_id).alias("left_row_id"), F.col(amount).alias("left_amount"))
-            .withColumn("_pos", F.row_number().over(w.orderBy(F.col("left_amount").asc_nulls_last(),
-                                                             F.col("left_row_id")))))
-    right = (rows.filter(F.col(side) == "RIGHT")
-             .select(*keys, F.col(row_id).alias("right_row_id"), F.col(amount).alias("right_amount"))
-             .withColumn("_pos", F.row_number().over(w.orderBy(F.col("right_amount").asc_nulls_last(),
-                                                              F.col("right_row_id")))))
+    # Positions within a key are computed so that a key holding many rows is split
+    # over many tasks (see ``position_in_order``).
+    left = position_in_order(
+        rows.filter(F.col(side) == "LEFT")
+        .select(*keys, F.col(row_id).alias("left_row_id"), F.col(amount).alias("left_amount")),
+        keys, [("left_amount", True), ("left_row_id", False)])
+    right = position_in_order(
+        rows.filter(F.col(side) == "RIGHT")
+        .select(*keys, F.col(row_id).alias("right_row_id"), F.col(amount).alias("right_amount")),
+        keys, [("right_amount", True), ("right_row_id", False)])
     paired = left.join(right, on=[*keys, "_pos"], how="full")
     tol = F.lit(Decimal(str(tolerance)))
     outcome = (F.when(F.col("right_row_id").isNull(), "LEFT_ONLY")
