@@ -53,10 +53,16 @@ def parsed_lines(lines: DataFrame, default_year: int | None = DEFAULT_YEAR) -> D
 
     Lines that already carry the fields (a staged parse shared by several
     reports) are returned unchanged, so each operator can take either form.
+
+    The fields are emitted through a one-row ``inline``. Filters cannot be
+    pushed below a generator, so a later filter on a field (labels, file name)
+    reads the computed value; pushed below the projection instead, it would
+    run the file and label patterns a second time for every line.
     """
     if set(PARSED_FIELDS) <= set(lines.columns):
         return lines
-    return LF.line_fields(lines, default_year)
+    parsed = LF.line_fields(lines, default_year)
+    return parsed.select(*lines.columns, F.inline(F.array(F.struct(*PARSED_FIELDS))))
 
 
 def relevant_events(parsed: DataFrame, max_raw: int = MAX_RAW) -> DataFrame:
