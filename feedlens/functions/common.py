@@ -39,6 +39,16 @@ def application_id(text: str | Column) -> Column:
     return F.regexp_substr(col(text), F.lit(APPLICATION_ID_PATTERN))
 
 
+def may_name_application(text: str | Column) -> Column:
+    """A substring test every text with an application id passes.
+
+    Placed before a filter on ``application_id``, it lets most rows skip the
+    regular expression; a filter on the extracted id is pushed below the
+    projection that extracts it, so without the guard every row runs it.
+    """
+    return col(text).contains("application_")
+
+
 def cob_key(cob: str | Column = "cob_date") -> Column:
     """Business-date key: trimmed, dashes removed, so 2026-03-22 equals 20260322."""
     return F.replace(F.trim(col(cob)), F.lit("-"), F.lit(""))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.common import (
     MERGE_SUCCESS_STATUSES, TIMELINE_COMPONENTS, application_id, cob_key, count_where,
-    decimal_text, is_pp, span_hours, span_minutes, sum_or_zero, week_start,
+    decimal_text, is_pp, may_name_application, span_hours, span_minutes, sum_or_zero, week_start,
 )
 from feedlens.operators.ordering import previous_in_order
 
@@ -81,7 +81,8 @@ def run_from_message(audit: DataFrame, run: str, start, end) -> DataFrame:
 
     Recovers rows whose ``run_id`` column is missing or wrong.
     """
-    rows = audit.filter((F.col("created_time") >= _ts(start)) & (F.col("created_time") < _ts(end)))
+    rows = audit.filter((F.col("created_time") >= _ts(start)) & (F.col("created_time") < _ts(end))
+                        & F.col("message").contains(run))
     rows = rows.withColumn("extracted_application_id", application_id("message"))
     return (rows.filter(F.col("extracted_application_id") == F.lit(run))
             .groupBy("extracted_application_id", "comp_nm", "status").agg(
@@ -363,7 +364,8 @@ def run_scorecard(audit: DataFrame, registry: DataFrame, feed_config: DataFrame,
 # --------------------------------------------------------- weekly volume
 
 def _message_run_loads(audit: DataFrame, since: dt.datetime) -> DataFrame:
-    rows = audit.filter(is_pp() & (F.col("start_time") >= _ts(since)))
+    rows = audit.filter(is_pp() & (F.col("start_time") >= _ts(since))
+                        & may_name_application("message"))
     rows = rows.withColumn("spark_application_id", application_id("message"))
     return rows.filter(F.col("spark_application_id").isNotNull())
 
@@ -423,7 +425,7 @@ def busiest_recon(audit: DataFrame) -> DataFrame:
 
 
 def _pp_with_app(audit: DataFrame) -> DataFrame:
-    return (audit.filter(is_pp())
+    return (audit.filter(is_pp() & may_name_application("message"))
             .withColumn("spark_application_id", application_id("message"))
             .filter(F.col("spark_application_id").isNotNull())
             .withColumn("cob_date_key", cob_key()))

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.functions.common import application_id, is_pp
+from feedlens.functions.common import application_id, is_pp, may_name_application
 from feedlens.streaming.common import VersionedTable
 
 
 def run_volume_rows(audit: DataFrame) -> DataFrame:
     """Load rows whose message names a run, with that run's id."""
-    return (audit.filter(is_pp()).withColumn("spark_application_id", application_id("message"))
+    return (audit.filter(is_pp() & may_name_application("message"))
+            .withColumn("spark_application_id", application_id("message"))
             .filter(F.col("spark_application_id").isNotNull()))
 
 
