@@ -186,10 +186,17 @@ def apply_successive_loads(spark: SparkSession, loads: DataFrame, batch_col: str
     one distributed merge or overwrite, and the table is written after each
     load, so the lineage never grows past one step.
     """
-    keys = usable_keys_by_batch(loads, batch_col, candidates)
+    # The arrivals are written once, partitioned by batch, so each step below reads
+    # only its own batch's files instead of scanning every arrival again.
+    staged_path = f"{root}/arrivals"
+    loads.write.mode("overwrite").partitionBy(batch_col).parquet(staged_path)
+    batch_type = loads.schema[batch_col].dataType
+    staged = spark.read.parquet(staged_path).select(
+        *[F.col(c).cast(batch_type).alias(c) if c == batch_col else F.col(c) for c in loads.columns])
+    keys = usable_keys_by_batch(staged, batch_col, candidates)
     current = None
     for n, b in enumerate(sorted(keys), start=1):
-        current, _ = merge_or_overwrite(spark, loads.filter(F.col(batch_col) == F.lit(b)), root, n,
+        current, _ = merge_or_overwrite(spark, staged.filter(F.col(batch_col) == F.lit(b)), root, n,
                                         candidates, key=keys[b])
     if current is None:
         return spark.createDataFrame([], loads.schema)
