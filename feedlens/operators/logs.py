@@ -183,14 +183,10 @@ def event_lines(parsed: DataFrame) -> DataFrame:
 
     Jobs that derive several branches (file events, job points) from these
     rows read one written copy, so the regular expressions run once per line.
-    Every parsed line is written and the copy is filtered: a filter placed
-    before the write would be pushed below the parsing projection and run the
-    file and label patterns a second time; on the copy it is a Parquet filter.
     """
-    copy = materialize(parsed.select("log_id", "line_no", "ts", "thread", "file_name", "labels"),
-                       "event-lines")
-    return copy.filter(F.col("file_name").isNotNull()
-                       | F.array_contains("labels", "SPARK_JOB_EVENT"))
+    keep = F.col("file_name").isNotNull() | F.array_contains("labels", "SPARK_JOB_EVENT")
+    return materialize(parsed.filter(keep).select("log_id", "line_no", "ts", "thread", "file_name",
+                                                  "labels"), "event-lines")
 
 
 def count_in_intervals(lines: DataFrame, default_year: int | None = DEFAULT_YEAR) -> DataFrame:
