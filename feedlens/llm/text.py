@@ -6,6 +6,7 @@ Words are runs of bytes other than ASCII white space, which is what ``bytes.spli
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from collections.abc import Sequence
 from functools import lru_cache
@@ -16,8 +17,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Distinct words whose token ids a Python worker remembers; about 100 MB.
-CACHED_WORDS = 500_000
+# Distinct words whose token ids a Python worker remembers; about 150 MB.
+CACHED_WORDS = 800_000
 
 
 def whole_text(name: str = "text") -> Column:
@@ -87,11 +88,17 @@ def unpack_sorted(blob: bytes) -> np.ndarray:
     return np.cumsum(unpack_planes(blob), dtype=np.uint64)
 
 
+# A comma or full stop between a plain letter and white space, which is a piece of its own.
+LOOSE_MARK = re.compile(rb"(?<=[A-Za-z])([,.])(?=[\x20\x09-\x0D])")
+
+
 class WordEncoder:
     """Token ids of whole texts, encoding each distinct word once.
 
-    For vocabularies that drop white space and so never join two words in a token; there, the ids of a
-    text are those of its words in turn. Ids come as little-endian unsigned 32-bit integers.
+    For vocabularies in lower case that drop white space and never join letters with other signs in a token. There,
+    the ids of a text are those of its words in turn, capitals do not matter, and a comma or full stop after a word
+    can be taken off. So most words of a text are known from earlier ones. Ids come as little-endian unsigned 32-bit
+    integers.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -100,8 +107,14 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.known: dict[bytes, bytes] = {}
 
+    @staticmethod
+    def words(text: bytes) -> list[bytes]:
+        if b"<|" in text:  # perhaps a special token, whose name is told by its letters' case
+            return text.split()
+        return LOOSE_MARK.sub(rb" \1", text).lower().split()
+
     def encode(self, texts: Sequence[bytes]) -> list[bytes]:
-        split = [t.split() for t in texts]
+        split = [self.words(t) for t in texts]
         known = self.known
         new = list({w for words in split for w in words if w not in known})
         step = 20_000
