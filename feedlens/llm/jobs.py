@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from feedlens.llm import packing, token_store
+from feedlens.llm import (
+    decontaminate, jaccard_join, language_id, packing, quality_rules, secret_scan, token_store,
+)
 from feedlens.session import new_work_dir
 from feedlens.sources.tables import read_table
 
 WORD_VOCABULARY = "word_bpe_49k.json"
+PIECE_VOCABULARY = "piece_bpe_32k.model"
 
 
 def vocabulary(name: str = WORD_VOCABULARY) -> str:
@@ -28,3 +32,41 @@ def token_store_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pack all documents into sequences of at most 4096 tokens."""
     return packing.pack_sequences(read_table(spark, tables_dir, "documents"), vocabulary())
+
+
+def shingle_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    return jaccard_join.similar_groups(read_table(spark, tables_dir, "documents"), size=3, percent=90)
+
+
+def secret_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scan all documents into a new ledger and return the secrets of each: counts, a digest and all spans."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = secret_scan.scan_history(docs, new_work_dir(spark, "secrets") + "/ledger")
+    base = [r.name for r in secret_scan.BASE_RULES]
+
+    def of(*kinds: str) -> Column:
+        return F.filter("findings", lambda f: f["kind"].isin(*kinds))
+
+    count = [F.size(of(k)).cast("long").alias(f"n_{k}") for k in base]
+    plain = secret_scan.listed(of(*base))
+    return found.select("doc_id", *count, F.sha2(plain, 256).alias("base_sha256"),
+                        secret_scan.listed(F.col("findings")).alias("spans"))
+
+
+def quality_cascade(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measures and verdict of the quality rules for every document."""
+    return quality_rules.judge_pages(read_table(spark, tables_dir, "documents"))
+
+
+def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit the language model to two thirds of the labelled documents and judge all documents."""
+    docs = read_table(spark, tables_dir, "documents").withColumn("held_out", language_id.is_held_out())
+    model = language_id.fit_languages(docs.filter("not held_out"), vocabulary(PIECE_VOCABULARY))
+    return language_id.identify(docs, model, keep=("held_out",))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold an item of the benchmark, with the place and similarity."""
+    return decontaminate.find_items(read_table(spark, tables_dir, "documents"),
+                                    read_table(spark, tables_dir, "benchmark"))
