@@ -7,8 +7,9 @@ when they share at least ``overlap(a, b)`` shingles.
 they list the same subset. All sets with a common subset link to the smallest of them.
 
 *Heavy* sets scan inverted lists. By the prefix principle, similar sets share some of their first shingles in any
-common order. A set therefore enters the lists with a sketch (its first shingles by hash), and of the sketch only the
-rarest, so a passage that many documents share makes no long list. In each list, the set with the fewest shingles
+common order. A set therefore enters with a sketch, its first shingles by hash. A set that shares too few of these
+with others leaves, which makes shingles of others unshared in turn, so this is done twice. Of what is left, only the
+rarest shingles make lists, so a passage that many documents share makes no long one. In each list, the set with the fewest shingles
 of its own leads, and the others are compared with it. Members that are not similar to their leader are compared
 with the rest of the leader's group, in square blocks of bounded size. Each block returns a spanning forest of its
 links, never all pairs.
@@ -37,6 +38,7 @@ from feedlens.session import materialize, ship_package
 
 LIGHT_MOST = 40  # the boundary is sought up to this size
 BLOCK_SETS = 256  # sets on each side of a block of comparisons
+BROADCAST_IDS = 1_000_000  # ids to pick texts by are broadcast up to this number (16 MB), else joined by a shuffle
 
 
 class Threshold:
@@ -54,7 +56,7 @@ class Threshold:
 
     def shared(self, n: int) -> int:
         """How many shingles the sketches of two sets of size ``n`` or more share, if they are similar."""
-        return max(1, n * (100 - self.percent) // 400)
+        return max(1, n * (100 - self.percent) // 200)
 
     def sketch(self, n: int) -> int:
         return min(n, n - self.partner(n) + self.shared(n))
@@ -101,22 +103,22 @@ def light_links(classes: DataFrame, boundary: int, limit: Threshold) -> DataFram
     """Links (a, b) among sets of at most ``boundary`` shingles, through common subsets."""
     def subsets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for set_id, n, sketch in zip(*(c.to_pylist() for c in batch.columns)):
+            for node, n, sketch in zip(*(c.to_pylist() for c in batch.columns)):
                 members, keys, sizes = np.array(sketch, np.int64), [], []
                 for c in limit.subset_sizes(n, boundary):
                     chosen = np.array(list(combinations(range(n), c)), np.int64).reshape(-1, c)
                     keys += [xxhash.xxh3_64_intdigest(row.tobytes(), seed=c) - (1 << 63) for row in members[chosen]]
                     sizes += [c] * len(chosen)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([set_id] * len(keys), pa.binary()), pa.array([n] * len(keys), pa.int32()),
-                     pa.array(sizes, pa.int32()), pa.array(keys, pa.int64())], ["set_id", "n", "size", "subset"])
+                    [pa.array([node] * len(keys), pa.int64()), pa.array([n] * len(keys), pa.int32()),
+                     pa.array(sizes, pa.int32()), pa.array(keys, pa.int64())], ["node", "n", "size", "subset"])
 
-    light = classes.filter(F.col("n") <= boundary).select("set_id", "n", "sketch")
-    listed = light.mapInArrow(subsets, "set_id binary, n int, size int, subset long")
-    least = listed.groupBy("subset").agg(F.min(F.struct("n", "set_id")).alias("first"), F.count("*").alias("k"))
+    light = classes.filter(F.col("n") <= boundary).select("node", "n", "sketch")
+    listed = light.mapInArrow(subsets, "node long, n int, size int, subset long")
+    least = listed.groupBy("subset").agg(F.min(F.struct("n", "node")).alias("first"), F.count("*").alias("k"))
     need = F.ceil(F.lit(limit.percent) * (F.col("n") + F.col("first.n")) / F.lit(100 + limit.percent))
     return (listed.join(least.filter("k > 1"), "subset").filter(need <= F.col("size"))
-            .select(F.col("first.set_id").alias("a"), F.col("set_id").alias("b")))
+            .select(F.col("first.node").alias("a"), F.col("node").alias("b")))
 
 
 def heavy_groups(classes: DataFrame, limit: Threshold) -> DataFrame:
@@ -125,30 +127,32 @@ def heavy_groups(classes: DataFrame, limit: Threshold) -> DataFrame:
     partner = F.ceil(F.col("n") * p / 100)
 
     def shared(n: Column) -> Column:
-        return F.greatest(F.lit(1), F.floor(n * (100 - p) / 400))
-
-    sketch = F.least(F.col("n"), F.col("n") - partner + shared(F.col("n"))).cast("int")
-    entries = classes.select("set_id", sketch.alias("size"), shared(partner).alias("least"),
-                             F.explode(F.slice("sketch", F.lit(1), sketch)).alias("shingle"))
-    common = entries.groupBy("shingle").agg(F.count("*").alias("df")).filter("df > 1")
-    sets = (entries.join(common, "shingle").groupBy("set_id")
-            .agg(F.first("size").alias("size"), F.first("least").alias("least"),
-                 F.array_sort(F.collect_list(F.struct("df", "shingle"))).alias("known"))
-            .filter(F.size("known") >= F.col("least")))
+        return F.greatest(F.lit(1), F.floor(n * (100 - p) / 200))
+
+    size = F.least(F.col("n"), F.col("n") - partner + shared(F.col("n"))).cast("int")
+    least = shared(partner).cast("int")
+    sets = classes.select("node", "n", F.slice("sketch", F.lit(1), size).alias("shingles"))
+    for _ in range(2):
+        entries = sets.select(F.struct("node", "n").alias("set"), F.explode("shingles").alias("shingle"))
+        common = entries.groupBy("shingle").agg(F.count("*").alias("df")).filter("df > 1")
+        known = (entries.join(common, "shingle").groupBy("set")
+                 .agg(F.array_sort(F.collect_list(F.struct("df", "shingle"))).alias("known"))
+                 .select("set.*", "known").filter(F.size("known") >= least))
+        known = materialize(known, "shared")
+        sets = known.select("node", "n", F.col("known.shingle").alias("shingles"))
     # Shingles that no other set has are the rarest of all, so they take up the first places.
-    rarest = F.slice("known", F.lit(1), (F.size("known") - F.col("least") + 1).cast("int"))
-    lists = sets.select("set_id", (1 - F.size("known") / F.col("size")).alias("own"), F.explode(rarest).alias("x"))
-    lists = materialize(lists.select("set_id", "own", F.col("x.shingle").alias("shingle")), "lists")
-    leaders = (lists.groupBy("shingle").agg(F.min(F.struct("own", "set_id")).alias("first"), F.count("*").alias("k"))
-               .filter("k > 1").select("shingle", F.col("first.set_id").alias("leader")))
-    return (lists.join(leaders, "shingle").filter("set_id <> leader")
-            .select("leader", F.col("set_id").alias("member")).distinct())
+    rarest = F.slice("known", F.lit(1), F.size("known") - least + 1)
+    lists = known.select("node", (1 - F.size("known") / size).alias("own"), F.explode(rarest.shingle).alias("shingle"))
+    leaders = (lists.groupBy("shingle").agg(F.min(F.struct("own", "node")).alias("first"), F.count("*").alias("k"))
+               .filter("k > 1").select("shingle", F.col("first.node").alias("leader")))
+    return (lists.join(leaders, "shingle").filter("node <> leader")
+            .select("leader", F.col("node").alias("member")).distinct())
 
 
 def compare(members: DataFrame, probes: DataFrame, limit: Threshold) -> DataFrame:
-    """Links between the members and the probes (key, set_id, shingles) of each key, as a spanning forest."""
+    """Links between the members and the probes (key, node, shingles) of each key, as a spanning forest."""
     def links(left: pa.Table, right: pa.Table) -> pa.Table:
-        ids = left.column("set_id").to_pylist()
+        ids = left.column("node").to_pylist()
         sets = [np.frombuffer(b, np.uint64) for b in left.column("shingles").to_pylist()]
         a, b = [], []
         if ids and len(right):
@@ -157,12 +161,12 @@ def compare(members: DataFrame, probes: DataFrame, limit: Threshold) -> DataFram
             starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
             flags, root = np.zeros(len(values), np.int32), {}
 
-            def find(x: bytes) -> bytes:
+            def find(x: int) -> int:
                 while (up := root.setdefault(x, x)) != x:
                     root[x] = x = root[up]
                 return x
 
-            for probe, blob in zip(right.column("set_id").to_pylist(), right.column("shingles").to_pylist()):
+            for probe, blob in zip(right.column("node").to_pylist(), right.column("shingles").to_pylist()):
                 own = np.frombuffer(blob, np.uint64)
                 at = np.searchsorted(values, own)
                 at = at[(at < len(values)) & (values[np.minimum(at, len(values) - 1)] == own)]
@@ -175,11 +179,11 @@ def compare(members: DataFrame, probes: DataFrame, limit: Threshold) -> DataFram
                         root[x] = y
                         a.append(probe)
                         b.append(ids[i])
-        return pa.table([pa.array(a, pa.binary()), pa.array(b, pa.binary())], ["a", "b"])
+        return pa.table([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
     # Both sides may stem from one table; new names keep their columns apart.
-    left, right = (rows.select(*[F.col(c).alias(c) for c in ("key", "set_id", "shingles")]) for rows in (members, probes))
-    return left.groupBy("key").cogroup(right.groupBy("key")).applyInArrow(links, "a binary, b binary")
+    left, right = (rows.select(*[F.col(c).alias(c) for c in ("key", "node", "shingles")]) for rows in (members, probes))
+    return left.groupBy("key").cogroup(right.groupBy("key")).applyInArrow(links, "a long, b long")
 
 
 def heavy_links(groups: DataFrame, sets: DataFrame, limit: Threshold) -> DataFrame:
@@ -197,14 +201,14 @@ def heavy_links(groups: DataFrame, sets: DataFrame, limit: Threshold) -> DataFra
 
     sizes = groups.groupBy("leader").agg(F.count("*").alias("n"))
     sized = groups.join(sizes, "leader")
-    owned = sets.select(F.col("set_id").alias("member"), "shingles")
-    leads = sets.select(F.col("set_id").alias("leader"), F.col("shingles"))
+    owned = sets.select(F.col("node").alias("member"), "shingles")
+    leads = sets.select(F.col("node").alias("leader"), F.col("shingles"))
 
     # 1. Every member with its leader, whose set goes once to each block of members.
     members = dealt(sized, share(blocks_of("n"), 0), None).join(owned, "member")
     first = dealt(sizes.join(leads, "leader"), F.lit(0), blocks_of("n")).select(
-        F.struct("leader", F.col("other").alias("part")).alias("key"), F.col("leader").alias("set_id"), "shingles")
-    members = members.select(F.struct("leader", "part").alias("key"), F.col("member").alias("set_id"), "shingles")
+        F.struct("leader", F.col("other").alias("part")).alias("key"), F.col("leader").alias("node"), "shingles")
+    members = members.select(F.struct("leader", "part").alias("key"), F.col("member").alias("node"), "shingles")
     stars = materialize(compare(members, first, limit), "stars")
 
     # 2. Members without a link to their leader, with all members of the group, in blocks.
@@ -215,8 +219,8 @@ def heavy_links(groups: DataFrame, sets: DataFrame, limit: Threshold) -> DataFra
         F.struct("leader", "part", "other").alias("key"), "member")
     right = dealt(alone.join(grid, "leader"), share(blocks_of("k"), 1), blocks_of("n")).select(
         F.struct("leader", F.col("other").alias("part"), F.col("part").alias("other")).alias("key"), "member")
-    rest = compare(left.join(owned, "member").withColumnRenamed("member", "set_id"),
-                   right.join(owned, "member").withColumnRenamed("member", "set_id"), limit)
+    rest = compare(left.join(owned, "member").withColumnRenamed("member", "node"),
+                   right.join(owned, "member").withColumnRenamed("member", "node"), limit)
     return stars.union(rest)
 
 
@@ -231,23 +235,26 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     all_sets = materialize(shingle_sets(spread_scan(docs.select("doc_id", "text")), size, limit, whole=False), "sets")
     classes = materialize(
         all_sets.filter("set_id is not null").groupBy("set_id")
-        .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch")),
-        "classes")
+        .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"))
+        .withColumn("node", F.monotonically_increasing_id()), "classes")
     counts = dict(classes.groupBy(F.least("n", F.lit(2 * LIGHT_MOST)).alias("n")).count().collect())
     boundary = light_boundary(counts, limit)
 
     light = light_links(classes, boundary, limit)
     groups = materialize(heavy_groups(classes.filter(F.col("n") >= limit.partner(boundary + 1)), limit), "groups")
-    wanted = groups.select(F.col("leader").alias("set_id")).union(groups.select("member")).distinct()
-    wanted = classes.select("set_id", "doc_id").join(wanted, "set_id")
-    texts = (docs.select("doc_id", "text").join(wanted.select(F.col("doc_id").alias("_id")).distinct(),
-                                                F.col("doc_id").eqNullSafe(F.col("_id"))))
-    sets = materialize(shingle_sets(texts, size, limit, whole=True).join(wanted.select("set_id"), "set_id", "left_semi")
-                       .select("set_id", "shingles").dropDuplicates(["set_id"]), "shingles")
+    wanted = groups.select(F.col("leader").alias("node")).union(groups.select("member")).distinct()
+    wanted = materialize(classes.select("node", "set_id", "doc_id").join(wanted, "node"), "wanted")
+    ids = wanted.select(F.col("doc_id").alias("_id")).distinct()
+    ids = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+    texts = docs.select("doc_id", "text").join(ids, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
+    # Rows may share a doc_id, so each text is told by its set.
+    sets = materialize(shingle_sets(texts, size, limit, whole=True).select("set_id", "shingles")
+                       .join(wanted.select("set_id", "node"), "set_id").select("node", "shingles")
+                       .dropDuplicates(["node"]), "shingles")
     found = components(light.union(heavy_links(groups, sets, limit)))
 
-    rooted = (classes.select("set_id", "doc_id").join(found.withColumnRenamed("node", "set_id"), "set_id", "left")
-              .withColumn("root", F.coalesce("root", "set_id")))
+    rooted = (classes.select("set_id", "doc_id", "node").join(found, "node", "left")
+              .withColumn("root", F.coalesce("root", "node")))
     least = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     named = rooted.join(least, "root").select("set_id", "component_id")
     return (all_sets.select("doc_id", "n_shingles", "set_id").join(named, "set_id", "left")

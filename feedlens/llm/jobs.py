@@ -8,7 +8,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.llm import (
-    decontaminate, jaccard_join, language_id, packing, quality_rules, secret_scan, token_store,
+    decontaminate,
+    jaccard_join,
+    language_id,
+    packing,
+    quality_rules,
+    secret_scan,
+    substring_dedup,
+    token_store,
+    toxicity,
+    weak_quality,
 )
 from feedlens.session import new_work_dir
 from feedlens.sources.tables import read_table
@@ -70,3 +79,21 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold an item of the benchmark, with the place and similarity."""
     return decontaminate.find_items(read_table(spark, tables_dir, "documents"),
                                     read_table(spark, tables_dir, "benchmark"))
+
+
+def without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents without passages of 20 words or more that come earlier: counts and a digest of what stays."""
+    cut = substring_dedup.drop_repeats(read_table(spark, tables_dir, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def weak_quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit the quality scorer to the corpus and score every document."""
+    docs = read_table(spark, tables_dir, "documents")
+    return weak_quality.score_quality(docs, weak_quality.fit_scorer(docs))
+
+
+def toxic_severity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit the severity model to the labelled documents and score every document."""
+    docs = read_table(spark, tables_dir, "documents")
+    return toxicity.score_severity(docs, toxicity.fit_severity(docs, read_table(spark, tables_dir, "labels")))
