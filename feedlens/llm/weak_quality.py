@@ -14,6 +14,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -32,54 +33,78 @@ FEATURES = 1 << 16
 BAD, NO_VOTE, GOOD = 0, 1, 2
 
 
+# Every letter stands for its case and every digit for any other; other signs stay.
+_SHAPES = bytes(65 if 65 <= b < 91 else 97 if 97 <= b < 123 or b > 127 else 48 if 48 <= b < 58 else b for b in range(256))
+_RUNS = re.compile(rb"(.)\1+")
+PLAIN_SHAPES = [start + end for start in (b"a", b"Aa", b"A") for end in (b"", b",", b".")]
+
+
+class ShapedPage(Page):
+    """A page with the shapes of its words, as ``Aa.`` or ``A!``: runs of the same kind of sign count as one."""
+
+    @cached_property
+    def shapes(self) -> Counter:
+        return Counter(_RUNS.sub(rb"\1", self.text.translate(_SHAPES)).split())
+
+    @cached_property
+    def n_again(self) -> int:
+        """Words that are the same as the word before."""
+        return sum(map(bytes.__eq__, self.words, self.words[1:]))
+
+
 def between(value: float, good: float, bad: float) -> int:
     """Good up to one bound, bad from another one on, no vote between them."""
     return GOOD if value <= good else BAD if value >= bad else NO_VOTE
 
 
-def capitals(page: Page) -> int:
+def capitals(page: ShapedPage) -> int:
     upper = len(page.joined) - len(page.joined.translate(None, UPPER))
     lower = len(page.joined) - len(page.joined.translate(None, LOWER))
     return between(upper, 0.15 * lower, 0.5 * lower)
 
 
-def symbols(page: Page) -> int:
+def plain_words(page: ShapedPage) -> int:
+    """Words of letters alone, but for a comma or full stop at their end."""
+    return between(page.n_words - sum(page.shapes[s] for s in PLAIN_SHAPES), 0.05 * page.n_words, 0.2 * page.n_words)
+
+
+def symbols(page: ShapedPage) -> int:
     return between(page.n_symbols, 0.03 * page.n_words, 0.15 * page.n_words)
 
 
-def exclamations(page: Page) -> int:
-    return between(page.joined.count(b"!"), 0.02 * page.n_words, 0.15 * page.n_words)
+def marks(page: ShapedPage) -> int:
+    """Signs other than letters, digits, commas and full stops."""
+    return between(len(page.joined.translate(None, _COMMON)), 0.05 * page.n_words, 0.25 * page.n_words)
 
 
-def repetition(page: Page) -> int:
+def repetition(page: ShapedPage) -> int:
     return between(page.n_repeat_words, 0.1 * page.n_words, 0.25 * page.n_words)
 
 
-def sentences(page: Page) -> int:
-    """Full stops at usual distances; none in a long text speak against it."""
-    n = page.joined.count(b".")
-    return GOOD if 0.02 * page.n_words <= n <= 0.4 * page.n_words else BAD if page.n_words > 40 and not n else NO_VOTE
+def echoes(page: ShapedPage) -> int:
+    return between(page.n_again, 0.03 * page.n_words, 0.1 * page.n_words)
 
 
-def length(page: Page) -> int:
-    return between(-page.n_words, -30, -9)
+def variety(page: ShapedPage) -> int:
+    """Distinct words, of which long texts need fewer."""
+    return between(-len(set(page.words)), -0.4 * page.n_words ** 0.9, -0.2 * page.n_words ** 0.9)
+
 
+def length(page: ShapedPage) -> int:
+    return between(-page.n_words, -30, -9)
 
-LABELLERS = (capitals, symbols, exclamations, repetition, sentences, length)
 
-# Every letter stands for its case and every digit for any other; other signs stay.
-_SHAPES = bytes(65 if 65 <= b < 91 else 97 if 97 <= b < 123 or b > 127 else 48 if 48 <= b < 58 else b for b in range(256))
-_RUNS = re.compile(rb"(.)\1+")
+_COMMON = bytes(b for b in range(256) if b > 127 or chr(b).isalnum() or b in b",.")
+LABELLERS = (capitals, plain_words, symbols, marks, repetition, echoes, variety, length)
 
 
-def shape_features(page: Page) -> tuple[np.ndarray, np.ndarray]:
-    """Hashed shapes of the words (as ``Aa.`` or ``A!``) and the share of words with each; also immediate repeats."""
+def shape_features(page: ShapedPage) -> tuple[np.ndarray, np.ndarray]:
+    """Hashed shapes with the share of words that have each, and the share of words that repeat the one before."""
     if not page.n_words:
         return np.zeros(0, np.int64), np.zeros(0)
-    shapes = Counter(_RUNS.sub(rb"\1", page.text.translate(_SHAPES)).split())
-    shapes[b" again"] = sum(map(bytes.__eq__, page.words, page.words[1:]))
-    keys = np.fromiter((xxhash.xxh3_64_intdigest(s) % FEATURES for s in shapes), np.int64, len(shapes))
-    return keys, np.sqrt(np.fromiter(shapes.values(), float, len(shapes)) / page.n_words)
+    counts = {**page.shapes, b" again": page.n_again, b" distinct": len(set(page.words))}
+    keys = np.fromiter((xxhash.xxh3_64_intdigest(s) % FEATURES for s in counts), np.int64, len(counts))
+    return keys, np.sqrt(np.fromiter(counts.values(), float, len(counts)) / page.n_words)
 
 
 def fit_accuracies(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> tuple[np.ndarray, np.ndarray, float]:
@@ -99,16 +124,16 @@ def fit_accuracies(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100)
     return good, chances, float(share[1])
 
 
-def fit_scorer(docs: DataFrame, labellers: Sequence[Callable[[Page], int]] = LABELLERS,
+def fit_scorer(docs: DataFrame, labellers: Sequence[Callable[[ShapedPage], int]] = LABELLERS,
                sample: int = SAMPLE_DOCS) -> OrdinalModel:
     """Count the vote patterns of all texts, estimate the labellers, and fit the scorer to their verdicts."""
     ship_package(docs.sparkSession)
 
-    def pattern(page: Page) -> int:
+    def pattern(page: ShapedPage) -> int:
         return sum(label(page) * 3 ** i for i, label in enumerate(labellers))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = Counter(pattern(Page(t)) for b in batches for i in range(0, len(b), 500)
+        found = Counter(pattern(ShapedPage(t)) for b in batches for i in range(0, len(b), 500)
                         for t in b.column(0).slice(i, 500).to_pylist())
         yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.int64()), pa.array(found.values(), pa.int64())],
                                          ["pattern", "n"])
@@ -122,7 +147,7 @@ def fit_scorer(docs: DataFrame, labellers: Sequence[Callable[[Page], int]] = LAB
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(pattern(p), *shape_features(p)) for p in map(Page, batch.column(0).to_pylist())]
+            found = [(pattern(p), *shape_features(p)) for p in map(ShapedPage, batch.column(0).to_pylist())]
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found)], ["pattern", "features", "amounts"])
 
@@ -142,7 +167,7 @@ def score_quality(docs: DataFrame, scorer: OrdinalModel, least: float = 0.5) ->
         for batch in batches:
             for i in range(0, len(batch), 500):
                 part = batch.slice(i, 500)
-                pages = map(Page, part.column(1).to_pylist())
+                pages = map(ShapedPage, part.column(1).to_pylist())
                 scores = pa.array([float(shared.value.exceed(*shape_features(p))[0]) if p.n_words else 0.0 for p in pages])
                 yield pa.RecordBatch.from_arrays([part.column(0), scores], ["doc_id", "quality"])
 
