@@ -155,7 +155,7 @@ def fit_scorer(docs: DataFrame, labellers: Sequence[Callable[[ShapedPage], int]]
     chosen = (texts.filter(F.pmod(F.xxhash64("doc_id"), F.lit(part)) == 0).select("text")
               .mapInArrow(describe, "pattern long, features array<long>, amounts array<double>").limit(2 * sample).collect())
     shares = np.array([good[r["pattern"]] for r in chosen])
-    return fit_ordinal([(np.array(r["features"]), np.array(r["amounts"])) for r in chosen],
+    return fit_ordinal([(np.array(r["features"], np.int64), np.array(r["amounts"])) for r in chosen],
                        np.zeros(len(chosen), int), FEATURES, 2, shares)
 
 
