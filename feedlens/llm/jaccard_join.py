@@ -8,7 +8,7 @@ they list the same subset. All sets with a common subset link to the smallest of
 
 *Heavy* sets scan inverted lists. By the prefix principle, similar sets share some of their first shingles in any
 common order. A set therefore enters with a sketch, its first shingles by hash. A set that shares too few of these
-with others leaves, which makes shingles of others unshared in turn, so this is done twice. Of what is left, only the
+with others leaves, which makes shingles of others unshared in turn, so this goes on until few more leave. Of what is left, only the
 rarest shingles make lists, so a passage that many documents share makes no long one. In each list, the set with the fewest shingles
 of its own leads, and the others are compared with it. Members that are not similar to their leader are compared
 with the rest of the leader's group, in square blocks of bounded size. Each block returns a spanning forest of its
@@ -132,13 +132,15 @@ def heavy_groups(classes: DataFrame, limit: Threshold) -> DataFrame:
     size = F.least(F.col("n"), F.col("n") - partner + shared(F.col("n"))).cast("int")
     least = shared(partner).cast("int")
     sets = classes.select("node", "n", F.slice("sketch", F.lit(1), size).alias("shingles"))
-    for _ in range(2):
+    before, left = None, None  # numbers of sets
+    while before is None or left < 0.9 * before:
         entries = sets.select(F.struct("node", "n").alias("set"), F.explode("shingles").alias("shingle"))
         common = entries.groupBy("shingle").agg(F.count("*").alias("df")).filter("df > 1")
         known = (entries.join(common, "shingle").groupBy("set")
                  .agg(F.array_sort(F.collect_list(F.struct("df", "shingle"))).alias("known"))
                  .select("set.*", "known").filter(F.size("known") >= least))
         known = materialize(known, "shared")
+        before, left = left, known.count()
         sets = known.select("node", "n", F.col("known.shingle").alias("shingles"))
     # Shingles that no other set has are the rarest of all, so they take up the first places.
     rarest = F.slice("known", F.lit(1), F.size("known") - least + 1)
