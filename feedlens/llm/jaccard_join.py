@@ -3,16 +3,16 @@
 Documents with the same shingle set form one class; classes are compared. Two sets of sizes a and b are similar
 when they share at least ``overlap(a, b)`` shingles.
 
-*Light* sets, up to a boundary, list their subsets of that fixed size: two light sets are similar exactly when
-they list the same subset. All sets with a common subset link to the smallest of them.
+*Light* sets, up to a boundary, list their subsets of that fixed size: two light sets are similar exactly when they
+list the same subset. All sets with a common subset link to the smallest of them.
 
 *Heavy* sets scan inverted lists. By the prefix principle, similar sets share some of their first shingles in any
 common order. A set therefore enters with a sketch, its first shingles by hash. A set that shares too few of these
-with others leaves, which makes shingles of others unshared in turn, so this goes on until few more leave. Of what is left, only the
-rarest shingles make lists, so a passage that many documents share makes no long one. In each list, the set with the fewest shingles
-of its own leads, and the others are compared with it. Members that are not similar to their leader are compared
-with the rest of the leader's group, in square blocks of bounded size. Each block returns a spanning forest of its
-links, never all pairs.
+with others leaves, which makes shingles of others unshared in turn, so this goes on until few more leave. Of what
+is left, only the rarest shingles make lists, so a passage that many documents share makes no long one. In each
+list, the set with the fewest shingles of its own leads, and the others are compared with it. Members that are not
+similar to their leader are compared with the rest of the leader's group, in square blocks of bounded size. Each
+block returns a spanning forest of its links, never all pairs.
 
 The boundary is the one of least cost: subsets to list on one side, shingles to index and move on the other.
 
@@ -42,10 +42,14 @@ BROADCAST_IDS = 1_000_000  # ids to pick texts by are broadcast up to this numbe
 
 
 class Threshold:
-    """Sizes that follow from a least similarity in percent."""
+    """Sizes that follow from a least similarity in percent.
 
-    def __init__(self, percent: int):
-        self.percent = percent
+    ``common`` is the percentage of a set's shingles that sketches of similar sets have in common at least. Sketches
+    grow with it, and fewer sets pass that share shingles by chance.
+    """
+
+    def __init__(self, percent: int, common: int = 5):
+        self.percent, self.common = percent, common
 
     def partner(self, n: int) -> int:
         """The smallest size of a set that is similar to one of size ``n``."""
@@ -56,7 +60,7 @@ class Threshold:
 
     def shared(self, n: int) -> int:
         """How many shingles the sketches of two sets of size ``n`` or more share, if they are similar."""
-        return max(1, n * (100 - self.percent) // 200)
+        return max(1, n * self.common // 100)
 
     def sketch(self, n: int) -> int:
         return min(n, n - self.partner(n) + self.shared(n))
@@ -127,7 +131,7 @@ def heavy_groups(classes: DataFrame, limit: Threshold) -> DataFrame:
     partner = F.ceil(F.col("n") * p / 100)
 
     def shared(n: Column) -> Column:
-        return F.greatest(F.lit(1), F.floor(n * (100 - p) / 200))
+        return F.greatest(F.lit(1), F.floor(n * limit.common / 100))
 
     size = F.least(F.col("n"), F.col("n") - partner + shared(F.col("n"))).cast("int")
     least = shared(partner).cast("int")
@@ -233,10 +237,11 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     shingles that either has.
     """
     ship_package(docs.sparkSession)
-    limit = Threshold(percent)
-    all_sets = materialize(shingle_sets(spread_scan(docs.select("doc_id", "text")), size, limit, whole=False), "sets")
+    limit = Threshold(percent, 10 if size <= 3 else 5)  # short shingles agree by chance more often
+    sketched = shingle_sets(spread_scan(docs.select("doc_id", "text")), size, limit, whole=False)
+    all_sets = materialize(sketched.drop("sketch"), "sets")
     classes = materialize(
-        all_sets.filter("set_id is not null").groupBy("set_id")
+        sketched.filter("set_id is not null").groupBy("set_id")
         .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"))
         .withColumn("node", F.monotonically_increasing_id()), "classes")
     counts = dict(classes.groupBy(F.least("n", F.lit(2 * LIGHT_MOST)).alias("n")).count().collect())

@@ -1,15 +1,15 @@
 """Pack tokenised examples into training sequences under several limits at once.
 
-Vector bin packing: an example has a size in three dimensions (tokens, segments, tokens that bear loss), and so
-has the room left in a sequence. Of the examples that fit, the one with the largest dot product of its size and
-that room goes in next, so a sequence fills evenly in all dimensions. When no whole example fits, one is cut to
-fill the rest, so only the segment or loss limit can leave padding.
+Vector bin packing: an example has a size in three dimensions (tokens, segments, tokens that bear loss), and so has
+the room left in a sequence. Of the examples that fit, the one with the largest dot product of its size and that
+room goes in next, so a sequence fills evenly in all dimensions. When no whole example fits, one is cut to fill the
+rest, so only the segment or loss limit can leave padding.
 
 A sequence is padded to ``max_tokens`` unless its length is a power of two. The last examples of a task, too few
 for a full sequence, are therefore cut into sequences of such lengths.
 
-Each task packs its own rows, ``POOL`` examples at a time, with no shuffle, in bounded memory. Rows with a null or repeated
-doc_id are packed like all others; a null text counts as empty and holds the end id alone.
+Each task packs its own rows, ``POOL`` examples at a time, with no shuffle, in bounded memory. Rows with a null or
+repeated doc_id are packed like all others; a null text counts as empty and holds the end id alone.
 """
 
 from __future__ import annotations
