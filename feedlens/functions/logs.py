@@ -18,15 +18,25 @@ TIMESTAMP_PATTERN = r"(?:\d{4}-)?\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?"
 # Worker thread written as [T-<n>].
 THREAD_PATTERN = r"\[(T-\d+)\]"
 
-# The six file reference patterns, tried in order; the first that matches wins.
-# Groups: (file) for the first four, (source, target) for the two move forms.
-FILE_PATTERNS = (
-    r"(?i)processing file name\s*:?\s*([^\s,;]+)",
-    r"(?i)Initializing DataFrame for\s+([^\s,;]+)",
-    r"(?i)filter processing completed.*?([^\s,;]+\.(?:dat|txt|csv|psv|gz|zip|parquet|orc|json)(?:\.gz)?)",
-    r"""(?i)file_name['"]?\s*[:=]\s*['"]([^'"]+)['"]""",
-    r"(?i)moving file from\s+(\S+)\s+to\s+(\S+)",
-    r"(?i)moving file\s+(\S+)\s+to\s+(\S+).*done",
+# How a line names a data file: a phrase, and what stands after it.
+TOKEN = r"[^\s,;]+"
+DATA_FILE_ENDINGS = ("dat", "txt", "csv", "psv", "gz", "zip", "parquet", "orc", "json")
+AFTER = {
+    "token, perhaps after a colon": rf"\s*:?\s*({TOKEN})",
+    "token": rf"\s+({TOKEN})",
+    "data file further on": rf".*?({TOKEN}\.(?:{'|'.join(DATA_FILE_ENDINGS)})(?:\.gz)?)",
+    "quoted value": r"""['"]?\s*[:=]\s*['"]([^'"]+)['"]""",
+    "path to path": r"\s+(\S+)\s+to\s+(\S+)",
+    "path to path, done": r"\s+(\S+)\s+to\s+(\S+).*done",
+}
+# The first phrase that is found with what should follow it names the file.
+FILE_PHRASES = (
+    ("processing file name", "token, perhaps after a colon"),
+    ("initializing dataframe for", "token"),
+    ("filter processing completed", "data file further on"),
+    ("file_name", "quoted value"),
+    ("moving file from", "path to path"),
+    ("moving file", "path to path, done"),
 )
 
 # The nine event labels and their case-insensitive triggers, in rule order.
@@ -43,12 +53,6 @@ EVENT_LABELS = (
     ("COMPLETION", r"completed|success|done"),
 )
 
-# A literal every line matching the file pattern of the same position contains,
-# lower-cased; tested first so the regular expression runs only on candidate lines.
-FILE_PATTERN_KEYWORDS = ("processing file name", "initializing dataframe for",
-                         "filter processing completed", "file_name", "moving file from",
-                         "moving file")
-
 # Labels whose events can complete a file.
 COMPLETION_LABELS = ("FILTER_DMW_COMPLETED", "KAFKA_AUDIT_SUCCESS", "HDFS_RENAME_MOVE_ARCHIVE",
                      "COMPLETION")
@@ -135,30 +139,25 @@ def _lower_pattern(pattern: str) -> str:
 
 
 def file_refs(line: str | Column = "line", low: Column | None = None) -> Column:
-    """Struct (file_name, source_path, target_path) from the first matching pattern.
+    """Struct (file_name, source_path, target_path): the data file that the line names, and both paths of a move.
 
-    ``low`` is the lower-cased line, when the caller has it already.
+    ``low`` is the lower-cased line, when the caller has it already. A test for the phrase comes first, so that
+    patterns run on few lines.
     """
     line = _c(line)
     low = F.lower(line) if low is None else low
-    null = F.lit(None).cast("string")
-    out = F.struct(null.alias("file_name"), null.alias("source_path"), null.alias("target_path"))
-    for i in reversed(range(len(FILE_PATTERNS))):
-        p = FILE_PATTERNS[i]
-        if i < 4:
-            token = F.regexp_extract(line, p, 1)
-            if i == 2:
-                token = F.regexp_replace(token, r"^\[", "")
-            value = F.struct(_nonempty(base_name(token)).alias("file_name"),
-                             null.alias("source_path"), null.alias("target_path"))
-        else:
-            src = F.regexp_extract(line, p, 1)
-            tgt = F.regexp_extract(line, p, 2)
-            value = F.struct(_nonempty(base_name(src)).alias("file_name"), src.alias("source_path"),
-                             tgt.alias("target_path"))
-        hit = low.contains(FILE_PATTERN_KEYWORDS[i]) & line.rlike(p)
-        out = F.when(hit, value).otherwise(out)
-    return out
+    found = []
+    for phrase, after in FILE_PHRASES:
+        pattern = f"(?i){phrase}{AFTER[after]}"
+        first, none = F.regexp_extract(line, pattern, 1), F.lit(None).cast("string")
+        is_move = after.startswith("path")
+        named = F.struct(
+            _nonempty(base_name(F.regexp_replace(first, r"^\[", "") if after == "data file further on" else first)).alias("file_name"),
+            (first if is_move else none).alias("source_path"),
+            (F.regexp_extract(line, pattern, 2) if is_move else none).alias("target_path"))
+        found.append(F.when(low.contains(phrase) & line.rlike(pattern), named))
+    return F.coalesce(*found, F.struct(*[F.lit(None).cast("string").alias(c)
+                                         for c in ("file_name", "source_path", "target_path")]))
 
 
 def event_labels(line: str | Column = "line", rules=EVENT_LABELS, low: Column | None = None) -> Column:

@@ -13,14 +13,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.common import (
     MERGE_SUCCESS_STATUSES, TIMELINE_COMPONENTS, application_id, cob_key, count_where,
     decimal_text, is_pp, may_name_application, span_hours, span_minutes, sum_or_zero, week_start,
 )
-from feedlens.operators.ordering import previous_in_order
+from feedlens.operators.ordering import previous_in_order, running_total
 
 
 def _ts(value: str | dt.datetime | dt.date) -> Column:
@@ -473,8 +473,8 @@ def multi_file_recons(audit: DataFrame, target: DataFrame) -> DataFrame:
 def heavy_contributors(audit: DataFrame, target: DataFrame) -> DataFrame:
     """Every group of the target runs ranked by record volume, one ranking for all.
 
-    The ranking window has no partition: it runs after the filter to the
-    target runs and the aggregate, over one row per (run, recon, date).
+    Groups of one volume share a rank. It comes from running counts over ranges of the distinct volumes, so no task
+    holds them all.
     """
     groups = target_run_loads(audit, target).groupBy(*_GROUP).agg(
         F.count(F.lit(1)).alias("dpp_file_load_rows"),
@@ -482,10 +482,12 @@ def heavy_contributors(audit: DataFrame, target: DataFrame) -> DataFrame:
         F.max(F.coalesce("record_count", F.lit(0))).cast("bigint").alias("max_record_count"),
         F.min("start_time").alias("first_dpp_time"),
         F.max("start_time").alias("last_dpp_time"))
-    w = Window.orderBy(F.col("total_record_count").desc())
-    return groups.select(*_GROUP, "dpp_file_load_rows", "total_record_count", "max_record_count",
-                         F.rank().over(w).alias("record_volume_rank"), "first_dpp_time",
-                         "last_dpp_time")
+    volumes = groups.groupBy("total_record_count").agg(F.count(F.lit(1)).alias("_groups"))
+    ranked = running_total(volumes.withColumn("_least", -F.col("total_record_count")), [("_least", False)], "_groups")
+    ranks = ranked.select("total_record_count", (F.col("total") - F.col("_groups") + 1).cast("int").alias("record_volume_rank"))
+    return groups.join(ranks, "total_record_count").select(
+        *_GROUP, "dpp_file_load_rows", "total_record_count", "max_record_count", "record_volume_rank",
+        "first_dpp_time", "last_dpp_time")
 
 
 def _target_groups(audit: DataFrame, target: DataFrame) -> DataFrame:

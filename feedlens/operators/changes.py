@@ -8,6 +8,7 @@ the next step reads that version; a failed write can simply be retried.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -98,18 +99,23 @@ def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 
 
-def overwrite_table(df: DataFrame, name: str, path: str | None = None) -> None:
-    """Replace a catalog table, creating it on first load."""
-    w = df.write.mode("overwrite").format("parquet")
-    if path:
-        w = w.option("path", path)
-    w.saveAsTable(name)
+def overwrite_table(df: DataFrame, name: str, root: str) -> None:
+    """Replace a catalog table, columns included, or create it on its first load.
+
+    The load is written whole to a new folder under ``root``; only then does the table move there. A load that fails
+    leaves the former content in place. Former folders stay until someone removes them.
+    """
+    spark = df.sparkSession
+    location = f"{root.rstrip('/')}/{name.split('.')[-1]}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(location)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.catalog.createTable(name, path=location, source="parquet")
 
 
 def append_evolving(df: DataFrame, name: str, path: str | None = None) -> None:
     """Append to a catalog table, creating it, or adding the load's new columns first.
 
-    Columns are matched by name; stored rows get NULL in added columns.
+    Columns are matched by name, without regard to case; stored rows get NULL in added columns.
     """
     spark = df.sparkSession
     if not spark.catalog.tableExists(name):
@@ -124,7 +130,9 @@ def append_evolving(df: DataFrame, name: str, path: str | None = None) -> None:
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in new)
         spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({cols})")
     order = [f.name for f in spark.table(name).schema.fields]
-    aligned = df.select(*[F.col(c) if c in df.columns else F.lit(None).alias(c) for c in order])
+    given = {c.lower(): c for c in df.columns}
+    aligned = df.select(*[F.col(f"`{given[c.lower()]}`").alias(c) if c.lower() in given else F.lit(None).alias(c)
+                          for c in order])
     aligned.write.insertInto(name)
 
 

@@ -279,22 +279,26 @@ GRAM = 4
 
 def _gram_join(units: DataFrame, names: DataFrame, part: str, keys: list[str],
                gram: int) -> DataFrame:
-    """Pairs (part, keys, name) where a name occurs in a unit's ``_tok`` text."""
-    shortest = names.groupBy(part).agg(F.min("_len").alias("_min"))
-    u = units.join(shortest, part).filter(F.length("_tok") >= F.col("_min")).distinct()
-    u = u.withColumn("_pos", F.explode(F.sequence(F.lit(1), F.length("_tok") - F.col("_min") + 1)))
-    u = u.withColumn("_g", F.substring("_tok", F.col("_pos"), gram))
-    long_names = names.filter(F.col("_len") >= gram).withColumn("_g", F.substring("_name", 1, gram))
-    hit = u.join(long_names, [part, "_g"]).filter(
-        F.substring("_tok", F.col("_pos"), F.col("_len")) == F.col("_name"))
-    pieces = [hit]
-    for m in range(1, gram):
-        short = names.filter(F.col("_len") == m).withColumn("_g", F.col("_name"))
-        pieces.append(u.withColumn("_g", F.substring("_g", 1, m)).join(short, [part, "_g"]))
-    out = pieces[0].select(part, *keys, "_name")
-    for p in pieces[1:]:
-        out = out.unionByName(p.select(part, *keys, "_name"))
-    return out
+    """Pairs (part, keys, name) where a name occurs in a unit's ``_tok`` text.
+
+    A name is looked up by one stretch of ``gram`` characters, the one that the fewest names of its part have.
+    Positions of the texts with other stretches take part in no pair.
+    """
+    size = F.least(F.lit(gram), F.col("_len"))
+    cuts = names.select(part, "_name", "_len", F.explode(F.sequence(F.lit(1), F.col("_len") - size + 1)).alias("_at"))
+    cuts = cuts.withColumn("_g", F.substring("_name", F.col("_at"), size))
+    common = cuts.select(part, "_g", "_name").distinct().groupBy(part, "_g").agg(F.count(F.lit(1)).alias("_n"))
+    anchors = (cuts.join(common, [part, "_g"]).groupBy(part, "_name", "_len")
+               .agg(F.min(F.struct("_n", "_at", "_g")).alias("_a"))
+               .select(part, "_name", "_len", F.col("_a._at").alias("_at"), F.col("_a._g").alias("_g")))
+    lengths = names.select(part, size.alias("_size")).distinct()
+    u = (units.distinct().join(lengths, part).filter(F.length("_tok") >= F.col("_size"))
+         .withColumn("_pos", F.explode(F.sequence(F.lit(1), F.length("_tok") - F.col("_size") + 1)))
+         .withColumn("_g", F.substring("_tok", F.col("_pos"), F.col("_size"))))
+    begin = F.col("_pos") - F.col("_at") + 1
+    return (u.join(anchors, [part, "_g"])
+            .filter((begin >= 1) & (F.substring("_tok", begin, F.col("_len")) == F.col("_name")))
+            .select(part, *keys, "_name"))
 
 
 def contains_pairs(texts: DataFrame, names: DataFrame, part: str, keys: list[str], text_col: str,
@@ -302,14 +306,11 @@ def contains_pairs(texts: DataFrame, names: DataFrame, part: str, keys: list[str
     """Exact (part, keys, name) triples where the name occurs in the text, within ``part``.
 
     A name without spaces can only occur inside one space-separated token of
-    the text, so texts are split into tokens and tokens shorter than the
-    part's shortest name are dropped. Each remaining token position yields its
-    ``gram``-character substring, joined on equality with the names' first
-    ``gram`` characters, and the pair is kept when the token continues with
-    the whole name there (shorter names match the position's prefix).
-    Names with spaces are matched the same way against the whole text.
-    Equi-joins only: no pair is formed unless the text holds the name's
-    leading characters at that position.
+    the text, so texts are split into tokens. Each token position yields its
+    ``gram``-character substring, joined on equality with the rarest such
+    stretch of each name, and the pair is kept when the whole name stands
+    around it. Names with spaces are matched the same way against the whole
+    text. So names that begin alike do not multiply the pairs to test.
     """
     n = (names.select(part, F.col(name_col).alias("_name")).filter(F.length("_name") > 0)
          .distinct().withColumn("_len", F.length("_name")))

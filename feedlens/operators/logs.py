@@ -138,12 +138,13 @@ def count_points_in_intervals(intervals: DataFrame, points: DataFrame, part: lis
     w = (Window.partitionBy(*part, "_b").orderBy("t", "kind")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     sweep = sweep.withColumn("_run", F.sum(F.when(F.col("kind") == 1, 1).otherwise(0)).over(w))
-    offsets = pts.withColumn("_b", F.date_trunc(bucket_unit, "t")).groupBy(*part, "_b").count()
+    # Every bucket that holds a marker needs its offset, also one without points.
+    offsets = sweep.groupBy(*part, "_b").agg(F.count_if(F.col("kind") == 1).alias("count"))
     wb = Window.partitionBy(*part).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = offsets.select(*part, "_b", F.coalesce(F.sum("count").over(wb), F.lit(0)).alias("_off"))
     marks = (sweep.filter(F.col("kind") != 1)
-             .join(offsets, on=[*part, "_b"], how="left")
-             .withColumn("_total", F.col("_run") + F.coalesce("_off", F.lit(0))))
+             .join(offsets, on=[*part, "_b"])
+             .withColumn("_total", F.col("_run") + F.col("_off")))
     counted = marks.groupBy(*part, "k").agg(
         (F.max(F.when(F.col("kind") == 2, F.col("_total")))
          - F.max(F.when(F.col("kind") == 0, F.col("_total")))).cast("bigint").alias("n"))

@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedlens.session import materialize
+
 
 def order_key(order: Sequence[tuple[str, bool]]) -> Column:
     """A struct that sorts like the order; (name, nulls_last) per column, ascending."""
@@ -76,8 +78,8 @@ def position_in_order(df: DataFrame, partition_cols: Sequence[str],
                                     *_sort_exprs(order))
               .withColumn("_task", F.spark_partition_id()))
     w = Window.partitionBy(*part, "_task").orderBy(*_sort_exprs(order))
-    numbered = ranged.withColumn("_rn", F.row_number().over(w))
-    # Counted from the numbered rows, so both branches read one exchange and agree on _task.
+    # Task ids are only good within one run of the shuffle, so both branches below read one written copy.
+    numbered = materialize(ranged.withColumn("_rn", F.row_number().over(w)), "numbered")
     counts = numbered.groupBy(*part, "_task").agg(F.max("_rn").alias("_n"))
     before = Window.partitionBy(*part).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*part, "_task", F.coalesce(F.sum("_n").over(before), F.lit(0))
@@ -87,3 +89,20 @@ def position_in_order(df: DataFrame, partition_cols: Sequence[str],
     joined = numbered.join(offsets, on=[*cond, numbered["_task"] == offsets["_task"]], how="inner")
     return joined.select(*[numbered[c] for c in df.columns],
                          (F.col("_off") + F.col("_rn")).cast("int").alias(name))
+
+
+def running_total(df: DataFrame, order: Sequence[tuple[str, bool]], amount: str) -> DataFrame:
+    """Add ``position`` (1-based) and ``total`` (the sum of ``amount`` up to and including the row) along ``order``.
+
+    The rows are cut into ranges of the order, numbered ``_range``. Each task counts and sums its own range, and a
+    table of one row for each range tells what lies before it. So no task holds all rows.
+    """
+    ranged = df.repartitionByRange(*_sort_exprs(order)).withColumn("_range", F.spark_partition_id())
+    w = Window.partitionBy("_range").orderBy(*_sort_exprs(order)).rowsBetween(Window.unboundedPreceding, 0)
+    own = materialize(ranged.withColumn("_n", F.count(F.lit(1)).over(w)).withColumn("_sum", F.sum(amount).over(w)), "ranges")
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ahead = own.groupBy("_range").agg(F.max("_n").alias("_rows"), F.sum(amount).alias("_all")).select(
+        "_range", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_rows"),
+        F.coalesce(F.sum("_all").over(before), F.lit(0)).alias("_all"))
+    return own.join(ahead, "_range").select(*df.columns, "_range", (F.col("_n") + F.col("_rows")).alias("position"),
+                                            (F.col("_sum") + F.col("_all")).alias("total"))

@@ -88,8 +88,8 @@ def dedupe_by_key(df: DataFrame, key: Sequence[str] = ("entity_id",),
     return latest_per_key(df, list(key), order)
 
 
-DATE_TEXT = r"^\d{4}-\d{2}-\d{2}$"
-TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z?$"
+DATE_TEXT = r"^\d{4}-\d{2}-\d{2}\z"
+TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z?\z"
 
 
 def to_date_strict(c: str | Column) -> Column:
@@ -126,16 +126,23 @@ def conform_types(df: DataFrame, target: dict[str, str], keep: Sequence[str] = (
                      F.array_compact(F.array(*failed)).alias("failed_columns"))
 
 
-def fix_void_columns(df: DataFrame, target_schema=None) -> DataFrame:
-    """Give columns of type VOID (NullType, all values NULL at inference) the target's type,
-    or text when the target has no such column."""
-    from pyspark.sql.types import NullType
+def void_columns(df: DataFrame) -> list[str]:
+    """The columns without a single value, from one aggregate over all rows.
+
+    Readers that infer types give such a column a type all the same (text, mostly), so its type does not tell.
+    """
+    if not df.columns:
+        return []
+    found = df.agg(*[F.count(F.col(f"`{c}`")).alias(f"_{i}") for i, c in enumerate(df.columns)]).first()
+    return [c for i, c in enumerate(df.columns) if found[i] == 0]
+
+
+def fix_void_columns(df: DataFrame, target_schema=None, void: Sequence[str] | None = None) -> DataFrame:
+    """Give the columns without values the target's type, or text when the target has no such column.
+
+    ``void`` names them, when the caller has them already.
+    """
     target = {f.name: f.dataType for f in target_schema.fields} if target_schema else {}
-    cols = []
-    for f in df.schema.fields:
-        if isinstance(f.dataType, NullType):
-            typ = target.get(f.name, "string")
-            cols.append(F.lit(None).cast(typ).alias(f.name))
-        else:
-            cols.append(F.col(f.name))
-    return df.select(*cols)
+    void = void_columns(df) if void is None else void
+    return df.select(*[F.lit(None).cast(target.get(c, "string")).alias(c) if c in void else F.col(f"`{c}`")
+                       for c in df.columns])

@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.operators.ordering import position_in_order
@@ -64,6 +64,59 @@ def reconcile(feed: DataFrame, keys: Sequence[str] = KEY, amount: str = "amount"
     return out.unionByName(lonely)
 
 
+def break_causes(feed: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Why each row of ``feed`` found no partner in ``outcomes``, the result of ``reconcile``.
+
+    INVALID_KEY: a part of the key is NULL. SURPLUS: the other side has the key, but fewer rows of it. OTHER_DATE: the
+    other side has the amount for the account on another date, of which the nearest is given. Else MISSING.
+    """
+    alone = outcomes.filter(F.col("outcome").isin("LEFT_ONLY", "RIGHT_ONLY")).select(
+        F.coalesce("left_row_id", "right_row_id").alias("row_id"), "recon_id", "account", "trade_date",
+        F.coalesce("left_amount", "right_amount").alias("amount"),
+        F.when(F.col("outcome") == "LEFT_ONLY", "LEFT").otherwise("RIGHT").alias("side"))
+    sides = feed.filter(F.col("side").isin("LEFT", "RIGHT") & F.col("trade_date").isNotNull()).select(
+        F.when(F.col("side") == "LEFT", "RIGHT").otherwise("LEFT").alias("side"), "recon_id", "account", "trade_date", "amount")
+    same_key = sides.select("side", "recon_id", "account", "trade_date").distinct().withColumn("same_key", F.lit(True))
+    # One row for each amount, with its distinct dates.
+    dates = (sides.filter("amount is not null").groupBy("side", "recon_id", "account", "amount")
+             .agg(F.collect_set("trade_date").alias("dates")))
+    day = F.col("trade_date")
+    nearest = F.array_min(F.transform(F.array_remove("dates", day), lambda d: F.struct(
+        F.abs(F.date_diff(d, day)).alias("days"), d.alias("date"))))["date"]
+    cause = (F.when(F.col("account").isNull() | day.isNull(), "INVALID_KEY").when(F.col("same_key"), "SURPLUS")
+             .when(nearest.isNotNull(), "OTHER_DATE").otherwise("MISSING"))
+    return (alone.join(same_key, ["side", "recon_id", "account", "trade_date"], "left")
+            .join(dates, ["side", "recon_id", "account", "amount"], "left")
+            .withColumn("cause", cause)
+            .select("row_id", "recon_id", "side", "cause",
+                    F.when(F.col("cause") == "OTHER_DATE", nearest).alias("other_date")))
+
+
+AGGREGATED = "sum(amount) by account,trade_date"
+
+
+def reconcile_totals(feed: DataFrame, feed_config: DataFrame, feed_rules: DataFrame,
+                     tolerance: Decimal = Decimal("0.05")) -> DataFrame:
+    """Totals per account and trade date of both sides, for the recons with a feed configured for aggregation."""
+    summed = feed_rules.filter((F.col("rule_kind") == "FILTER") & (F.col("aggregationinfo") == AGGREGATED))
+    recons = (feed_config.filter(F.col("side").isin("LEFT", "RIGHT")).join(summed.select("feed_id"), "feed_id", "left_semi")
+              .select(F.col("reconid").alias("recon_id")))
+    rows = feed.filter(_valid_key(KEY) & F.col("side").isin("LEFT", "RIGHT")).join(recons, "recon_id", "left_semi")
+    money = "decimal(28,2)"
+
+    def of(side: str, value: Column) -> Column:
+        return F.when(F.col("side") == side, value)
+
+    totals = rows.groupBy("recon_id", *KEY).agg(
+        *[F.count(of(s, F.lit(1))).alias(f"{s.lower()}_rows") for s in ("LEFT", "RIGHT")],
+        *[F.coalesce(F.sum(of(s, F.col("amount"))), F.lit(0)).cast(money).alias(f"{s.lower()}_total")
+          for s in ("LEFT", "RIGHT")])
+    difference = (F.col("left_total") - F.col("right_total")).cast(money)
+    outcome = (F.when(F.col("right_rows") == 0, "LEFT_ONLY").when(F.col("left_rows") == 0, "RIGHT_ONLY")
+               .when(F.abs(difference) <= F.lit(tolerance), "MATCH").otherwise("BREAK"))
+    return totals.select("*", difference.alias("difference"), outcome.alias("outcome"))
+
+
 def match_funnel(feed: DataFrame, keys: Sequence[str] = KEY, amount: str = "amount",
                  tolerance: Decimal = Decimal("0.05"), scale: int = 2, group: str = "recon_id",
                  side: str = "side") -> DataFrame:
@@ -141,9 +194,9 @@ def feed_prechecks(feed: DataFrame, keys: Sequence[str] = KEY, amount: str = "am
                     "left_null_amounts", "right_null_amounts")
 
 
-def missing_columns(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Columns present on one side only (a schema pre-check; metadata only)."""
-    spark = left.sparkSession
-    lcols, rcols = set(left.columns), set(right.columns)
-    rows = [(c, "RIGHT") for c in sorted(lcols - rcols)] + [(c, "LEFT") for c in sorted(rcols - lcols)]
-    return spark.createDataFrame(rows, "column string, missing_on string")
+FEED_COLUMNS = ("row_id", "recon_id", "side", *KEY, "amount")
+
+
+def missing_columns(feed: DataFrame, needed: Sequence[str] = FEED_COLUMNS) -> DataFrame:
+    """The columns that reconciliation needs and the feed lacks (metadata only)."""
+    return feed.sparkSession.createDataFrame([(c,) for c in needed if c not in feed.columns], "column string")

@@ -14,7 +14,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlens.session import ship_package
+from feedlens.operators.ordering import running_total
+from feedlens.session import materialize, ship_package
 
 UNKNOWN_GROUP = "UNKNOWN"
 
@@ -24,9 +25,14 @@ def pending_files(listing: DataFrame, marker: str = "/pending/") -> DataFrame:
     return listing.filter(F.col("path").contains(marker) & F.col("claimed_by").isNull())
 
 
-def exclude_claimed(pending: DataFrame, claims: DataFrame) -> DataFrame:
-    """Drop files another run already holds (anti join on path)."""
-    return pending.join(claims.select("path").distinct(), on="path", how="left_anti")
+def exclude_claimed(files: DataFrame, claims: DataFrame, run_id: str, as_of, minutes: int = 60) -> DataFrame:
+    """Drop files on which a run other than ``run_id`` holds a fresh claim (path, claimed_by, claimed_at).
+
+    A claim is stale when it is older than ``minutes`` before ``as_of``; one without a time is fresh.
+    """
+    cut = F.lit(as_of).cast("timestamp_ntz") - F.make_dt_interval(mins=F.lit(minutes))
+    held = claims.filter((F.col("claimed_by") != run_id) & F.coalesce(F.col("claimed_at") >= cut, F.lit(True)))
+    return files.join(held.select("path").distinct(), on="path", how="left_anti").select(*files.columns)
 
 
 def stale_claims(listing: DataFrame, as_of, minutes: int = 60) -> DataFrame:
@@ -55,28 +61,47 @@ def group_sizes(pending: DataFrame, group_col: str = "recon_id", order: str = "s
         F.min(order).alias("first_seq"), F.count(F.lit(1)).alias("group_size"))
 
 
+def leading_groups(groups: DataFrame, cap: int) -> DataFrame:
+    """The first groups in order with group_rank and running_total, enough to settle a run of ``cap`` files.
+
+    Every group holds a file at least, so the first ``cap`` groups decide. They come from a distributed top-k; the
+    window runs over these few rows only.
+    """
+    w = Window.orderBy("first_seq", "group_id")
+    return (groups.orderBy("first_seq", "group_id").limit(cap)
+            .withColumn("group_rank", F.row_number().over(w))
+            .withColumn("running_total", F.sum("group_size").over(w.rowsBetween(Window.unboundedPreceding, 0))))
+
+
+def with_group(pending: DataFrame, group_col: str = "recon_id") -> DataFrame:
+    return pending.withColumn("group_id", F.coalesce(F.col(group_col).cast("string"), F.lit(UNKNOWN_GROUP)))
+
+
 def select_whole_groups(pending: DataFrame, cap: int = 30, group_col: str = "recon_id",
                         order: str = "seq") -> DataFrame:
     """Leading whole groups whose running total fits the cap; the first group always.
 
-    Selection stops at the first group that does not fit. The running total
-    runs over one row per group (groups are recons, so their number grows
-    with the recon count, not with file volume), then a join brings back the
-    selected groups' files.
+    Selection stops at the first group that does not fit. A join brings back the selected groups' files.
     """
     groups = group_sizes(pending, group_col, order)
-    w = Window.orderBy("first_seq", "group_id")
-    ranked = (groups.withColumn("group_rank", F.row_number().over(w))
-              .withColumn("_running", F.sum("group_size").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-              .withColumn("_total", F.sum("group_size").over(Window.partitionBy())))
     # Running totals only grow, so once a group does not fit no later group does:
     # the selection stops there without skipping ahead.
-    chosen = ranked.filter((F.col("_running") <= cap) | (F.col("group_rank") == 1))
-    files = pending.withColumn("group_id", F.coalesce(F.col(group_col).cast("string"),
-                                                      F.lit(UNKNOWN_GROUP)))
-    return files.join(chosen.select("group_id", "group_rank", "group_size", "_total"), "group_id").select(
-        "seq", "path", "file_name", "group_id", F.col("group_rank").cast("int").alias("group_rank"),
-        (F.col("_total") > cap).alias("peak_mode"), F.col("group_size").alias("_group_size"))
+    chosen = leading_groups(groups, cap).filter((F.col("running_total") <= cap) | (F.col("group_rank") == 1))
+    total = groups.agg(F.coalesce(F.sum("group_size"), F.lit(0)).alias("_total"))
+    return (with_group(pending, group_col).join(chosen.drop("first_seq"), "group_id").crossJoin(F.broadcast(total))
+            .select("seq", "path", "file_name", "group_id", F.col("group_rank").cast("int").alias("group_rank"),
+                    (F.col("_total") > cap).alias("peak_mode"), F.col("group_size").alias("_group_size")))
+
+
+def group_decisions(pending: DataFrame, cap: int = 30, group_col: str = "recon_id", order: str = "seq") -> DataFrame:
+    """Every pending file with its group's rank, size and running total, and whether the next run takes it."""
+    # Ranks are positions over ranges of groups; running totals add up the ranges before.
+    ranked = running_total(group_sizes(pending, group_col, order), [("first_seq", False), ("group_id", False)],
+                           "group_size")
+    return with_group(pending, group_col).join(ranked.drop("first_seq"), "group_id").select(
+        "seq", "path", "group_id", F.col("position").cast("int").alias("group_rank"),
+        F.col("group_size").alias("group_files"), F.col("total").alias("running_total"),
+        ((F.col("total") <= cap) | (F.col("position") == 1)).alias("selected"))
 
 
 def pickup_summary(pending: DataFrame, selected: DataFrame, cap: int = 30) -> DataFrame:
@@ -100,55 +125,65 @@ def pickup_summary(pending: DataFrame, selected: DataFrame, cap: int = 30) -> Da
 
 
 def claim_files(selected: DataFrame, run_id: str, now: dt.datetime) -> DataFrame:
-    """Claim rows (path, run_id, claimed_at) for the selected files."""
-    return selected.select("path", F.lit(run_id).alias("run_id"),
+    """Claim rows (path, claimed_by, claimed_at) for the selected files."""
+    return selected.select("path", F.lit(run_id).alias("claimed_by"),
                            F.lit(now).cast("timestamp_ntz").alias("claimed_at"))
 
 
-def _rounds(pdf: pd.DataFrame, cap: int) -> pd.DataFrame:
-    pdf = pdf.sort_values(["first_seq", "group_id"]).reset_index(drop=True)
-    remaining = int(pdf["group_size"].sum())
-    rounds, peaks = [], []
-    rnd, fill, peak = 0, None, False
-    for size in pdf["group_size"].tolist():
-        if fill is None or fill + size > cap:
-            rnd += 1
-            peak = remaining > cap
-            fill = 0
-        fill += size
-        remaining_after = remaining - size
-        rounds.append(rnd)
-        peaks.append(peak)
-        remaining = remaining_after
-    pdf["pickup_round"] = rounds
-    pdf["peak_mode"] = peaks
-    return pdf[["group_id", "pickup_round", "peak_mode"]]
+def _fill(sizes: list[int], cap: int, fill: int) -> tuple[int, list[int]]:
+    """Put groups into rounds in order, the first into a round that holds ``fill`` files so far.
+
+    Returns the files in the last round and, for each group, how many rounds were begun. ``fill`` is at most
+    ``cap`` + 1, which stands for a round that takes no more.
+    """
+    begun, rounds = 0, []
+    for size in sizes:
+        if fill + size > cap:
+            begun, fill = begun + 1, 0
+        fill = min(fill + size, cap + 1)
+        rounds.append(begun)
+    return fill, rounds
 
 
 def drain_pending_rounds(pending: DataFrame, cap: int = 30, group_col: str = "recon_id",
                          order: str = "seq") -> DataFrame:
     """Replay pickup runs until nothing is pending: the round in which each file is taken.
 
-    Groups leave whole, so their order by first seq never changes between
-    rounds and each round is the next run of groups whose sizes fit the cap
-    (an oversized group alone). That is a sequential scan over one row per
-    group, done in one pandas task over the group table (bounded by the
-    number of recons); files then join back to their group's round.
+    Groups leave whole, so their order by first seq never changes between rounds, and each round is the next run of
+    groups whose sizes fit the cap (an oversized group alone). Where a round ends depends on the one before, but only
+    through the number of files in it. So each range of groups reports how it would leave off for every number that
+    it could begin with. These few rows, one for each range, are chained on the driver; then each range numbers its
+    groups. ``peak_mode`` says whether more than ``cap`` files were pending when the round began.
     """
-    groups = group_sizes(pending, group_col, order)
-    cap_ = cap
-    ship_package(pending.sparkSession)
-
-    def scan(pdf: pd.DataFrame) -> pd.DataFrame:
-        return _rounds(pdf, cap_)
-
-    rounds = (groups.withColumn("_all", F.lit(1)).groupBy("_all")
-              .applyInPandas(lambda pdf: scan(pdf.drop(columns=["_all"])),
-                             "group_id string, pickup_round int, peak_mode boolean"))
-    files = pending.withColumn("group_id", F.coalesce(F.col(group_col).cast("string"),
-                                                      F.lit(UNKNOWN_GROUP)))
-    return files.join(rounds, "group_id").select("seq", "path", "group_id", "pickup_round",
-                                                 "peak_mode")
+    spark = pending.sparkSession
+    ship_package(spark)
+    groups = running_total(group_sizes(pending, group_col, order), [("first_seq", False), ("group_id", False)],
+                           "group_size")
+    groups = materialize(groups.withColumnRenamed("_range", "part"), "groups")
+
+    def outcomes(pdf: pd.DataFrame) -> pd.DataFrame:
+        sizes = pdf.sort_values("position")["group_size"].tolist()
+        ends = [_fill(sizes, cap, fill) for fill in range(cap + 2)]
+        return pd.DataFrame({"part": [pdf["part"].iloc[0]], "fills": [[f for f, _ in ends]],
+                             "rounds": [[r[-1] for _, r in ends]], "files": [sum(sizes)]})
+
+    chain, fill, rounds, total = {}, cap + 1, 0, 0
+    for row in sorted(groups.groupBy("part").applyInPandas(outcomes, "part int, fills array<int>, rounds array<int>, files long")
+                      .collect(), key=lambda r: r["part"]):
+        chain[row["part"]] = (fill, rounds)
+        fill, rounds, total = row["fills"][fill], rounds + row["rounds"][fill], total + row["files"]
+
+    def number(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("position")
+        fill, before = chain[pdf["part"].iloc[0]]
+        return pd.DataFrame({"group_id": pdf["group_id"], "ahead": pdf["total"] - pdf["group_size"],
+                             "pickup_round": [before + r for r in _fill(pdf["group_size"].tolist(), cap, fill)[1]]})
+
+    numbered = groups.groupBy("part").applyInPandas(number, "group_id string, ahead long, pickup_round int")
+    numbered = materialize(numbered, "rounds")
+    peak = numbered.groupBy("pickup_round").agg((F.lit(total) - F.min("ahead") > cap).alias("peak_mode"))
+    return with_group(pending, group_col).join(numbered.join(peak, "pickup_round"), "group_id").select(
+        "seq", "path", "group_id", "pickup_round", "peak_mode")
 
 
 # --------------------------------------------------------- business dates

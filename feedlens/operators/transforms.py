@@ -10,12 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from feedlens.session import broadcast_if_small
-
 # Optional sign, digits with an optional fraction (one side may be empty), optional exponent.
-DOUBLE_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+DOUBLE_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 # Optional sign and digits only.
-LONG_TEXT = r"^[+-]?\d+$"
+LONG_TEXT = r"^[+-]?\d+\z"
 
 
 def parse_double(c: str | Column) -> Column:
@@ -30,6 +28,13 @@ def parse_long(c: str | Column) -> Column:
     return F.when(t.rlike(LONG_TEXT), t.try_cast("bigint"))
 
 
+def parse_float_int(df: DataFrame, column: str, key: Sequence[str] = ("row_id",), prefix: str = "amount") -> DataFrame:
+    """The text as a 32-bit float, infinite beyond the range, and as a 32-bit integer."""
+    t = F.trim(F.col(column).cast("string"))
+    return df.select(*key, F.when(t.rlike(DOUBLE_TEXT), t.try_cast("float")).alias(f"{prefix}_float"),
+                     F.when(t.rlike(LONG_TEXT), t.try_cast("int")).alias(f"{prefix}_int"))
+
+
 def parse_numbers(df: DataFrame, column: str, key: Sequence[str] = ("row_id",),
                   prefix: str = "amount") -> DataFrame:
     return df.select(*key, parse_double(column).alias(f"{prefix}_double"),
@@ -137,7 +142,7 @@ def apply_rule_steps(feed: DataFrame, feed_config: DataFrame, feed_rules: DataFr
                         s["step_no"].alias("step_no"), s["step_name"].alias("step_name"),
                         s["expression"].alias("expression"), value.alias("value"))
 
-    joined = feed.join(broadcast_if_small(per_key), list(keys), "left")
+    joined = feed.join(per_key, list(keys), "left")
     none = F.array().cast(DERIVED_TYPE)
     derived = F.coalesce(F.transform("_steps", evaluate), none)
     return joined.select(*feed.columns, derived.alias("derived"))

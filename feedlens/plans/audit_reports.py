@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.operators import audit as A
+from feedlens.operators import runs as R
 from feedlens.sources.tables import Tables, register_tables
 from feedlens.sources.tables import table_columns as column_dictionary
 
@@ -178,3 +179,17 @@ def recon_day_health(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {"A", "F", "Tables"}]
+
+
+def all_runs_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.all_runs_overview(Tables(spark, tables_dir).audit_log)
+
+
+def surge_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return R.surge_profile(t.audit_log, t.engine_runs)
+
+
+def feed_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return R.feed_arrivals(t.audit_log, t.feed_config)

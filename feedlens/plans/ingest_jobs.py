@@ -16,15 +16,17 @@ from feedlens.operators import quality as Q
 from feedlens.operators import reconcile as RC
 from feedlens.operators import selection as S
 from feedlens.operators import transforms as X
-from feedlens.session import new_work_dir
+from feedlens.session import materialize, new_work_dir
 from feedlens.sinks import reports as sinks
 from feedlens.sources import routing as RT
+from feedlens.sources.readers import hadoop_path
 from feedlens.sources.tables import Tables
 
 LANDING_ROOT = "s3a://lz-demo-bucket/landing/"
 TARGET_TABLES = ("edm_entity", "edm_entity_addr", "edm_entity_rel", "cash_position", "trade_event")
 PICKUP_CAP = 30
 FIRST_N_CAP = 60
+OWN_RUN = "application_1767225600000_0000002"
 CLAIM_AS_OF = dt.datetime(2026, 3, 29)
 ARCHIVE_START = dt.date(2026, 3, 29)
 ENTITY_KEY_CANDIDATES = (("entity_id",), ("entity_id", "event_time"), ("entity_id", "entity_code"))
@@ -71,8 +73,15 @@ def with_business_date(spark, tables_dir):
 
 
 def latest_business_files(spark: SparkSession, tables_dir: str, start=ARCHIVE_START,
-                          lookback_days: int = 90) -> DataFrame:
-    return S.latest_business_files(_landing(spark, tables_dir), start, lookback_days)
+                          lookback_days: int = 90, staging: str | None = None) -> DataFrame:
+    """The newest archive day's files of the latest business date, staged in folders by that date.
+
+    The staged table lists the files to copy; a copy job takes one folder of it.
+    """
+    found = S.latest_business_files(_landing(spark, tables_dir), start, lookback_days)
+    staging = staging or f"{new_work_dir(spark, 'business-files')}/files"
+    found.write.mode("overwrite").partitionBy("business_date").parquet(staging)
+    return spark.read.schema(found.schema).parquet(staging).select(*found.columns)
 
 
 def select_first_n(spark, tables_dir, cap: int = FIRST_N_CAP):
@@ -83,18 +92,29 @@ def stale_claims(spark, tables_dir, as_of=CLAIM_AS_OF, minutes: int = 60):
     return S.stale_claims(_landing(spark, tables_dir), as_of, minutes)
 
 
-def _pickup(spark, tables_dir, cap):
+def _pickup(spark, tables_dir, cap, claims_path: str | None = None, run_id: str = OWN_RUN, now=CLAIM_AS_OF):
+    """Pending files without those that other runs claimed at ``claims_path``, and the run's selection of them."""
     pending = S.pending_files(_landing(spark, tables_dir))
+    if claims_path:
+        path, fs = hadoop_path(spark, claims_path)
+        if fs.exists(path):
+            pending = S.exclude_claimed(pending, spark.read.parquet(claims_path), run_id, now)
     return pending, S.select_whole_groups(pending, cap)
 
 
-def file_pickup_selection(spark: SparkSession, tables_dir: str, cap: int = PICKUP_CAP,
-                          run_id: str = "application_pickup", now: dt.datetime | None = None,
-                          claims_path: str | None = None) -> DataFrame:
-    """Select this run's files and record its claims (appended to ``claims_path``)."""
-    pending, selected = _pickup(spark, tables_dir, cap)
-    claims_path = claims_path or f"{new_work_dir(spark, 'claims')}/claims"
-    S.claim_files(selected, run_id, now or dt.datetime(2026, 3, 29)).write.mode("append").parquet(claims_path)
+def file_pickup_selection(spark: SparkSession, tables_dir: str, cap: int = PICKUP_CAP, run_id: str = OWN_RUN,
+                          now: dt.datetime = CLAIM_AS_OF, claims_path: str | None = None,
+                          summary_path: str | None = None) -> DataFrame:
+    """Select this run's files, append its claims to ``claims_path`` and write its summary.
+
+    Files on which other runs hold a fresh claim there are left out, so runs that share the folder never take the
+    same file. The selection is computed once: claims, summary and result read one copy.
+    """
+    pending, selected = _pickup(spark, tables_dir, cap, claims_path, run_id, now)
+    selected = materialize(selected, "pickup")
+    work = new_work_dir(spark, "pickup-run")
+    S.claim_files(selected, run_id, now).write.mode("append").parquet(claims_path or f"{work}/claims")
+    S.pickup_summary(pending, selected, cap).write.mode("overwrite").parquet(summary_path or f"{work}/summary")
     return selected.drop("_group_size")
 
 
@@ -103,6 +123,19 @@ def pickup_summary(spark, tables_dir, cap: int = PICKUP_CAP):
     return S.pickup_summary(pending, selected, cap)
 
 
+def select_whole_groups(spark, tables_dir, cap: int = PICKUP_CAP):
+    """Every pending file with the decision of the next run about it."""
+    return S.group_decisions(S.pending_files(_landing(spark, tables_dir)), cap)
+
+
+def exclude_claimed(spark, tables_dir, run_id: str = OWN_RUN, as_of=dt.datetime(2026, 3, 1), minutes: int = 60):
+    """Files in the pending area that no other run holds a fresh claim on."""
+    listing = _landing(spark, tables_dir)
+    held = S.exclude_claimed(listing.filter(F.col("path").contains("/pending/")),
+                             listing.filter("claimed_by is not null"), run_id, as_of, minutes)
+    return held.select("seq", "path", "file_name", "recon_id", "claimed_by", "claimed_at")
+
+
 def drain_pending_rounds(spark, tables_dir, cap: int = PICKUP_CAP):
     return S.drain_pending_rounds(S.pending_files(_landing(spark, tables_dir)), cap)
 
@@ -144,6 +177,10 @@ def parse_numbers(spark, tables_dir):
     return X.parse_numbers(_trades(spark, tables_dir), "amount_text")
 
 
+def parse_float_int(spark, tables_dir):
+    return X.parse_float_int(_trades(spark, tables_dir), "amount_text")
+
+
 def strip_characters(spark, tables_dir):
     t = _trades(spark, tables_dir)
     return t.select("row_id", X.strip_characters("narrative").alias("narrative_clean"))
@@ -179,6 +216,7 @@ def reconcile_feeds(spark: SparkSession, tables_dir: str, out_dir: str | None =
     for review under ``out_dir`` (a new work folder by default)."""
     feed = _trades(spark, tables_dir)
     out_dir = out_dir or new_work_dir(spark, "reconcile")
+    RC.missing_columns(feed, RC.FEED_COLUMNS).write.mode("overwrite").parquet(f"{out_dir}/missing_columns")
     RC.feed_prechecks(feed).write.mode("overwrite").parquet(f"{out_dir}/prechecks")
     RC.match_funnel(feed).write.mode("overwrite").parquet(f"{out_dir}/funnel")
     result = RC.reconcile(feed)
@@ -188,6 +226,17 @@ def reconcile_feeds(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return outcomes
 
 
+def break_causes(spark, tables_dir):
+    """Each feed row without a partner in reconciliation, with the cause."""
+    feed = _trades(spark, tables_dir)
+    return RC.break_causes(feed, RC.reconcile(feed))
+
+
+def reconcile_totals(spark, tables_dir):
+    t = Tables(spark, tables_dir)
+    return RC.reconcile_totals(t.trade_feed, t.feed_config, t.feed_rules)
+
+
 def write_psv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The trade narrative report written as pipe-separated text, read back as lines."""
     path = f"{new_work_dir(spark, 'psv')}/trade_narratives.psv"

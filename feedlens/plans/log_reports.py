@@ -8,13 +8,12 @@ checkpoint root and return a manifest of what they wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from feedlens.operators import keyword_logs as K
 from feedlens.operators import logs as L
 from feedlens.plans.audit_reports import DEFAULT_RUN
 from feedlens.session import materialize, new_work_dir
-from feedlens.sinks.reports import read_lines, write_psv
+from feedlens.sinks.reports import write_psv
 from feedlens.sources.tables import Tables, spread
 
 
@@ -138,19 +137,10 @@ def file_load_trace(spark: SparkSession, tables_dir: str, run: str = DEFAULT_RUN
 
 
 def _write_reports(spark: SparkSession, reports: dict[str, DataFrame], purpose: str) -> DataFrame:
+    """Write each report as one file and return the manifest: report, path and data_rows."""
     folder = new_work_dir(spark, purpose)
-    rows = []
-    for name, df in reports.items():
-        path = f"{folder}/{name}.psv"
-        write_psv(df, path)
-        rows.append((name, path))
-    manifest = spark.createDataFrame(rows, "report string, path string")
-    counts = None
-    for name, path in rows:
-        c = read_lines(spark, path).agg((F.count(F.lit(1)) - 1).alias("data_rows")) \
-            .select(F.lit(name).alias("report"), "data_rows")
-        counts = c if counts is None else counts.unionByName(c)
-    return manifest.join(counts, "report")
+    rows = [(name, f"{folder}/{name}.psv", write_psv(df, f"{folder}/{name}.psv")) for name, df in reports.items()]
+    return spark.createDataFrame(rows, "report string, path string, data_rows bigint")
 
 
 def log_timeline_reports(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -45,30 +45,25 @@ def build_session(master: str | None = None, app_name: str = "feedlens",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints, staging tables and stream state.
 
-    It is read from ``spark.checkpoint.dir``. Only when the session has none
-    (a local run or a test) is a fresh private folder created and set.
+    It is read from ``spark.checkpoint.dir``. Only a local session may have none; a private folder is then created
+    and set. On a cluster, executors could not see a folder of the driver's machine.
     """
-    conf = spark.sparkContext.getConf()
-    root = conf.get("spark.checkpoint.dir", None)
-    if not root:
-        try:
-            root = spark.conf.get("spark.checkpoint.dir")
-        except Exception:
-            root = None
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir") or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        master = spark.sparkContext.master
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="feedlens-")
         spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the checkpoint root for one job run."""
-    root = checkpoint_root(spark)
-    path = f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    name = f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+    path = spark._jvm.org.apache.hadoop.fs.Path(name)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(path)
+    return name
 
 
 def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
@@ -84,18 +79,6 @@ def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
-    """``df`` marked for broadcast when it holds at most ``max_rows`` rows, else unchanged.
-
-    For configuration-sized join sides (one row per recon or feed) whose size the planner
-    cannot estimate after parsing and grouping. The rows are counted first (a job over the
-    small side only); above the bound the join stays a shuffle join, so the broadcast never
-    grows with the data.
-    """
-    from pyspark.sql import functions as F
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in the Python workers of the session.
 

@@ -8,7 +8,9 @@ inside a value becomes a space, so each line splits cleanly on '|'. The
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -24,16 +26,12 @@ def csv_lines(df: DataFrame, sep: str = "|") -> DataFrame:
     return df.select(F.to_csv(F.struct(*cols), {"sep": sep}).alias("line"))
 
 
-def write_psv(df: DataFrame, path: str, style: str = "replace",
-              mode: str = "errorifexists") -> str:
-    """Write ``df`` to folder ``path`` as pipe-separated text with one header line.
+def write_psv(df: DataFrame, path: str, style: str = "replace") -> int:
+    """Write ``df`` to the new text file ``path``, pipe-separated with one header line; returns its number of rows.
 
-    The header is a one-row partition placed before the rows, so it is written
-    as the first part file and the rows are written by as many tasks as the
-    data has partitions; read in name order, the part files form one report
-    whose first line is the header. Nothing is funnelled through a single task.
+    As many tasks as the data has partitions write part files beside it. The header is a one-row partition before the
+    rows. The parts are then copied into one file byte by byte and removed. Rows are counted as they are written.
     ``style`` is ``replace`` (see the module notes) or ``csv`` (CSV quoting).
-    Returns ``path``.
     """
     spark = df.sparkSession
     if style == "replace":
@@ -45,9 +43,34 @@ def write_psv(df: DataFrame, path: str, style: str = "replace",
         body = csv_lines(df)
     else:
         raise ValueError(f"unknown style {style!r}")
+    written = Observation()
     head = spark.createDataFrame([(header,)], "line string").coalesce(1)
-    head.union(body).write.mode(mode).text(path)
-    return path
+    lines = head.union(body).observe(written, F.count(F.lit(1)).alias("lines"))
+    parts = f"{path}.parts-{uuid.uuid4().hex[:12]}"
+    lines.write.text(parts)
+    _join_parts(spark, parts, path)
+    return written.get["lines"] - 1
+
+
+def _join_parts(spark: SparkSession, parts: str, path: str) -> None:
+    """Copy the part files of folder ``parts`` into the new file ``path`` in order of their names; drop the folder."""
+    hadoop = spark._jvm.org.apache.hadoop
+    conf = spark._jsc.hadoopConfiguration()
+    source, target = hadoop.fs.Path(parts), hadoop.fs.Path(path)
+    fs = source.getFileSystem(conf)
+    out = fs.create(target, False)
+    try:
+        names = sorted(s.getPath().getName() for s in fs.listStatus(source))
+        for name in names:
+            if name.startswith("part-"):
+                piece = fs.open(hadoop.fs.Path(source, name))
+                try:
+                    hadoop.io.IOUtils.copyBytes(piece, out, 1 << 20, False)
+                finally:
+                    piece.close()
+    finally:
+        out.close()
+    fs.delete(source, True)
 
 
 def read_lines(spark, path: str) -> DataFrame:

@@ -1,37 +1,41 @@
-"""Streaming jobs over the table folder: each table file is read as a file
+"""Streaming jobs over the table folder: each table is read as a file
 stream, processed with ``trigger(availableNow=True)`` and checkpointed under
 the session's checkpoint root; the job returns the resulting table.
+
+``files_per_batch`` splits a table of many files into micro-batches. With the
+``work`` folder of an earlier run, a job goes on where that run ended.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from feedlens.operators.logs import file_events, parsed_lines
 from feedlens.session import new_work_dir
+from feedlens.sources.tables import read_table
+from feedlens.streaming import entities as EN
 from feedlens.streaming import lifecycle as LC
-from feedlens.streaming.common import VersionedTable, progress_rows, run_available, table_stream
+from feedlens.streaming import volume as VO
+from feedlens.streaming.common import progress_table, run_available, table_stream
 
 
-def stream_lifecycle_events(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
+def stream_lifecycle_events(spark: SparkSession, tables_dir: str, work: str | None = None,
+                            files_per_batch: int | None = None) -> DataFrame:
     """Lifecycle messages landed as a table with parsed attributes and broker metadata."""
     work = work or new_work_dir(spark, "lifecycle-events")
-    q = LC.stream_lifecycle(table_stream(spark, tables_dir, "lifecycle_messages"),
-                            f"{work}/table", f"{work}/checkpoint")
-    run_available(q)
-    spark.createDataFrame(progress_rows(q, "lifecycle_events"),
-                          "stream string, batch_id long, input_rows long, duration_ms long, ts string") \
-        .write.mode("append").parquet(f"{work}/progress")
-    return spark.read.parquet(f"{work}/table").select(*LC.PARSED_COLUMNS)
+    messages = table_stream(spark, tables_dir, "lifecycle_messages", files_per_batch)
+    batches = run_available(spark, lambda: LC.stream_lifecycle(messages, f"{work}/table", f"{work}/checkpoint"))
+    progress_table(spark, {"lifecycle_events": batches}).write.mode("append").parquet(f"{work}/progress")
+    return spark.read.schema(LC.LANDED).parquet(f"{work}/table").select(*LC.PARSED_COLUMNS)
 
 
-def lifecycle_latest(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
+def lifecycle_latest(spark: SparkSession, tables_dir: str, work: str | None = None,
+                     files_per_batch: int | None = None) -> DataFrame:
     """Latest lifecycle record per recon and business date, kept current from the stream."""
     work = work or new_work_dir(spark, "lifecycle-latest")
-    q = LC.stream_latest_lifecycle(table_stream(spark, tables_dir, "lifecycle_messages"),
-                                   f"{work}/state", f"{work}/checkpoint")
-    run_available(q)
-    latest = VersionedTable(spark, f"{work}/state").read_latest()
+    messages = table_stream(spark, tables_dir, "lifecycle_messages", files_per_batch)
+    run_available(spark, lambda: LC.stream_latest_lifecycle(messages, f"{work}/state", f"{work}/checkpoint"))
+    latest = LC.latest_table(spark, f"{work}/state").read()
     if latest is None:
         return spark.createDataFrame([], "recon_id string, cob_date string, run_date string, "
                                          "processed_at timestamp_ntz, topic string, partition int, "
@@ -40,28 +44,36 @@ def lifecycle_latest(spark: SparkSession, tables_dir: str, work: str | None = No
                          "offset", "record_count")
 
 
-def stream_entity_upsert(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
+def _upsert_entities(spark: SparkSession, tables_dir: str, work: str, batches_at_once: int) -> list[tuple]:
+    """Lay out the entity rows by arrival batch, unless an earlier run did, and stream them."""
+    arrivals = f"{work}/arrivals"
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{arrivals}/_SUCCESS")
+    if not path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
+        EN.arrival_batches(read_table(spark, tables_dir, "entity_rows"), arrivals)
+    rows = (spark.readStream.schema(spark.read.parquet(arrivals).schema)
+            .option("maxFilesPerTrigger", batches_at_once).parquet(arrivals))
+    return run_available(spark, lambda: EN.stream_entity_upsert(rows, f"{work}/table", f"{work}/quarantine",
+                                                                f"{work}/checkpoint"))
+
+
+def stream_entity_upsert(spark: SparkSession, tables_dir: str, work: str | None = None,
+                         batches_at_once: int = 32) -> DataFrame:
     """Entity rows streamed in arrival batches, validated and merged by entity_id."""
-    from feedlens.streaming.entities import ENTITY_COLUMNS
-    from feedlens.streaming.entities import stream_entity_upsert as upsert
     work = work or new_work_dir(spark, "entity-upsert")
-    q = upsert(table_stream(spark, tables_dir, "entity_rows"), f"{work}/table", f"{work}/quarantine",
-               f"{work}/checkpoint")
-    run_available(q)
-    latest = VersionedTable(spark, f"{work}/table").read_latest()
+    _upsert_entities(spark, tables_dir, work, batches_at_once)
+    latest = EN.entity_table(spark, f"{work}/table").read()
     if latest is None:
-        return spark.createDataFrame([], ", ".join(f"{c} string" for c in ENTITY_COLUMNS))
-    return latest.select(*ENTITY_COLUMNS)
+        return spark.createDataFrame([], ", ".join(f"{c} string" for c in EN.ENTITY_COLUMNS))
+    return latest.select(*EN.ENTITY_COLUMNS)
 
 
-def stream_run_volume(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
+def stream_run_volume(spark: SparkSession, tables_dir: str, work: str | None = None,
+                      files_per_batch: int | None = None) -> DataFrame:
     """Per-run load volume from the audit rows as a stream."""
-    from feedlens.streaming.volume import current_run_volume
-    from feedlens.streaming.volume import stream_run_volume as fold
     work = work or new_work_dir(spark, "run-volume")
-    run_available(fold(table_stream(spark, tables_dir, "audit_log"), f"{work}/state",
-                       f"{work}/checkpoint"))
-    out = current_run_volume(spark, f"{work}/state")
+    audit = table_stream(spark, tables_dir, "audit_log", files_per_batch)
+    run_available(spark, lambda: VO.stream_run_volume(audit, f"{work}/state", f"{work}/checkpoint"))
+    out = VO.current_run_volume(spark, f"{work}/state")
     if out is None:
         return spark.createDataFrame([], "spark_application_id string, dpp_file_load_rows bigint, "
                                          "distinct_recon_count bigint, total_record_count bigint, "
@@ -69,24 +81,22 @@ def stream_run_volume(spark: SparkSession, tables_dir: str, work: str | None = N
     return out
 
 
-def stream_log_file_events(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
+def stream_log_file_events(spark: SparkSession, tables_dir: str, work: str | None = None,
+                           files_per_batch: int | None = None) -> DataFrame:
     """Log lines as a stream turned into an appended table of file events."""
-    from feedlens.operators.logs import file_events, parsed_lines
-    from feedlens.streaming.entities import stream_append
     work = work or new_work_dir(spark, "log-file-events")
-    events = file_events(parsed_lines(table_stream(spark, tables_dir, "log_lines")))
-    run_available(stream_append(events, f"{work}/table", f"{work}/checkpoint", name="log_file_events"))
+    events = file_events(parsed_lines(table_stream(spark, tables_dir, "log_lines", files_per_batch)))
+    run_available(spark, lambda: EN.stream_append(events, f"{work}/table", f"{work}/checkpoint",
+                                                  name="log_file_events"))
     return spark.read.schema(events.schema).parquet(f"{work}/table")
 
 
-def stream_progress(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
+def stream_progress(spark: SparkSession, tables_dir: str, work: str | None = None,
+                    files_per_batch: int | None = None) -> DataFrame:
     """Per-micro-batch row counts and durations of the entity and lifecycle streams."""
-    from feedlens.streaming.entities import stream_entity_upsert as upsert
     work = work or new_work_dir(spark, "stream-progress")
-    q1 = run_available(upsert(table_stream(spark, tables_dir, "entity_rows"), f"{work}/entities",
-                              f"{work}/quarantine", f"{work}/ck-entities"))
-    q2 = run_available(LC.stream_lifecycle(table_stream(spark, tables_dir, "lifecycle_messages"),
-                                           f"{work}/lifecycle", f"{work}/ck-lifecycle"))
-    rows = progress_rows(q1, "entity_upsert") + progress_rows(q2, "lifecycle_events")
-    return spark.createDataFrame(
-        rows, "stream string, batch_id bigint, input_rows bigint, duration_ms bigint, batch_time string")
+    entities = _upsert_entities(spark, tables_dir, f"{work}/entities", files_per_batch or 32)
+    messages = table_stream(spark, tables_dir, "lifecycle_messages", files_per_batch)
+    lifecycle = run_available(spark, lambda: LC.stream_lifecycle(messages, f"{work}/lifecycle",
+                                                                 f"{work}/lifecycle-checkpoint"))
+    return progress_table(spark, {"entity_upsert": entities, "lifecycle_events": lifecycle})

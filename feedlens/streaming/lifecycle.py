@@ -9,13 +9,15 @@ streaming one.
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-PAYLOAD_SCHEMA = "recon_id string, cob_date string, run_date string, processed_at string"
+from feedlens.streaming.common import MergedTable
+
+_FIELDS = "recon_id:string,cob_date:string,run_date:string,processed_at:string"
+
+LANDED = ("recon_id string, cob_date string, run_date string, processed_at timestamp_ntz, payload string, "
+          "topic string, partition int, offset bigint, kafka_timestamp timestamp_ntz, ingested_at timestamp_ntz")
 
 PARSED_COLUMNS = ("recon_id", "cob_date", "run_date", "processed_at", "payload", "topic",
                   "partition", "offset", "kafka_timestamp")
@@ -27,7 +29,9 @@ def parse_lifecycle_events(messages: DataFrame) -> DataFrame:
     A malformed or non-object payload keeps its text with NULL attributes.
     """
     payload = F.col("value").cast("string")
-    parsed = F.from_json(payload, PAYLOAD_SCHEMA)
+    # The JSON reader stops at the end of the first value. Put into an array, the text must be one value whole.
+    values = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), f"array<struct<{_FIELDS}>>")
+    parsed = F.when(F.size(values) == 1, F.get(values, F.lit(0)))
     millis = parsed["processed_at"].try_cast("bigint")
     return messages.select(
         parsed["recon_id"].alias("recon_id"),
@@ -88,9 +92,8 @@ def stream_lifecycle(stream: DataFrame, table_root: str, checkpoint: str, now=No
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
-def _combine_latest(state: DataFrame | None, batch_latest: DataFrame) -> DataFrame:
+def _combine_latest(rows: DataFrame) -> DataFrame:
     key = F.struct("processed_at", "kafka_timestamp", "topic", "partition", "offset")
-    rows = batch_latest if state is None else state.unionByName(batch_latest)
     agg = rows.groupBy("recon_id", "cob_date").agg(
         F.max_by(F.struct("run_date", "processed_at", "kafka_timestamp", "topic", "partition",
                           "offset"), key).alias("r"),
@@ -99,38 +102,24 @@ def _combine_latest(state: DataFrame | None, batch_latest: DataFrame) -> DataFra
                       "r.topic", "r.partition", "r.offset", "record_count")
 
 
+def latest_table(spark: SparkSession, state_root: str) -> MergedTable:
+    return MergedTable(spark, state_root, _combine_latest)
+
+
 def stream_latest_lifecycle(stream: DataFrame, state_root: str, checkpoint: str,
                             name: str = "lifecycle_latest"):
-    """Keep the latest record per (recon_id, cob_date) as a versioned table.
+    """Keep the latest record per (recon_id, cob_date) in a state table.
 
-    Each micro-batch reduces its records per key, then combines them with the
-    previous version (latest by processed_at, broker time, topic, partition,
-    offset; counts add up) and writes the next version. The combination is
-    associative, so the final table equals the result over all records at
-    once, whatever the batch boundaries.
+    Each micro-batch adds its records, reduced by key (latest by processed_at, broker time, topic, partition, offset;
+    counts add up). The table equals the result over all records at once, whatever the batch boundaries.
     """
-    from feedlens.streaming.common import VersionedTable
-
     def merge(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            _merge(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    def _merge(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        spark = batch.sparkSession
-        table = VersionedTable(spark, state_root)
         parsed = (parse_lifecycle_events(batch)
                   .filter(F.col("recon_id").isNotNull() & F.col("cob_date").isNotNull())
                   .withColumn("record_count", F.lit(1).cast("bigint")))
-        prev = table.latest_before(batch_id)
-        state = table.read(prev) if prev is not None else None
-        table.write(_combine_latest(state, parsed.select(
-            "recon_id", "cob_date", "run_date", "processed_at", "kafka_timestamp", "topic",
-            "partition", "offset", "record_count")), batch_id)
+        latest_table(batch.sparkSession, state_root).add(parsed, batch_id)
 
     return (stream.writeStream.queryName(name).foreachBatch(merge)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

@@ -14,7 +14,7 @@ REPORTS = [
     "latest_recon_status", "expected_feeds", "expected_vs_actual", "feed_filters",
     "feed_transforms", "component_timeline", "stage_latency", "run_scorecard",
     "weekly_run_volume", "run_volume_baseline", "heavy_contributors", "multi_file_recons",
-    "id_mapping", "downstream_runs", "wait_window_activity", "recon_presence", "schedule_lookup",
+    "all_runs_overview", "surge_profile", "feed_arrivals", "id_mapping", "downstream_runs", "wait_window_activity", "recon_presence", "schedule_lookup",
 ]
 
 

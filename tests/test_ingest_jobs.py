@@ -13,7 +13,8 @@ WITH_SQL = [
     "with_business_date", "latest_business_files", "select_first_n", "stale_claims",
     "file_pickup_selection", "pickup_summary", "find_unique_keys", "dedupe_by_key",
     "split_valid_rows", "validate_keys", "conform_types", "parse_numbers", "strip_characters",
-    "match_funnel", "sample_keys", "feed_prechecks", "reconcile_feeds", "write_psv",
+    "match_funnel", "sample_keys", "feed_prechecks", "reconcile_feeds", "write_psv", "select_whole_groups",
+    "exclude_claimed", "parse_float_int", "break_causes", "reconcile_totals",
 ]
 
 

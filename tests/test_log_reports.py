@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from oracle import diff
@@ -128,9 +129,7 @@ def test_interval_count_matches_brute_force(spark):
 
 
 def _report_lines(path: str) -> list[str]:
-    from pathlib import Path
-    files = sorted(p for p in Path(path).iterdir() if p.name.startswith("part-"))
-    return "".join(p.read_text() for p in files).splitlines()
+    return Path(path).read_text().removesuffix("\n").split("\n")
 
 
 def test_timeline_reports_equal_standalone_jobs(spark, odd):
@@ -158,6 +157,27 @@ def test_psv_header_first_with_many_writer_tasks(spark, tmp_path):
     from feedlens.sinks.reports import write_psv
     df = spark.range(0, 500, 1, 7).selectExpr("id", "concat('v|', id) as v")
     for style in ("replace", "csv"):
-        lines = _report_lines(write_psv(df, str(tmp_path / style), style=style))
+        assert write_psv(df, str(tmp_path / style), style=style) == 500
+        lines = _report_lines(str(tmp_path / style))
         assert lines[0] == "id|v" and len(lines) == 501
         assert sum(1 for x in lines if x == "id|v") == 1
+    assert write_psv(df.limit(0), str(tmp_path / "empty")) == 0
+    assert _report_lines(str(tmp_path / "empty")) == ["id|v"]
+
+
+def test_keyword_reports_hold_the_rows_of_their_jobs(spark, sf0001):
+    manifest = {r.report: (r.path, r.data_rows) for r in R.keyword_log_reports(spark, sf0001).collect()}
+    assert len(manifest) == len(K.PRESETS) + 4
+    for name in ("classify_file_events", "classify_audit_events", "thread_usage", "file_lifecycle"):
+        path, n = manifest[name]
+        assert n == getattr(R, name)(spark, sf0001).count()
+        assert _report_lines(path.replace("file:", "", 1))[0] == "|".join(getattr(R, name)(spark, sf0001).columns)
+
+
+def test_audit_lines(spark):
+    lines = ['01-05T10:00:00 [T-1] kafka message {"recon_id":"12","file_name":"a.dat","record_count":"7"} SUCCESS',
+             "01-05T10:00:01 [T-2] audit insert failed recon_id=34 record_count: 5", "nothing here"]
+    rows = spark.createDataFrame([("l", i, t) for i, t in enumerate(lines)], "log_id string, line_no long, line string")
+    got = {r.line_no: (r.event_type, r.recon_id_num, r.file_name, r.status, r.record_count_num)
+           for r in K.classify_audit_events(rows).collect()}
+    assert got == {0: ("KAFKA_MESSAGE", 12, "a.dat", "SUCCESS", 7), 1: ("AUDIT", 34, None, "FAILED_OR_ERROR", 5)}

@@ -9,6 +9,7 @@ from feedlens.plans import audit_reports
 from feedlens.plans.reference_sql import reference_sql
 from feedlens.session import new_work_dir
 from feedlens.streaming import jobs as SJ
+from feedlens.streaming.common import run_available, table_stream
 
 
 @pytest.mark.parametrize("name", ["stream_lifecycle_events", "lifecycle_latest", "stream_entity_upsert",
@@ -39,3 +40,28 @@ def test_progress_has_batches(spark, sf0001):
     rows = SJ.stream_progress(spark, sf0001).collect()
     assert {r.stream for r in rows} == {"entity_upsert", "lifecycle_events"}
     assert all(r.input_rows > 0 for r in rows)
+
+
+@pytest.mark.parametrize("name,table", [
+    ("stream_lifecycle_events", "lifecycle_messages"), ("lifecycle_latest", "lifecycle_messages"),
+    ("stream_entity_upsert", "entity_rows"), ("stream_run_volume", "audit_log"), ("stream_log_file_events", "log_lines")])
+def test_stream_over_a_folder_of_files_with_a_restart(spark, sf0001, tmp_path, name, table):
+    rows = spark.read.parquet(f"{sf0001}/{table}.parquet").repartition(4)
+    half = f"{tmp_path}/{table}.parquet"
+    one, two = rows.randomSplit([0.5, 0.5], seed=1)
+    work, option = new_work_dir(spark, "folder-test"), {"files_per_batch": 1}
+    if name == "stream_entity_upsert":  # arrival batches are laid out once, so the restart finds nothing new
+        one, two, option = rows, rows.limit(0), {"batches_at_once": 3}
+    one.write.parquet(half)
+    getattr(SJ, name)(spark, str(tmp_path), work=work, **option).count()
+    two.write.mode("append").parquet(half)
+    problem = diff(getattr(SJ, name)(spark, str(tmp_path), work=work, **option), reference_sql(name), sf0001)
+    assert problem is None, problem
+
+
+def test_every_batch_is_recorded(spark, tmp_path):
+    spark.range(130).repartition(130).write.option("maxRecordsPerFile", 1).parquet(f"{tmp_path}/t.parquet")
+    stream = table_stream(spark, str(tmp_path), "t", 1)
+    batches = run_available(spark, lambda: stream.writeStream.format("noop").trigger(availableNow=True)
+                            .option("checkpointLocation", f"{tmp_path}/c").start())
+    assert [b[0] for b in batches] == list(range(130)) and sum(b[1] for b in batches) == 130
