@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.llm.components import components
-from feedlens.llm.text import shingle_set, spread_scan, whole_text
+from feedlens.llm.text import returning_memory, shingle_set, spread_scan, whole_text
 from feedlens.session import materialize, ship_package
 
 LIGHT_MOST = 40  # the boundary is sought up to this size
@@ -100,7 +100,7 @@ def shingle_sets(docs: DataFrame, size: int, limit: Threshold, whole: bool) -> D
                     ["doc_id", "n_shingles", "set_id", column.split()[0]])
 
     return (docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-            .mapInArrow(sets, f"doc_id long, n_shingles int, set_id binary, {column}"))
+            .mapInArrow(returning_memory(sets), f"doc_id long, n_shingles int, set_id binary, {column}"))
 
 
 def light_links(classes: DataFrame, boundary: int, limit: Threshold) -> DataFrame:
@@ -135,20 +135,28 @@ def heavy_groups(classes: DataFrame, limit: Threshold) -> DataFrame:
 
     size = F.least(F.col("n"), F.col("n") - partner + shared(F.col("n"))).cast("int")
     least = shared(partner).cast("int")
-    sets = classes.select("node", "n", F.slice("sketch", F.lit(1), size).alias("shingles"))
+    sizes = classes.select("node", size.alias("size"), least.alias("least"))
+    sets = classes.select("node", F.slice("sketch", F.lit(1), size).alias("shingles"))
+
+    def entries(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """A row for each shingle of each set, and the number of sets of the shingles that two or more have."""
+        rows = sets.select("node", F.explode("shingles").alias("shingle"))
+        return rows, rows.groupBy("shingle").agg(F.count("*").alias("df")).filter("df > 1")
+
     before, left = None, None  # numbers of sets
     while before is None or left < 0.9 * before:
-        entries = sets.select(F.struct("node", "n").alias("set"), F.explode("shingles").alias("shingle"))
-        common = entries.groupBy("shingle").agg(F.count("*").alias("df")).filter("df > 1")
-        known = (entries.join(common, "shingle").groupBy("set")
-                 .agg(F.array_sort(F.collect_list(F.struct("df", "shingle"))).alias("known"))
-                 .select("set.*", "known").filter(F.size("known") >= least))
-        known = materialize(known, "shared")
-        before, left = left, known.count()
-        sets = known.select("node", "n", F.col("known.shingle").alias("shingles"))
+        rows, common = entries(sets)
+        known = rows.join(common.select("shingle"), "shingle").groupBy("node").agg(F.collect_list("shingle").alias("shingles"))
+        known = known.join(sizes, "node").filter(F.size("shingles") >= F.col("least")).select("node", "shingles")
+        sets = materialize(known, "shared")
+        before, left = left, sets.count()
+    rows, common = entries(sets)
+    known = (rows.join(common, "shingle").groupBy("node")
+             .agg(F.array_sort(F.collect_list(F.struct("df", "shingle"))).alias("known")).join(sizes, "node"))
     # Shingles that no other set has are the rarest of all, so they take up the first places.
-    rarest = F.slice("known", F.lit(1), F.size("known") - least + 1)
-    lists = known.select("node", (1 - F.size("known") / size).alias("own"), F.explode(rarest.shingle).alias("shingle"))
+    rarest = F.slice("known", F.lit(1), F.greatest(F.lit(0), F.size("known") - F.col("least") + 1))
+    lists = materialize(known.select("node", (1 - F.size("known") / F.col("size")).alias("own"),
+                                     F.explode(rarest["shingle"]).alias("shingle")), "lists")
     leaders = (lists.groupBy("shingle").agg(F.min(F.struct("own", "node")).alias("first"), F.count("*").alias("k"))
                .filter("k > 1").select("shingle", F.col("first.node").alias("leader")))
     return (lists.join(leaders, "shingle").filter("node <> leader")
@@ -237,7 +245,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     shingles that either has.
     """
     ship_package(docs.sparkSession)
-    limit = Threshold(percent, 10 if size <= 3 else 5)  # short shingles agree by chance more often
+    limit = Threshold(percent, 15 if size <= 3 else 8)  # short shingles agree by chance more often
     sketched = shingle_sets(spread_scan(docs.select("doc_id", "text")), size, limit, whole=False)
     all_sets = materialize(sketched.drop("sketch"), "sets")
     classes = materialize(

@@ -24,14 +24,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.llm.text import spread_scan
+from feedlens.llm.text import returning_memory, spread_scan
 from feedlens.session import materialize, ship_package
 
 SAMPLE_DOCS = 10_000  # labelled texts that the fit takes at most, picked by a hash of the id
 ROUNDS = 3
 LONGEST_PIECE, LONGEST_WORD = 8, 40
 UNKNOWN = 1e-7  # probability of a letter that the vocabulary lacks
-CACHED_WORDS = 400_000
+CACHED_WORDS = 300_000
 
 LETTERS = re.compile(r"[^\W\d_]+")
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -82,6 +82,10 @@ class PieceModel:
     def __getstate__(self):
         return {k: v for k, v in self.__dict__.items() if k not in ("known", "scores")} | {"known": {}, "scores": []}
 
+    def forget(self) -> None:
+        """Drop the scores of the words met so far."""
+        self.known, self.scores = {}, []
+
     def spans(self, words: list[str], length: int) -> Iterator[tuple[int, int, np.ndarray]]:
         """(begin, end, row of the piece in ``chances``) for all stretches of words of one length."""
         prefix = _hashes(words, length)
@@ -130,7 +134,7 @@ class PieceModel:
         new = list({w for words in split for w in words if w not in self.known})
         if new:
             if len(self.known) > CACHED_WORDS:
-                self.known, self.scores = {}, []
+                self.forget()
                 new = list({w for words in split for w in words})
             first = sum(map(len, self.scores))
             self.known.update(zip(new, range(first, first + len(new))))
@@ -210,17 +214,20 @@ def identify(docs: DataFrame, model: PieceModel | None, keep: tuple[str, ...] =
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
+    at = kept.index("text") if "text" in kept else len(kept)
+
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(0, len(batch), 500):
                 part = batch.slice(i, 500)
-                langs, scores = zip(*shared.value.judge(part.column(len(kept)).to_pylist()))
+                langs, scores = zip(*shared.value.judge(part.column(at).to_pylist()))
                 yield pa.RecordBatch.from_arrays([*part.columns[:len(kept)], pa.array(langs), pa.array(scores)],
                                                  [*kept, "lang_pred", "score"])
+        shared.value.forget()
 
-    rows = docs.select(*kept, F.col("text").cast("string").alias("_text"))
+    rows = docs.select(*kept, *([] if "text" in kept else [F.col("text").cast("string").alias("_text")]))
     schema = rows.drop("_text").withColumns({"lang_pred": F.lit(""), "score": F.lit(0.0)}).schema
-    return spread_scan(rows).mapInArrow(judge, schema)
+    return spread_scan(rows).mapInArrow(returning_memory(judge), schema)
 
 
 def is_held_out(doc_id: str = "doc_id") -> Column:

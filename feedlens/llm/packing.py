@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.llm.text import encoded_batches, spread_scan, whole_text, word_encoder
+from feedlens.llm.text import encoded_batches, returning_memory, spread_scan, whole_text, word_encoder
 from feedlens.session import ship_package
 
 POOL = 1024
@@ -135,4 +135,4 @@ def pack_sequences(docs: DataFrame, tokenizer_file: str, max_tokens: int = 4096,
 
     lead = F.lit(0) if prompt is None else F.greatest(F.lit(0), F.coalesce(prompt.cast("int"), F.lit(0)))
     return (spread_scan(docs.select(F.col("doc_id").cast("long"), lead.alias("lead"), whole_text().alias("text")))
-            .mapInArrow(pack, PIECES))
+            .mapInArrow(returning_memory(pack), PIECES))

@@ -5,6 +5,7 @@ Words are runs of bytes other than ASCII white space, which is what ``bytes.spli
 
 from __future__ import annotations
 
+import ctypes
 import os
 import re
 from array import array
@@ -12,13 +13,14 @@ from collections.abc import Sequence
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Distinct words whose token ids a Python worker remembers; about 150 MB.
-CACHED_WORDS = 800_000
+# Distinct words whose token ids a Python worker remembers; about 80 MB.
+CACHED_WORDS = 400_000
 
 
 def whole_text(name: str = "text") -> Column:
@@ -41,6 +43,22 @@ def text_bytes(docs: DataFrame) -> int:
     return int(total or 0)
 
 
+def returning_memory(task):
+    """The task, after which its worker hands freed memory back to the system.
+
+    Python workers serve many tasks, also of later stages, and would otherwise keep the most that any of them took.
+    """
+    def run(batches):
+        try:
+            yield from task(batches)
+        finally:
+            pa.default_memory_pool().release_unused()
+            if (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)) is not None:
+                trim(0)
+
+    return run
+
+
 def word_hashes(words: Sequence[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 

@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedlens.llm.text import encoded_batches, text_bytes, whole_text, word_encoder
+from feedlens.llm.text import encoded_batches, returning_memory, text_bytes, whole_text, word_encoder
 from feedlens.session import ship_package
 
 BLOCK_IDS = 1 << 16
@@ -98,7 +98,7 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     shards = 1 + text_bytes(docs) // SHARD_TEXT_BYTES
     ordered = (docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
                .repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id"))
-    ordered.mapInArrow(blocks, STORE).write.option("compression", "uncompressed").parquet(path)
+    ordered.mapInArrow(returning_memory(blocks), STORE).write.option("compression", "uncompressed").parquet(path)
 
 
 def read_documents(spark: SparkSession, path: str, with_ids: bool = True) -> DataFrame:
