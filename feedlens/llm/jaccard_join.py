@@ -37,7 +37,7 @@ from feedlens.llm.text import returning_memory, shingle_set, spread_scan, whole_
 from feedlens.session import materialize, ship_package
 
 LIGHT_MOST = 40  # the boundary is sought up to this size
-BLOCK_SETS = 256  # sets on each side of a block of comparisons
+BLOCK_SETS = 1024  # sets on each side of a block of comparisons
 BROADCAST_IDS = 1_000_000  # ids to pick texts by are broadcast up to this number (16 MB), else joined by a shuffle
 
 
