@@ -165,7 +165,7 @@ def _with_previous_load(audit: DataFrame, run: str) -> DataFrame:
         "created_time")
     return previous_in_order(
         rows, ["run_id"], _LOAD_ORDER, ["created_time", "file_name", "recon_id"],
-        bucket=F.date_trunc("hour", F.col("created_time")))
+        bucket=F.date_trunc("minute", F.col("created_time")))
 
 
 def file_cadence(audit: DataFrame, run: str) -> DataFrame:
@@ -305,7 +305,7 @@ def component_timeline(audit: DataFrame, run: str, start, end) -> DataFrame:
 def stage_latency(audit: DataFrame, run: str, start, end) -> DataFrame:
     """Per recon of the run: first merge success (any run) to the run's first load."""
     rows = audit.filter((F.col("created_time") >= _ts(start)) & (F.col("created_time") < _ts(end)))
-    rows = rows.join(run_recon_ids(audit, run), on="recon_id", how="left_semi")
+    rows = rows.join(run_recon_ids(rows, run), on="recon_id", how="left_semi")
     in_run = is_pp() & (F.col("run_id") == F.lit(run))
     merged = (F.col("comp_nm") == "DataMerger") & F.upper("status").isin(*MERGE_SUCCESS_STATUSES)
     agg = rows.groupBy("recon_id").agg(

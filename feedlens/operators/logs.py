@@ -112,7 +112,7 @@ def log_file_events(lines: DataFrame, default_year: int | None = DEFAULT_YEAR) -
 # ------------------------------------------------------------ intervals
 
 def count_points_in_intervals(intervals: DataFrame, points: DataFrame, part: list[str],
-                              keys: list[str], bucket_unit: str = "hour") -> DataFrame:
+                              keys: list[str], bucket_unit: str = "minute") -> DataFrame:
     """For each interval, the number of points with start <= t <= end in the same partition.
 
     ``intervals`` has ``part + keys + [start, end]``; ``points`` has ``part + [t]``.
@@ -283,8 +283,7 @@ def file_timeline(lines: DataFrame, default_year: int | None = DEFAULT_YEAR) ->
     points = (parsed.filter(F.array_contains("labels", "SPARK_JOB_EVENT"))
               .select("log_id", F.col("ts").alias("t")))
     jobs = count_points_in_intervals(file_intervals(ev), points, ["log_id"], ["file_name"])
-    # The reference count uses the chosen start and completion events' times,
-    # which equal the interval bounds above.
+    # The chosen start and completion events' times equal the interval bounds above.
     out = out.join(jobs.withColumnRenamed("n", "spark_events_between_start_completion"),
                    on=["log_id", "file_name"], how="left")
     cols = [c for c in out.columns if c not in ("first_line_no", "last_line_no",

@@ -5,7 +5,7 @@ to one task.
 order within ``partition_cols``. A plain ``lag`` over ``Window.partitionBy``
 puts each partition key (for example one run) into a single task. Here the
 window is keyed by the partition columns *and* a coarse bucket of the leading
-order column (an hour of time by default), so a large key is spread over many
+order column (such as a minute of time), so a large key is spread over many
 tasks. The first row of each bucket takes its predecessor from the last row of
 the previous non-empty bucket, found with a small per-bucket aggregate.
 """
@@ -39,7 +39,7 @@ def previous_in_order(df: DataFrame, partition_cols: Sequence[str],
                       bucket: Column, prefix: str = "prev_") -> DataFrame:
     """Add ``prefix + c`` for each carried column, the value in the previous row.
 
-    ``bucket`` must be non-decreasing along the order (for example the hour of
+    ``bucket`` must be non-decreasing along the order (for example the minute of
     the leading time column). Adds ``_has_prev`` (false for the first row).
     """
     part = list(partition_cols)

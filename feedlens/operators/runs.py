@@ -29,7 +29,7 @@ def all_runs_overview(audit: DataFrame) -> DataFrame:
             .groupBy("run").agg(F.count(F.lit(1)).alias("recon_days"), F.count_if("failed").alias("failed_recon_days")))
     pauses = previous_in_order(loads.select("run", "audit_seq", "created_time"), ["run"],
                                [("created_time", False), ("audit_seq", False)], ["created_time"],
-                               bucket=F.date_trunc("hour", "created_time")).filter("_has_prev")
+                               bucket=F.date_trunc("minute", "created_time")).filter("_has_prev")
     seconds = seconds_between("prev_created_time", "created_time")
     longest = pauses.groupBy("run").agg(F.max_by(F.struct("prev_created_time", "created_time"), seconds).alias("gap"))
     return totals.join(days, "run").join(longest, "run", "left").select(

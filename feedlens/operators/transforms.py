@@ -67,13 +67,6 @@ STEP_FUNCTIONS = ("trim", "ltrim", "rtrim", "upper", "lower")
 STEP_SHAPE = r"^\s*((?:[a-z]+\()*)col(\d+)(\)*)\s*$"
 
 
-def _apply_step_function(name: Column, value: Column) -> Column:
-    out = F.when(F.lit(False), value)
-    for fn in STEP_FUNCTIONS:
-        out = out.when(name == fn, getattr(F, fn)(value))
-    return out
-
-
 def rule_steps(feed_rules: DataFrame) -> DataFrame:
     """Every step of every TRANSFORM rule, parsed: (feed_id, rule_no, step_no, step_name,
     expression, functions, col_no). ``functions`` lists the nested functions outermost first;
@@ -103,46 +96,36 @@ def rule_steps(feed_rules: DataFrame) -> DataFrame:
         F.when(well_formed, F.regexp_extract(e, STEP_SHAPE, 2).cast("int")).alias("col_no"))
 
 
-DERIVED_TYPE = ("array<struct<feed_id:bigint,rule_no:int,step_no:int,step_name:string,"
-                "expression:string,value:string>>")
-
+# A column by position, with trim or upper around it to any depth.
+RECORD_STEP = r"\A((?:trim\(|upper\()*)col([0-9]+)(\)*)\z"
 
-def apply_rule_steps(feed: DataFrame, feed_config: DataFrame, feed_rules: DataFrame,
-                     keys: Sequence[str] = ("recon_id", "side")) -> DataFrame:
-    """Feed rows with a ``derived`` column: one entry per configured step of the rules of
-    the row's feeds, with its text value.
 
-    A row's feeds are those configured for its recon and side. ``colN`` is the row's N-th
-    column in table order, as text; a column past the row's width, or a malformed step,
-    gives a NULL value. Steps are evaluated on the JVM: the nested function names are
-    folded over the column value with ``aggregate``, so no Python runs per row.
+def derive_record_columns(records: DataFrame, feed_config: DataFrame, feed_rules: DataFrame) -> DataFrame:
+    """The columns that the TRANSFORM rules of a record's feeds derive from it, one row for each record and step.
 
-    The steps table is configuration (it grows with recons, not with rows). It is grouped
-    to one row per (recon, side) and broadcast after a row-count check, so the feed rows
-    are not shuffled; beyond the bound it is a shuffle join on those keys, where adaptive
-    skew handling splits a recon that holds a large share of the rows.
+    ``records`` hold their columns in ``fields``, col1 first. A record's feeds are those configured for its recon and
+    side. ``value`` is NULL past the record's width and for a step of another form; a record without steps gives one
+    row. Upper case makes and drops no space, so the order of the functions around a column does not matter. The steps
+    of a recon's side are joined as one array, so a record moves once, not once for each step.
     """
-    recon_key, side_key = keys
-    feeds = (feed_config.select(F.col("reconid").alias(recon_key), F.upper(F.trim("side"))
-                                .alias(side_key), "feed_id")
-             .filter(F.col("feed_id").isNotNull()).dropDuplicates())
-    per_key = (feeds.join(rule_steps(feed_rules), "feed_id")
-               .groupBy(recon_key, side_key)
-               .agg(F.array_sort(F.collect_list(F.struct(
-                   "feed_id", "rule_no", "step_no", "step_name", "expression",
-                   "functions", "col_no"))).alias("_steps")))
-    values = F.array(*[F.col(c).cast("string") for c in feed.columns])
-    width = len(feed.columns)
-
-    def evaluate(s: Column) -> Column:
-        start = F.when(s["col_no"].between(1, width), F.element_at(values, s["col_no"]))
-        value = F.aggregate(F.reverse(s["functions"]), start,
-                            lambda acc, fn: _apply_step_function(fn, acc))
-        return F.struct(s["feed_id"].alias("feed_id"), s["rule_no"].alias("rule_no"),
-                        s["step_no"].alias("step_no"), s["step_name"].alias("step_name"),
-                        s["expression"].alias("expression"), value.alias("value"))
-
-    joined = feed.join(per_key, list(keys), "left")
-    none = F.array().cast(DERIVED_TYPE)
-    derived = F.coalesce(F.transform("_steps", evaluate), none)
-    return joined.select(*feed.columns, derived.alias("derived"))
+    text = F.col("expression")
+    functions = F.regexp_extract(text, RECORD_STEP, 1)
+    closed = F.length(F.regexp_extract(text, RECORD_STEP, 3)) == F.regexp_count(functions, F.lit(r"\("))
+    steps = transform_steps(feed_rules).select(
+        "feed_id", "step_name", "expression", functions.contains("trim").alias("trims"),
+        functions.contains("upper").alias("uppers"),
+        F.when(text.rlike(RECORD_STEP) & closed, F.regexp_extract(text, RECORD_STEP, 2).try_cast("int")).alias("col_no"))
+    feeds = feed_config.select(F.col("reconid").alias("recon_id"), "side", "feed_id").distinct()
+    per_side = feeds.join(steps, "feed_id").groupBy("recon_id", "side").agg(F.collect_list(F.struct(
+        "feed_id", "step_name", "expression", "trims", "uppers", "col_no")).alias("steps"))
+
+    def derive(step: Column) -> Column:
+        value = F.get("fields", step["col_no"] - 1)
+        value = F.when(step["trims"], F.trim(value)).otherwise(value)
+        return F.struct(step["feed_id"].alias("feed_id"), step["step_name"].alias("step_name"),
+                        step["expression"].alias("expression"),
+                        F.when(step["uppers"], F.upper(value)).otherwise(value).alias("value"))
+
+    return (records.select("record_id", "recon_id", "side", "fields").join(per_side, ["recon_id", "side"], "left")
+            .select("record_id", F.explode_outer(F.transform("steps", derive)).alias("derived"))
+            .select("record_id", "derived.*"))

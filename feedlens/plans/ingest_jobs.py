@@ -187,10 +187,10 @@ def strip_characters(spark, tables_dir):
 
 
 def derive_columns(spark, tables_dir):
-    """Trade rows with the derived text values their feeds' TRANSFORM rules configure
-    (steps such as ``trim(upper(col7))`` over the row's positional columns)."""
+    """Feed records with the text values that their feeds' TRANSFORM rules derive (steps such as
+    ``trim(upper(col7))`` over the record's positional columns)."""
     t = Tables(spark, tables_dir)
-    return X.apply_rule_steps(t.trade_feed, t.feed_config, t.feed_rules)
+    return X.derive_record_columns(t.feed_records, t.feed_config, t.feed_rules)
 
 
 def transform_rule_steps(spark, tables_dir):

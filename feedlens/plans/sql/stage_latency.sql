@@ -1,5 +1,9 @@
 -- Per recon of run application_1767225600000_0000002: first merge success to first load.
-WITH agg AS (
+WITH audit_rows AS (
+    SELECT * FROM audit_log
+    WHERE created_time >= TIMESTAMP '2026-01-01 00:00:00' AND created_time < TIMESTAMP '2026-04-01 00:00:00'
+),
+agg AS (
     SELECT recon_id, max(recon_name) AS recon_name,
            min(CASE WHEN comp_nm = 'DataMerger' AND upper(status) IN ('SUCCESS', 'FINISHED', 'COMPLETED')
                     THEN created_time END) AS datamerger_success_time,
@@ -9,11 +13,9 @@ WITH agg AS (
                      AND run_id = 'application_1767225600000_0000002' THEN created_time END) AS dpp_last_file_time,
            count(CASE WHEN comp_nm IN ('DataPreProcessor', 'CorePreProcessor')
                        AND run_id = 'application_1767225600000_0000002' THEN 1 END) AS dpp_file_rows
-    FROM audit_log
-    WHERE created_time >= TIMESTAMP '2026-01-01 00:00:00'
-      AND created_time < TIMESTAMP '2026-04-01 00:00:00'
-      AND recon_id IN (
-        SELECT recon_id FROM audit_log
+    FROM audit_rows
+    WHERE recon_id IN (
+        SELECT recon_id FROM audit_rows
         WHERE run_id = 'application_1767225600000_0000002'
           AND comp_nm IN ('DataPreProcessor', 'CorePreProcessor')
           AND recon_id IS NOT NULL)

@@ -17,6 +17,7 @@ from feedlens.operators.changes import DuplicateKeyError, append_evolving, upser
 from feedlens.operators.ordering import position_in_order, running_total
 from feedlens.operators.quality import conform_types, fix_void_columns
 from feedlens.operators.transforms import parse_numbers
+from feedlens.sinks.landing import LoadedFiles, ingest_landing_zone
 from feedlens.sources.log_files import read_log_lines
 from feedlens.sources.readers import infer_and_remember, read_feed, read_landed
 from feedlens.streaming.lifecycle import parse_lifecycle_events
@@ -147,3 +148,21 @@ def test_raw_log_lines(spark, tmp_path):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     want = {("a", i + 1): t for i, t in enumerate(["one", "two", "three", "", " bad \ufffd end"])}
     assert got == want | {("b", i + 1): f"line {i}" for i in range(20_000)}
+
+
+def test_a_stopped_load_is_not_repeated(spark, tmp_path):
+    landing, target = tmp_path / "landing", str(tmp_path / "t")
+    landing.mkdir()
+
+    def load(run: str, name: str) -> dict:
+        (landing / name).write_text("id,name\n1,ann\n")
+        return {r.source_file: r.outcome for r in ingest_landing_zone(
+            spark, str(landing), str(tmp_path / "archive"), {"t": target}, audit_id=run).collect()}
+
+    assert load("r1", "t_1.csv") == {"t_1.csv": "LOADED"}
+    # The next run stops after its load, before it has noted the files or moved them.
+    LoadedFiles(spark, target).begin("r2")
+    (landing / "t_2.csv").write_text("id,name\n2,bob\n")
+    read_landed(spark, [str(landing / "t_2.csv")], "csv", audit_id="r2").write.mode("append").parquet(target)
+    assert load("r3", "t_3.csv") == {"t_3.csv": "LOADED"}
+    assert spark.read.parquet(target).count() == 3 and not list(landing.glob("*.csv"))

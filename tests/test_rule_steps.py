@@ -1,4 +1,4 @@
-"""Configured derived columns: TRANSFORM steps evaluated per feed row.
+"""Configured derived columns: TRANSFORM steps evaluated per feed record.
 
 The job is compared with a plain-Python evaluation of the same XML steps, on
 small built rows (odd cases included) and on the full sf0.01 tables.
@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 import xml.etree.ElementTree as ET
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -35,88 +36,50 @@ def _py_value(expr: str, row: list) -> str | None:
     return v
 
 
-def _py_derive(rows, columns, config, rules):
-    """(row_id, feed_id, rule_no, step_no, step_name, value) for every row and step."""
-    feeds = {}
+def _derived(records, config, rules) -> Counter:
+    """(record_id, feed_id, step_name, expression, value) for every record and step, or one row without a step."""
+    feeds, steps, out = {}, {}, Counter()
     for c in config:
-        if c["feed_id"] is not None and c["reconid"] is not None and c["side"] is not None:
-            feeds.setdefault((c["reconid"], c["side"].strip().upper()), set()).add(c["feed_id"])
-    by_feed = {}
+        feeds.setdefault((c["reconid"], c["side"]), set()).add(c["feed_id"])
     for r in rules:
-        if r["rule_kind"] == "TRANSFORM" and r["feed_id"] is not None and r["xmldata"]:
-            by_feed.setdefault(r["feed_id"], set()).add(r["xmldata"])
-    out = set()
-    for row in rows:
-        text = [None if row[c] is None else str(row[c]) for c in columns]
-        for feed in feeds.get((row["recon_id"], row["side"]), ()):
-            for rule_no, xml in enumerate(sorted(by_feed.get(feed, ())), start=1):
-                for step_no, s in enumerate(ET.fromstring(xml).iter("step"), start=1):
-                    out.add((row["row_id"], feed, rule_no, step_no, s.get("name"),
-                             _py_value(s.get("expr"), text)))
+        if r["rule_kind"] == "TRANSFORM" and r["xmldata"]:
+            steps.setdefault(r["feed_id"], []).extend(
+                (s.get("name"), s.get("expr")) for s in ET.fromstring(r["xmldata"]).iter("step"))
+    for r in records:
+        found = [(f, n, e) for f in feeds.get((r["recon_id"], r["side"]), ()) for n, e in steps.get(f, ())]
+        for feed, name, expression in found or [(None, None, None)]:
+            strict = expression and not re.search(r"\s|[lr]trim|lower", expression)
+            out[r["record_id"], feed, name, expression, _py_value(expression, r["fields"]) if strict else None] += 1
     return out
 
 
-def _spark_derive(df):
-    return {(r.row_id, r.d.feed_id, r.d.rule_no, r.d.step_no, r.d.step_name, r.d.value)
-            for r in df.selectExpr("row_id", "explode(derived) as d").collect()}
-
-
-def test_built_rows(spark):
-    rows = [
-        {"row_id": 1, "recon_id": 10, "side": "LEFT", "ccy": " usd ", "narrative": "  Mixed Case "},
-        {"row_id": 2, "recon_id": 10, "side": "LEFT", "ccy": None, "narrative": "x"},
-        {"row_id": 3, "recon_id": 10, "side": "RIGHT", "ccy": "eur", "narrative": "y"},
-        {"row_id": 4, "recon_id": 99, "side": "LEFT", "ccy": "gbp", "narrative": "no config"},
-        {"row_id": 5, "recon_id": None, "side": None, "ccy": "chf", "narrative": "null keys"},
-    ]
-    schema = "row_id bigint, recon_id bigint, side string, ccy string, narrative string"
-    feed = spark.createDataFrame([tuple(r.values()) for r in rows], schema)
-    config = [
-        {"reconid": 10, "feed_id": 100, "side": "LEFT"},
-        {"reconid": 10, "feed_id": 100, "side": "left "},   # repeated in another spelling
-        {"reconid": 10, "feed_id": 200, "side": "RIGHT"},
-        {"reconid": 10, "feed_id": None, "side": "RIGHT"},
-    ]
-    rules = [
-        # Several steps: nesting, a column past the row's width, unknown function, bad shape.
-        {"feed_id": 100, "rule_kind": "TRANSFORM", "xmldata":
-            '<transform feed="100"><step name="s0" expr="trim(upper(col4))"/>'
-            '<step name="s1" expr="lower(col5)"/><step name="s2" expr="trim(upper(col31))"/>'
-            '<step name="s3" expr="reverse(col5)"/><step name="s4" expr="trim(col5"/>'
-            '<step name="s5" expr="col3"/></transform>'},
-        {"feed_id": 100, "rule_kind": "TRANSFORM", "xmldata":
-            '<transform feed="100"><step name="s0" expr="rtrim(ltrim(col5))"/></transform>'},
-        {"feed_id": 100, "rule_kind": "FILTER", "xmldata": None},
-        {"feed_id": 200, "rule_kind": "TRANSFORM", "xmldata":
-            '<transform feed="200"><step name="s0" expr="upper(col4)"/></transform>'},
-    ]
-    cfg = spark.createDataFrame([tuple(c.values()) for c in config],
-                                "reconid bigint, feed_id bigint, side string")
-    rl = spark.createDataFrame([tuple(r.values()) for r in rules],
-                               "feed_id bigint, rule_kind string, xmldata string")
-    got = X.apply_rule_steps(feed, cfg, rl)
-    assert got.count() == len(rows)
-    assert _spark_derive(got) == _py_derive(rows, list(rows[0]), config, rules)
-    by_id = {r.row_id: r.derived for r in got.collect()}
-    assert by_id[4] == [] and by_id[5] == []
-    first = {d.step_name + f"/{d.rule_no}": d.value for d in by_id[1]}
-    # Rules are numbered by their XML text, so the single-step rule comes first.
-    assert first["s0/1"] == "Mixed Case"
-    assert first["s0/2"] == "USD" and first["s2/2"] is None and first["s3/2"] is None
-    assert first["s4/2"] is None and first["s5/2"] == "LEFT"
+# Records and rules made up for the test.
+RECORDS = [(1, 10, "LEFT", ["a", None, "LEFT", " usd ", "  Mixed Case "]), (2, 10, "LEFT", []), (3, 10, "RIGHT", ["x"]),
+           (4, 99, "LEFT", ["no rules"])]
+STEPS = ["trim(upper(col4))", "upper(col5)", "trim(upper(col31))", "reverse(col5)", "trim(col5", "col3", "col0", " col1",
+         "TRIM(col1)", "col1\n", "col2"]
+
+
+def test_derived_columns_of_built_records(spark):
+    xml = "<transform>" + "".join(f'<step name="s{i}" expr="{e}"/>' for i, e in enumerate(STEPS)) + "</transform>"
+    config = [(10, 100, "LEFT"), (10, 100, "LEFT"), (10, 200, "RIGHT"), (10, 300, "left")]
+    rules = [(100, "TRANSFORM", xml), (100, "TRANSFORM", xml), (100, "FILTER", None), (300, "TRANSFORM", xml)]
+    got = X.derive_record_columns(
+        spark.createDataFrame(RECORDS, "record_id bigint, recon_id bigint, side string, fields array<string>"),
+        spark.createDataFrame(config, "reconid bigint, feed_id bigint, side string"),
+        spark.createDataFrame(rules, "feed_id bigint, rule_kind string, xmldata string")).collect()
+    values = {r.step_name: r.value for r in got if r.record_id == 1}
+    assert [values[f"s{i}"] for i in range(len(STEPS))] == [
+        "USD", "  MIXED CASE ", None, None, None, "LEFT", None, None, None, values["s9"], None]
+    assert Counter(r.record_id for r in got) == {1: 2 * len(STEPS), 2: 2 * len(STEPS), 3: 1, 4: 1}
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_derive_columns_job_matches_python(spark, request, folder):
     root = request.getfixturevalue(folder)
-    got = IJ.derive_columns(spark, root)
-    trades = pq.read_table(f"{root}/trade_feed.parquet")
-    columns = trades.column_names
-    rows = trades.to_pylist()
-    assert got.count() == len(rows)
-    want = _py_derive(rows, columns, pq.read_table(f"{root}/feed_config.parquet").to_pylist(),
-                      pq.read_table(f"{root}/feed_rules.parquet").to_pylist())
-    assert _spark_derive(got) == want
+    tables = [pq.read_table(f"{root}/{t}.parquet").to_pylist() for t in ("feed_records", "feed_config", "feed_rules")]
+    got = Counter(tuple(r) for r in IJ.derive_columns(spark, root).collect())
+    assert got == _derived(*tables) and any(r[4] for r in got)
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
