@@ -7,7 +7,7 @@ so a failure repeats one stage at most.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.llm import decontaminate, jaccard_join, language_id, packing, secret_scan
@@ -19,11 +19,11 @@ LEAST_LANGUAGE_SCORE = 0.5
 BROADCAST_IDS = 1_000_000  # ids to drop are broadcast up to this number (16 MB), else joined by a shuffle
 
 
-def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose doc_id is in ``ids``; a null doc_id is an id like any other."""
-    ids = materialize(ids.select(F.col("doc_id").alias("_id")).distinct(), "dropped")
-    ids = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
-    return docs.join(ids, F.col("doc_id").eqNullSafe(F.col("_id")), "left_anti")
+def without(docs: DataFrame, key: Column, dropped: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose ``key`` is in the one column of ``dropped``; null is a key like any other."""
+    dropped = materialize(dropped.toDF("_id").distinct(), "dropped")
+    dropped = F.broadcast(dropped) if dropped.count() <= BROADCAST_IDS else dropped
+    return docs.join(dropped, key.eqNullSafe(F.col("_id")), "left_anti")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -40,12 +40,14 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
     """Keep the document with the least doc_id of each group of near copies; rows of one doc_id stay or go together."""
     groups = jaccard_join.similar_groups(docs)
     first = F.max(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    return without(docs, groups.groupBy("doc_id").agg(first.alias("first")).filter("not first"))
+    return without(docs, F.col("doc_id"),
+                   groups.groupBy("doc_id").agg(first.alias("first")).filter("not first").select("doc_id"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that hold an item of the benchmark."""
-    return without(docs, decontaminate.find_items(docs, read_table(spark, tables_dir, "benchmark")))
+    """Drop documents that hold an item of the benchmark, and no others that share their doc_id."""
+    found = decontaminate.search_texts(docs, read_table(spark, tables_dir, "benchmark"))
+    return without(docs, decontaminate.text_key(), found.select("text_key"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

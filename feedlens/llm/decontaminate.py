@@ -10,8 +10,8 @@ Only windows that share a shingle with an item can be similar to it. Such window
 where a document has an item's shingle, so the fingerprints are taken of few windows, each aligned with an item.
 
 All steps are DataFrame expressions. Words are compared in lower case. An item or text of fewer words than a
-shingle counts as one shingle; null and empty ones match nothing. Rows that share a doc_id are judged together. A
-null doc_id is an id like any other.
+shingle counts as one shingle; null and empty ones match nothing. Each distinct text is judged once, and the findings
+hold for every row that has it, whatever its doc_id.
 """
 
 from __future__ import annotations
@@ -47,6 +47,11 @@ def with_shingles(rows: DataFrame, key: str, size: int) -> DataFrame:
     return rows.select(key, shingles(words, size).alias("shingles"))
 
 
+def text_key() -> Column:
+    """The number that stands for a row's text; rows of equal text share it."""
+    return F.xxhash64(F.col("text").cast("string"))
+
+
 def fingerprints(windows: DataFrame, keys: list[str]) -> DataFrame:
     """The SimHash of each window, from one row (keys, shingle, weight) for each of its shingles."""
     votes = [F.sum(F.when(F.col("shingle").bitwiseAND(F.lit(1 << b) if b < 63 else F.lit(-(1 << 63))) != 0,
@@ -70,10 +75,18 @@ def blocks(rows: DataFrame) -> DataFrame:
 
 
 def find_items(docs: DataFrame, items: DataFrame, least: float = 0.8, size: int = SHINGLE_WORDS) -> DataFrame:
-    """One row for each document and item found in it: doc_id, item_id, start (word) and similarity.
+    """One row for each row of ``docs`` and item found in it: doc_id, item_id, start (word) and similarity.
 
     ``docs`` has doc_id and text, ``items`` has item_id and text.
     """
+    found = materialize(search_texts(docs, items, least, size), "found")
+    found = F.broadcast(found) if found.count() <= BROADCAST_ROWS else found
+    return (docs.select("doc_id", text_key().alias("text_key")).join(found, "text_key")
+            .select("doc_id", "item_id", "start", "similarity"))
+
+
+def search_texts(docs: DataFrame, items: DataFrame, least: float = 0.8, size: int = SHINGLE_WORDS) -> DataFrame:
+    """One row for each distinct text of ``docs`` and item found in it: text_key, item_id, start and similarity."""
     known = with_shingles(items, "item_id", size).filter("shingles is not null").dropDuplicates(["item_id"])
     placed = known.select("item_id", F.size("shingles").alias("length"), F.posexplode("shingles").alias("at", "shingle"))
     n_items = F.lit(max(1, known.count()))
@@ -84,20 +97,22 @@ def find_items(docs: DataFrame, items: DataFrame, least: float = 0.8, size: int
     # 1. Windows: where a document has an item's shingle, the item would begin at one word.
     starts = placed.select("shingle", "at", "length").distinct()
     starts = F.broadcast(starts) if starts.count() <= BROADCAST_ROWS else starts
-    corpus = spread_scan(docs.select("doc_id", "text"))
-    windows = (with_shingles(corpus, "doc_id", size)
-               .select("doc_id", F.posexplode("shingles").alias("pos", "shingle"))
+    corpus = docs.select(text_key().alias("text_key"), F.col("text").cast("string").alias("text"))
+    windows = (with_shingles(spread_scan(corpus), "text_key", size)
+               .select("text_key", F.posexplode("shingles").alias("pos", "shingle"))
                .join(starts, "shingle")
-               .select("doc_id", F.greatest(F.lit(0), F.col("pos") - F.col("at")).alias("start"), "length").distinct())
+               .select("text_key", F.greatest(F.lit(0), F.col("pos") - F.col("at")).alias("start"), "length").distinct())
     windows = materialize(windows, "windows")
 
     # 2. Their shingles, and fingerprints of both sides.
-    cut = (with_shingles(docs, "doc_id", size).withColumnRenamed("doc_id", "_id")
-           .join(windows, F.col("_id").eqNullSafe(F.col("doc_id")))
-           .select("doc_id", "start", "length", F.explode(F.array_distinct(F.slice(
+    met = windows.select("text_key").distinct()
+    met = F.broadcast(met) if met.count() <= BROADCAST_ROWS else met
+    cut = (with_shingles(corpus.join(met, "text_key", "left_semi").distinct(), "text_key", size)
+           .join(windows, "text_key")
+           .select("text_key", "start", "length", F.explode(F.array_distinct(F.slice(
                "shingles", F.col("start") + 1, F.col("length")))).alias("shingle")))
     cut = materialize(cut.join(weights, "shingle", "left").withColumn("weight", F.coalesce("weight", unseen)), "cut")
-    window = ["doc_id", "start", "length"]
+    window = ["text_key", "start", "length"]
     ours = blocks(fingerprints(cut, window))
     theirs = blocks(fingerprints(placed.dropDuplicates(["item_id", "shingle"]), ["item_id", "length"]))
     theirs = theirs.select("item_id", "length", "block", F.col("fingerprint").alias("item_print"),
@@ -107,15 +122,10 @@ def find_items(docs: DataFrame, items: DataFrame, least: float = 0.8, size: int
             .select(*window, "item_id", "total", "item_total").distinct())
 
     # 3. The exact weighted similarity of what is left.
-    shared = (near.withColumnRenamed("doc_id", "_id")
-              .join(cut.select(F.col("doc_id"), F.col("start").alias("_start"), F.col("length").alias("_length"),
-                               "shingle", "weight"),
-                    F.col("_id").eqNullSafe(F.col("doc_id")) & (F.col("start") == F.col("_start"))
-                    & (F.col("length") == F.col("_length")))
-              .join(placed.select("item_id", "shingle").distinct(), ["item_id", "shingle"])
-              .groupBy("doc_id", "start", "item_id").agg(
+    shared = (near.join(cut, window).join(placed.select("item_id", "shingle").distinct(), ["item_id", "shingle"])
+              .groupBy("text_key", "start", "item_id").agg(
                   F.sum("weight").alias("both"), F.first("total").alias("total"), F.first("item_total").alias("other")))
     similarity = F.col("both") / (F.col("total") + F.col("other") - F.col("both"))
     return (shared.withColumn("similarity", similarity).filter(F.col("similarity") >= least - 1e-9)
-            .groupBy("doc_id", "item_id").agg(F.max_by("start", F.struct("similarity", -F.col("start"))).alias("start"),
-                                              F.max("similarity").alias("similarity")))
+            .groupBy("text_key", "item_id").agg(F.max_by("start", F.struct("similarity", -F.col("start"))).alias("start"),
+                                                F.max("similarity").alias("similarity")))
