@@ -11,7 +11,8 @@ where a document has an item's shingle, so the fingerprints are taken of few win
 
 All steps are DataFrame expressions. Words are compared in lower case. An item or text of fewer words than a
 shingle counts as one shingle; null and empty ones match nothing. Each distinct text is judged once, and the findings
-hold for every row that has it, whatever its doc_id.
+hold for every row that has it, whatever its doc_id. Items are told apart by their texts too, so item_id may repeat
+or be null.
 """
 
 from __future__ import annotations
@@ -87,10 +88,11 @@ def find_items(docs: DataFrame, items: DataFrame, least: float = 0.8, size: int
 
 def search_texts(docs: DataFrame, items: DataFrame, least: float = 0.8, size: int = SHINGLE_WORDS) -> DataFrame:
     """One row for each distinct text of ``docs`` and item found in it: text_key, item_id, start and similarity."""
-    known = with_shingles(items, "item_id", size).filter("shingles is not null").dropDuplicates(["item_id"])
-    placed = known.select("item_id", F.size("shingles").alias("length"), F.posexplode("shingles").alias("at", "shingle"))
+    items = items.select("item_id", text_key().alias("item_key"), F.col("text").cast("string").alias("text")).distinct()
+    known = with_shingles(items.select("item_key", "text").distinct(), "item_key", size).filter("shingles is not null")
+    placed = known.select("item_key", F.size("shingles").alias("length"), F.posexplode("shingles").alias("at", "shingle"))
     n_items = F.lit(max(1, known.count()))
-    weights = placed.groupBy("shingle").agg(F.log1p(n_items / F.countDistinct("item_id")).alias("weight"))
+    weights = placed.groupBy("shingle").agg(F.log1p(n_items / F.countDistinct("item_key")).alias("weight"))
     unseen = F.log1p(n_items)
     placed = materialize(placed.join(weights, "shingle"), "items")
 
@@ -114,18 +116,19 @@ def search_texts(docs: DataFrame, items: DataFrame, least: float = 0.8, size: in
     cut = materialize(cut.join(weights, "shingle", "left").withColumn("weight", F.coalesce("weight", unseen)), "cut")
     window = ["text_key", "start", "length"]
     ours = blocks(fingerprints(cut, window))
-    theirs = blocks(fingerprints(placed.dropDuplicates(["item_id", "shingle"]), ["item_id", "length"]))
-    theirs = theirs.select("item_id", "length", "block", F.col("fingerprint").alias("item_print"),
+    theirs = blocks(fingerprints(placed.dropDuplicates(["item_key", "shingle"]), ["item_key", "length"]))
+    theirs = theirs.select("item_key", "length", "block", F.col("fingerprint").alias("item_print"),
                            F.col("total").alias("item_total"))
     near = (ours.join(theirs, ["length", "block"])
             .filter(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_print"))) <= RADIUS)
-            .select(*window, "item_id", "total", "item_total").distinct())
+            .select(*window, "item_key", "total", "item_total").distinct())
 
     # 3. The exact weighted similarity of what is left.
-    shared = (near.join(cut, window).join(placed.select("item_id", "shingle").distinct(), ["item_id", "shingle"])
-              .groupBy("text_key", "start", "item_id").agg(
+    shared = (near.join(cut, window).join(placed.select("item_key", "shingle").distinct(), ["item_key", "shingle"])
+              .groupBy("text_key", "start", "item_key").agg(
                   F.sum("weight").alias("both"), F.first("total").alias("total"), F.first("item_total").alias("other")))
     similarity = F.col("both") / (F.col("total") + F.col("other") - F.col("both"))
-    return (shared.withColumn("similarity", similarity).filter(F.col("similarity") >= least - 1e-9)
-            .groupBy("text_key", "item_id").agg(F.max_by("start", F.struct("similarity", -F.col("start"))).alias("start"),
-                                                F.max("similarity").alias("similarity")))
+    found = (shared.withColumn("similarity", similarity).filter(F.col("similarity") >= least - 1e-9)
+             .groupBy("text_key", "item_key").agg(F.max_by("start", F.struct("similarity", -F.col("start"))).alias("start"),
+                                                  F.max("similarity").alias("similarity")))
+    return found.join(items.drop("text"), "item_key").select("text_key", "item_id", "start", "similarity")
