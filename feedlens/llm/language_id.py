@@ -6,7 +6,7 @@ one pass. A text scores the product over its words, and the language with the la
 
 The piece probabilities are fitted by expectation maximisation: the forward and backward sums give the expected
 uses of each piece in the labelled texts, word by word, and these give new probabilities. The fit takes a bounded
-sample of the labelled texts; see ``SAMPLE_DOCS``.
+sample of the labelled texts, see ``SAMPLE_DOCS``. Rare languages are taken whole, and common ones share the rest.
 
 Words are runs of letters in lower case. A text that is null or has no letter is ``und`` with score 0. Rows are
 judged one by one, so repeated rows and ids do no harm. Without labelled texts, every text is ``und``.
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from feedlens.llm.text import returning_memory, spread_scan
 from feedlens.session import materialize, ship_package
 
-SAMPLE_DOCS = 10_000  # labelled texts that the fit takes at most, picked by a hash of the id
+SAMPLE_DOCS = 10_000  # labelled texts that the fit takes at most or so, picked by a hash of id and text
 ROUNDS = 3
 LONGEST_PIECE, LONGEST_WORD = 8, 40
 UNKNOWN = 1e-7  # probability of a letter that the vocabulary lacks
@@ -152,6 +152,15 @@ class PieceModel:
         return out
 
 
+def sample_rates(sizes: dict[str, int], sample: int) -> dict[str, float]:
+    """The share of each language's texts to take, so that all take equally many or, where they have fewer, all."""
+    rates, left = {}, sample
+    for i, (lang, n) in enumerate(sorted(sizes.items(), key=lambda x: x[1])):
+        rates[lang] = min(1.0, left / (len(sizes) - i) / n)
+        left -= rates[lang] * n
+    return rates
+
+
 def fit_languages(labelled: DataFrame, model_file: str, sample: int = SAMPLE_DOCS) -> PieceModel | None:
     """Fit piece probabilities to texts with a non-null ``lang``; None if there are none.
 
@@ -162,7 +171,6 @@ def fit_languages(labelled: DataFrame, model_file: str, sample: int = SAMPLE_DOC
     sizes = dict(labelled.groupBy("lang").count().collect())
     if not sizes:
         return None
-    part = max(1, -(-sum(sizes.values()) // sample))
     languages, pieces = sorted(sizes), vocabulary_pieces(model_file)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,7 +183,9 @@ def fit_languages(labelled: DataFrame, model_file: str, sample: int = SAMPLE_DOC
             yield pa.RecordBatch.from_arrays([pa.array(langs), pa.array(words), pa.array(found.values(), pa.int64())],
                                              ["lang", "word", "n"])
 
-    sampled = labelled.filter(F.pmod(F.xxhash64("doc_id"), F.lit(part)) == 0).select("lang", "text")
+    rates = labelled.sparkSession.createDataFrame(list(sample_rates(sizes, sample).items()), "lang string, rate double")
+    draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / F.lit(1 << 30)
+    sampled = labelled.join(F.broadcast(rates), "lang").filter(draw < F.col("rate")).select("lang", "text")
     counts = materialize(spread_scan(sampled).mapInArrow(count, "lang string, word string, n long")
                          .groupBy("lang", "word").agg(F.sum("n").alias("n")), "words")
 

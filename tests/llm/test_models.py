@@ -8,7 +8,7 @@ import random
 import numpy as np
 from llm.rows import documents, near_copies, odd_documents
 
-from feedlens.llm.language_id import PieceModel, fit_languages, identify
+from feedlens.llm.language_id import PieceModel, fit_languages, identify, sample_rates
 from feedlens.llm.toxicity import fit_severity, score_severity
 from feedlens.llm.weak_quality import fit_accuracies, fit_scorer, score_quality
 
@@ -44,6 +44,17 @@ def test_language_of_held_out_texts(spark):
     assert got[500].lang_pred == got[501].lang_pred == "und" and got[500].score == 0
 
 
+def test_rare_languages_are_learned_from_a_small_sample(spark):
+    rng = random.Random(8)
+    langs = ["aa"] * 4000 + ["bb"] * 12 + ["cc"] * 12
+    rows = [(i, sentence(rng, lang), lang) for i, lang in enumerate(langs)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = {r.doc_id: r.lang_pred for r in identify(docs, fit_languages(docs, PIECES, sample=100)).collect()}
+    assert all(got[i] == lang for i, lang in enumerate(langs) if lang != "aa")
+    rates = sample_rates({"aa": 4000, "bb": 12, "cc": 12}, 100)
+    assert rates["bb"] == rates["cc"] == 1 and np.isclose(rates["aa"] * 4000, 76)
+
+
 def test_languages_of_odd_rows(spark):
     docs = odd_documents(spark)
     assert fit_languages(docs.limit(0), PIECES) is None
