@@ -24,7 +24,7 @@ from feedlens.llm.text import spread_scan
 from feedlens.session import materialize
 
 SHINGLE_WORDS = 5
-RADIUS = 15  # 16 blocks of 4 bits
+RADIUS = 20  # 21 blocks of 3 bits; of windows at similarity 0.8, about 1 in 3,000 lies beyond
 # Item shingles are broadcast up to this many rows of four numbers (about 50 MB); beyond it, the join shuffles.
 BROADCAST_ROWS = 1_000_000
 
