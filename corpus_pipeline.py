@@ -27,10 +27,13 @@ def without(docs: DataFrame, key: Column, dropped: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without letters and those that fit no learned language better than all others together."""
+    """Drop documents without letters and those that fit no learned language better than all others together.
+
+    Where no document has a language label, none can be learned, and all documents with letters stay.
+    """
     model = language_id.fit_languages(docs, vocabulary(PIECE_VOCABULARY))
     if model is None:
-        return docs.limit(0)
+        return docs.filter(F.col("text").cast("string").rlike(r"\p{L}"))
     judged = language_id.identify(docs, model, keep=tuple(c for c in docs.columns if c != "doc_id"))
     return (judged.filter((F.col("lang_pred") != "und") & (F.col("score") >= LEAST_LANGUAGE_SCORE))
             .select(*docs.columns))

@@ -6,6 +6,8 @@ import os
 
 import corpus_pipeline
 import pytest
+from llm.rows import documents
+from pyspark.sql import functions as F
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
@@ -18,3 +20,17 @@ def test_stages_keep_columns_and_take_effect(spark, folder):
         docs = kept
     rows = corpus_pipeline.run(spark, tables).collect()
     assert {r.doc_id for r in rows} == {r.doc_id for r in docs.collect()}
+
+
+def test_documents_without_language_labels_stay(spark):
+    docs = documents(spark, ["some words", "été", "слово", "12 !?", "", None]).withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {0, 1, 2}
+
+
+def test_leaks_drop_only_the_rows_that_hold_them(spark, tmp_path):
+    item = " ".join(f"w{i}" for i in range(30))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = documents(spark, [item, "clean text", item, "other clean text"], [None, None, 1, 1])
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
+    assert sorted(r.text for r in kept.collect()) == ["clean text", "other clean text"]
