@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.llm import (
+    byte_bpe,
     decontaminate,
+    fill_middle,
     jaccard_join,
     language_id,
     packing,
@@ -24,6 +26,7 @@ from feedlens.sources.tables import read_table
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
+BYTE_VOCABULARY = "byte_bpe_50k.json"
 
 
 def vocabulary(name: str = WORD_VOCABULARY) -> str:
@@ -97,3 +100,21 @@ def toxic_severity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit the severity model to the labelled documents and score every document."""
     docs = read_table(spark, tables_dir, "documents")
     return toxicity.score_severity(docs, toxicity.fit_severity(docs, read_table(spark, tables_dir, "labels")))
+
+
+def fill_in_middle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rearrange half of all documents for fill-in-the-middle training: form, lengths, and digests before and after."""
+    moved = fill_middle.fill_in_middle(read_table(spark, tables_dir, "documents"))
+    back = fill_middle.restored(F.col("output"), F.col("form"))
+    return moved.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                        F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+                        F.sha2(back.cast("binary"), 256).alias("restored_sha256"))
+
+
+def byte_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode all documents with a byte-level vocabulary and decode them again: number of ids, and digests of both."""
+    path = vocabulary(BYTE_VOCABULARY)
+    coded = byte_bpe.encode_texts(read_table(spark, tables_dir, "documents"), path)
+    listed = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(listed, 256).alias("ids_sha256"),
+                        F.sha2(byte_bpe.decoded(F.col("ids"), path).cast("binary"), 256).alias("decoded_sha256"))
