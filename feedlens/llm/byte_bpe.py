@@ -177,7 +177,9 @@ def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 def decoded(ids: Column, tokenizer_file: str) -> Column:
     """The text of a column of ids, special tokens by their names; null for null."""
     def decode(column: pa.Array) -> pa.Array:
-        bpe = byte_bpe(tokenizer_file)
-        return pa.array([None if x is None else bpe.decode(x) for x in column.to_pylist()], pa.string())
+        bpe, ends, values = byte_bpe(tokenizer_file), column.offsets.to_pylist(), column.values
+        # One document's ids at a time become Python integers, which take nine times the memory.
+        return pa.array([bpe.decode(values[a:b].to_pylist()) if known else None
+                         for a, b, known in zip(ends, ends[1:], column.is_valid().to_pylist())], pa.string())
 
     return F.arrow_udf(decode, "string")(ids)
