@@ -8,9 +8,8 @@ first two blank-separated fields of the line, as text, and ``raw_log`` is the
 line with pipes turned into spaces.
 
 ``file_latest_milestones`` and ``file_lifecycle`` attach lines to the files a
-log started by substring containment. They use ``contains_pairs``: an exact
-equi-join on 4-character grams instead of comparing every line with every file
-of its log.
+log started by substring containment. ``contains_pairs`` searches each line
+once for all files of its log.
 """
 
 from __future__ import annotations
@@ -23,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions import logs as LF
+from feedlens.operators.containment import contains_pairs
 from feedlens.session import materialize
 
 
@@ -272,55 +272,7 @@ def classify_audit_events(lines: DataFrame) -> DataFrame:
         LF.pipe_safe(line).alias("raw_log"))
 
 
-# -------------------------------------------------- containment of names
-
-GRAM = 4
-
-
-def _gram_join(units: DataFrame, names: DataFrame, part: str, keys: list[str],
-               gram: int) -> DataFrame:
-    """Pairs (part, keys, name) where a name occurs in a unit's ``_tok`` text.
-
-    A name is looked up by one stretch of ``gram`` characters, the one that the fewest names of its part have.
-    Positions of the texts with other stretches take part in no pair.
-    """
-    size = F.least(F.lit(gram), F.col("_len"))
-    cuts = names.select(part, "_name", "_len", F.explode(F.sequence(F.lit(1), F.col("_len") - size + 1)).alias("_at"))
-    cuts = cuts.withColumn("_g", F.substring("_name", F.col("_at"), size))
-    common = cuts.select(part, "_g", "_name").distinct().groupBy(part, "_g").agg(F.count(F.lit(1)).alias("_n"))
-    anchors = (cuts.join(common, [part, "_g"]).groupBy(part, "_name", "_len")
-               .agg(F.min(F.struct("_n", "_at", "_g")).alias("_a"))
-               .select(part, "_name", "_len", F.col("_a._at").alias("_at"), F.col("_a._g").alias("_g")))
-    lengths = names.select(part, size.alias("_size")).distinct()
-    u = (units.distinct().join(lengths, part).filter(F.length("_tok") >= F.col("_size"))
-         .withColumn("_pos", F.explode(F.sequence(F.lit(1), F.length("_tok") - F.col("_size") + 1)))
-         .withColumn("_g", F.substring("_tok", F.col("_pos"), F.col("_size"))))
-    begin = F.col("_pos") - F.col("_at") + 1
-    return (u.join(anchors, [part, "_g"])
-            .filter((begin >= 1) & (F.substring("_tok", begin, F.col("_len")) == F.col("_name")))
-            .select(part, *keys, "_name"))
-
-
-def contains_pairs(texts: DataFrame, names: DataFrame, part: str, keys: list[str], text_col: str,
-                   name_col: str, gram: int = GRAM) -> DataFrame:
-    """Exact (part, keys, name) triples where the name occurs in the text, within ``part``.
-
-    A name without spaces can only occur inside one space-separated token of
-    the text, so texts are split into tokens. Each token position yields its
-    ``gram``-character substring, joined on equality with the rarest such
-    stretch of each name, and the pair is kept when the whole name stands
-    around it. Names with spaces are matched the same way against the whole
-    text. So names that begin alike do not multiply the pairs to test.
-    """
-    n = (names.select(part, F.col(name_col).alias("_name")).filter(F.length("_name") > 0)
-         .distinct().withColumn("_len", F.length("_name")))
-    plain = n.filter(~F.col("_name").contains(" "))
-    spaced = n.filter(F.col("_name").contains(" "))
-    narrow = texts.select(part, *keys, text_col)
-    tokens = narrow.select(part, *keys, F.explode(F.split(text_col, " ")).alias("_tok"))
-    out = _gram_join(tokens, plain, part, keys, gram).unionByName(
-        _gram_join(narrow.select(part, *keys, F.col(text_col).alias("_tok")), spaced, part, keys, gram))
-    return out.distinct().withColumnRenamed("_name", name_col)
+# -------------------------------------------------- milestones of started files
 
 
 def _started_files(lines: DataFrame, clean: bool) -> DataFrame:
@@ -357,18 +309,13 @@ def file_latest_milestones(lines: DataFrame) -> DataFrame:
     kafka = (base.filter(low.contains("kafka message") & low.contains("success"))
              .withColumn("file_name", LF.quoted_file_name("line"))
              .groupBy("log_id", "file_name").agg(F.max_by("ts", "line_no").alias("kafka_success_time")))
-    kw = base.filter(LF.matches(low, "moving file|parquet|write|save"))
-    pairs = contains_pairs(kw, first_start.select("log_id", "file_name"), "log_id", ["line_no"],
-                           "line", "file_name")
-    pairs = (pairs.join(first_start.select("log_id", "file_name", "first_start_line"),
-                        on=["log_id", "file_name"]).filter(F.col("line_no") >= F.col("first_start_line"))
-             .join(kw, ["log_id", "line_no"]))
-    plow = F.lower(F.col("line"))
-    contained = pairs.groupBy("log_id", "file_name").agg(
-        F.max_by(F.when(LF.matches(plow, "parquet|write|save"), F.col("ts")),
-                 F.when(LF.matches(plow, "parquet|write|save"), F.col("line_no"))).alias("parquet_write_time"),
-        F.max_by(F.when(plow.contains("moving file"), F.col("ts")),
-                 F.when(plow.contains("moving file"), F.col("line_no"))).alias("archive_time"))
+    wrote, moved = LF.matches(low, "parquet|write|save"), low.contains("moving file")
+    kw = materialize(base.filter(wrote | moved).withColumns({"wrote": wrote, "moved": moved}), "file-lines")
+    pairs = contains_pairs(kw, first_start.select("log_id", "file_name", "first_start_line"), "log_id",
+                           ["line_no", "ts", "wrote", "moved"], "line", "file_name")
+    contained = pairs.filter("line_no >= first_start_line").groupBy("log_id", "file_name").agg(
+        F.max_by(F.when(F.col("wrote"), F.col("ts")), F.when(F.col("wrote"), F.col("line_no"))).alias("parquet_write_time"),
+        F.max_by(F.when(F.col("moved"), F.col("ts")), F.when(F.col("moved"), F.col("line_no"))).alias("archive_time"))
     out = (first_start.join(filt, ["log_id", "file_name"], "left")
            .join(kafka, ["log_id", "file_name"], "left")
            .join(contained, ["log_id", "file_name"], "left"))
@@ -446,18 +393,17 @@ def file_lifecycle(lines: DataFrame) -> DataFrame:
                  F.max_by(F.when(bad, F.col("ts")), F.when(bad, F.col("line_no"))).alias("kafka_failed"),
                  F.count(F.lit(1)).alias("kafka_event_count")))
 
-    kw = cand.filter("kw")
-    pairs = contains_pairs(kw, first.select("log_id", "file_name"), "log_id", ["line_no"], "line",
-                           "file_name")
-    pairs = (pairs.join(first.select("log_id", "file_name", "first_start_line"),
-                        on=["log_id", "file_name"]).filter(F.col("line_no") >= F.col("first_start_line"))
-             .join(kw, ["log_id", "line_no"]))
+    flags = [f"g_{name}" for name, _ in LIFECYCLE_GROUPS]
+    # Only lines about records and sizes are shown in the report, so only their text goes along with the pair.
+    kw = cand.filter("kw").withColumn("shown", F.when(F.col("g_record") | F.col("g_size"), LF.pipe_safe("line")))
+    pairs = contains_pairs(kw, first.select("log_id", "file_name", "first_start_line"), "log_id",
+                           ["line_no", "ts", "shown", *flags], "line", "file_name").filter("line_no >= first_start_line")
     aggs = []
     for name, _ in LIFECYCLE_GROUPS:
         hit = F.col(f"g_{name}")
         if name in ("record", "size"):
             aggs += [F.count_if(hit).alias(f"{name}_event_count"),
-                     F.max_by(F.when(hit, LF.pipe_safe("line")), F.when(hit, F.col("line_no")))
+                     F.max_by(F.when(hit, F.col("shown")), F.when(hit, F.col("line_no")))
                      .alias(f"{name}_last_line")]
         else:
             aggs += [F.min_by(F.when(hit, F.col("ts")), F.when(hit, F.col("line_no"))).alias(f"{name}_first"),

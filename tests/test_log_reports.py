@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -181,3 +183,23 @@ def test_audit_lines(spark):
     got = {r.line_no: (r.event_type, r.recon_id_num, r.file_name, r.status, r.record_count_num)
            for r in K.classify_audit_events(rows).collect()}
     assert got == {0: ("KAFKA_MESSAGE", 12, "a.dat", "SUCCESS", 7), 1: ("AUDIT", 34, None, "FAILED_OR_ERROR", 5)}
+
+
+@pytest.mark.parametrize("texts_a_block, names_a_set", [(100_000, 50_000), (7, 3)])
+def test_names_over_many_blocks_match_brute_force(spark, monkeypatch, texts_a_block, names_a_set):
+    """Long parts and parts with many names are split; nulls, repeated rows and parts without names are among them."""
+    from feedlens.operators import containment
+    monkeypatch.setattr(containment, "BLOCK_TEXTS", texts_a_block)
+    monkeypatch.setattr(containment, "BLOCK_NAMES", names_a_set)
+    rng = random.Random(texts_a_block)
+    word = lambda n: "".join(rng.choices("abé\U0001f600 ", k=n))
+    texts = [(rng.choice(["g", "h", "no names", None]), i, word(rng.randint(0, 12))) for i in range(300)]
+    texts += [("g", 5, None), ("g", None, "ab"), ("h", 7, "ba"), ("h", 7, "ba")]
+    names = [(rng.choice(["g", "g", "h", "no texts"]), word(rng.randint(0, 3)), i) for i in range(40)]
+    names += [("g", None, 1), (None, "a", 2), names[0]]
+    pairs = containment.contains_pairs(
+        spark.createDataFrame(texts, "log_id string, line_no int, line string").repartition(3),
+        spark.createDataFrame(names, "log_id string, file_name string, size int"), "log_id", ["line_no"], "line", "file_name")
+    assert pairs.columns == ["log_id", "line_no", "file_name", "size"]
+    want = Counter((p, i, n, size) for p, i, t in texts for q, n, size in names if p and p == q and n and t and n in t)
+    assert Counter(map(tuple, pairs.collect())) == want and len(want) > 100
