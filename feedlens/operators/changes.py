@@ -1,9 +1,9 @@
 """Keyed table changes: row-level change feed, upsert, append with schema
 evolution, full overwrite, and merge-or-overwrite of successive loads.
 
-The stored tables are plain Parquet. Parquet cannot be rewritten in place
-while it is read, so every merge writes a new immutable version folder and
-the next step reads that version; a failed write can simply be retried.
+The stored tables are plain Parquet, laid out by key (``feedlens.sinks.keyed_table``).
+A merge writes new files for the parts it touches and a new version of the
+table; a failed write can simply be retried.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlens.sinks.keyed_table import KeyedTable
+
 
 class DuplicateKeyError(ValueError):
     """The source of a merge holds a key more than once."""
@@ -56,43 +58,16 @@ def assert_unique_keys(df: DataFrame, keys: Sequence[str]) -> None:
         raise DuplicateKeyError(f"source repeats key {[dup[0][k] for k in keys]}")
 
 
-def merge_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Matched keys take the source row, new keys are inserted, other target rows stay.
-
-    Plain equality: NULL keys never match, so a NULL-key source row is
-    inserted. Equal to a MERGE when keys are unique on both sides.
-    """
-    keys = list(keys)
-    matchable = source.filter(F.greatest(*[F.col(k).isNull() for k in keys]) == F.lit(False)) \
-        if len(keys) > 1 else source.filter(F.col(keys[0]).isNotNull())
-    kept = target.join(matchable.select(*keys).distinct(), on=keys, how="left_anti")
-    merged = kept.select(*target.columns).unionByName(source, allowMissingColumns=True)
-    return merged.select(*target.columns, *[c for c in source.columns if c not in target.columns])
-
-
-def _versioned(root: str, n: int) -> str:
-    return f"{root.rstrip('/')}/v{n:06d}"
-
-
-def write_version(df: DataFrame, root: str, n: int) -> str:
-    """Write ``df`` as version ``n`` of the table stored under ``root``."""
-    path = _versioned(root, n)
-    df.write.mode("overwrite").parquet(path)
-    return path
-
-
 def upsert_table(spark: SparkSession, source: DataFrame, root: str, keys: Sequence[str],
                  version: int, reject_duplicates: bool = True) -> DataFrame:
     """Merge ``source`` into version ``version - 1`` of the table at ``root``, write
-    version ``version`` and return it. Version 0 or a missing table starts empty."""
+    version ``version`` and return it. Version 0 or a missing table starts empty.
+
+    Parts of the table in which ``source`` has no keys are neither read nor written."""
     if reject_duplicates:
         assert_unique_keys(source, keys)
-    if version > 1:
-        target = spark.read.parquet(_versioned(root, version - 1))
-        merged = merge_rows(target, source, keys)
-    else:
-        merged = source
-    return spark.read.parquet(write_version(merged, root, version))
+    table = KeyedTable(spark, root, keys)
+    return table.merge(source, version) if version > 1 else table.overwrite(source, version)
 
 
 def table_exists(spark: SparkSession, name: str) -> bool:
@@ -175,15 +150,16 @@ def merge_or_overwrite(spark: SparkSession, load: DataFrame, root: str, version:
                        key: list[str] | None | str = "find") -> tuple[DataFrame, list[str] | None]:
     """Merge ``load`` on its first usable candidate key, else replace the table.
 
-    Writes version ``version`` under ``root`` and returns it with the key used.
+    Writes version ``version`` under ``root`` and returns it with the key used. The table is laid out by the columns
+    that all candidates share, so a merge by any of them touches only the parts that hold its keys.
     """
     if key == "find":
         key = usable_key(load, candidates)
+    shared = [c for c in candidates[0] if all(c in k for k in candidates)]
+    table = KeyedTable(spark, root, shared or candidates[0])
     if key is None or version <= 1:
-        out = load
-    else:
-        out = merge_rows(spark.read.parquet(_versioned(root, version - 1)), load, key)
-    return spark.read.parquet(write_version(out, root, version)), key
+        return table.overwrite(load, version), key
+    return table.merge(load, version, key), key
 
 
 def apply_successive_loads(spark: SparkSession, loads: DataFrame, batch_col: str, root: str,
