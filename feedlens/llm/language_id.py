@@ -7,20 +7,26 @@ one pass. A text scores the product over its words, and the language with the la
 The piece probabilities are fitted by expectation maximisation: the forward and backward sums give the expected
 uses of each piece in the labelled texts, word by word, and these give new probabilities. The fit takes a bounded
 sample of the labelled texts, see ``SAMPLE_DOCS``. Rare languages are taken whole, and common ones share the rest.
+Every language gives the same small share to all pieces alike, so pieces that no sample has favour none of them.
 
-Words are runs of letters in lower case. A text that is null or has no letter is ``und`` with score 0. Rows are
-judged one by one, so repeated rows and ids do no harm. Without labelled texts, every text is ``und``.
+Texts may be in a language without labels. It is modelled as one in which all pieces are equally likely, which
+takes part in the total. So such a text gets a learned language with a score near 0.
+
+Words are runs of letters, with the marks that go with them, in lower case. Those of more than ``LONGEST_WORD``
+letters are scored in stretches of that length. A text that is null or has no letter is ``und`` with score 0. Of
+equally likely languages, the first by name is given. Rows are judged one by one, so repeated rows and ids do no harm.
+Without labelled texts, every text is ``und``.
 """
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,11 +35,13 @@ from feedlens.session import materialize, ship_package
 
 SAMPLE_DOCS = 10_000  # labelled texts that the fit takes at most or so, picked by a hash of id and text
 ROUNDS = 3
-LONGEST_PIECE, LONGEST_WORD = 8, 40
+LONGEST_WORD = 40
 UNKNOWN = 1e-7  # probability of a letter that the vocabulary lacks
+EVEN_SHARE = 1e-3  # of each language's probability, dealt evenly to all pieces
+UNLEARNED_PRIOR = 1e-3  # probability of a language without labels
 CACHED_WORDS = 300_000
 
-LETTERS = re.compile(r"[^\W\d_]+")
+LETTERS = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -50,7 +58,7 @@ def vocabulary_pieces(model_file: str) -> list[str]:
     import sentencepiece
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
     pieces = {model.id_to_piece(i).lower() for i in range(model.get_piece_size())}
-    return sorted(p for p in pieces if len(p) <= LONGEST_PIECE and LETTERS.fullmatch(p.removeprefix("▁") or "a"))
+    return sorted(p for p in pieces if LETTERS.fullmatch(p.removeprefix("▁") or "a"))
 
 
 def _hashes(words: list[str], length: int) -> np.ndarray:
@@ -64,7 +72,10 @@ def _hashes(words: list[str], length: int) -> np.ndarray:
 
 @dataclass
 class PieceModel:
-    """Piece probabilities, one column for each language; the last two rows stand for an unknown letter and none."""
+    """Piece probabilities, one column for each language; the last two rows stand for an unknown letter and none.
+
+    ``chances`` and ``priors`` may have one column more, for languages that were not learned.
+    """
 
     pieces: list[str]
     languages: list[str]
@@ -77,7 +88,8 @@ class PieceModel:
         keys = np.array([_hashes([p], len(p))[0, -1] for p in self.pieces], np.uint64)
         self.order = np.argsort(keys)
         self.keys = keys[self.order]
-        self.powers = np.cumprod(np.array([1] + [_BASE] * LONGEST_PIECE, np.uint64), dtype=np.uint64)
+        self.longest = max(map(len, self.pieces))
+        self.powers = np.cumprod(np.array([1] + [_BASE] * self.longest, np.uint64), dtype=np.uint64)
 
     def __getstate__(self):
         return {k: v for k, v in self.__dict__.items() if k not in ("known", "scores")} | {"known": {}, "scores": []}
@@ -90,14 +102,14 @@ class PieceModel:
         """(begin, end, row of the piece in ``chances``) for all stretches of words of one length."""
         prefix = _hashes(words, length)
         for end in range(1, length + 1):
-            for begin in range(max(0, end - LONGEST_PIECE), end):
+            for begin in range(max(0, end - self.longest), end):
                 key = prefix[:, end] - prefix[:, begin] * self.powers[end - begin]
                 at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
                 other = len(self.pieces) + (end - begin > 1)
                 yield begin, end, np.where(self.keys[at] == key, self.order[at], other)
 
     def forward(self, words: list[str], length: int) -> tuple[np.ndarray, list]:
-        sums, spans = np.zeros((length + 1, len(words), len(self.languages))), []
+        sums, spans = np.zeros((length + 1, len(words), self.chances.shape[1])), []
         sums[0] = 1.0
         for begin, end, piece in self.spans(words, length):
             sums[end] += sums[begin] * self.chances[piece]
@@ -107,7 +119,7 @@ class PieceModel:
     def log_chances(self, words: list[str]) -> np.ndarray:
         """The log probability of each word in each language, summed over all its segmentations."""
         marked = ["▁" + w for w in words]
-        out, sizes = np.zeros((len(words), len(self.languages))), np.array([len(w) for w in marked])
+        out, sizes = np.zeros((len(words), self.chances.shape[1])), np.array([len(w) for w in marked])
         for length in np.unique(sizes):
             at = np.flatnonzero(sizes == length)
             out[at] = np.log(self.forward([marked[i] for i in at], int(length))[0][-1])
@@ -147,7 +159,7 @@ class PieceModel:
             rows = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
             total = self.scores[0][rows].sum(axis=0, dtype=float) + self.priors
             share = np.exp(total - total.max())
-            best = int(share.argmax())
+            best = int(share[:len(self.languages)].argmax())
             out.append((self.languages[best], float(share[best] / share.sum())))
         return out
 
@@ -208,19 +220,25 @@ def fit_languages(labelled: DataFrame, model_file: str, sample: int = SAMPLE_DOC
 
         rows = (counts.mapInArrow(expect, "piece long, lang long, n double")
                 .groupBy("piece", "lang").agg(F.sum("n").alias("n")).toPandas())
-        uses = np.full((size, len(languages)), 0.01)  # a little for pieces that the sample lacks
-        uses[rows["piece"], rows["lang"]] += rows["n"]
+        uses = np.zeros((size, len(languages)))
+        uses[rows["piece"], rows["lang"]] = rows["n"]
         chances = start.copy()
-        chances[:size] = uses / uses.sum(axis=0)
+        chances[:size] = (1 - EVEN_SHARE) * uses / np.maximum(uses.sum(axis=0), 1e-9) + EVEN_SHARE / size
         model = PieceModel(pieces, languages, chances, priors)
-    return model
+    unlearned = np.full((size + 2, 1), 1.0 / size)
+    unlearned[size + 1] = 0.0
+    return PieceModel(pieces, languages, np.hstack([model.chances, unlearned]), np.append(priors, np.log(UNLEARNED_PRIOR)))
 
 
-def identify(docs: DataFrame, model: PieceModel | None, keep: tuple[str, ...] = ()) -> DataFrame:
-    """``doc_id``, the columns ``keep``, ``lang_pred`` and ``score`` (0 to 1) of every row of ``docs``."""
+def identify(docs: DataFrame, model: PieceModel | None, keep: tuple[str, ...] = (),
+             names: tuple[str, str] = ("lang_pred", "score")) -> DataFrame:
+    """``doc_id``, the columns ``keep``, and the language and its score (0 to 1) of every row of ``docs``.
+
+    ``names`` are those of the last two columns; they must not be among ``keep``.
+    """
     kept = ["doc_id", *keep]
     if model is None:
-        return docs.select(*kept, F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"))
+        return docs.select(*kept, F.lit("und").alias(names[0]), F.lit(0.0).alias(names[1]))
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -232,11 +250,12 @@ def identify(docs: DataFrame, model: PieceModel | None, keep: tuple[str, ...] =
                 part = batch.slice(i, 500)
                 langs, scores = zip(*shared.value.judge(part.column(at).to_pylist()))
                 yield pa.RecordBatch.from_arrays([*part.columns[:len(kept)], pa.array(langs), pa.array(scores)],
-                                                 [*kept, "lang_pred", "score"])
+                                                 [*kept, *names])
         shared.value.forget()
 
-    rows = docs.select(*kept, *([] if "text" in kept else [F.col("text").cast("string").alias("_text")]))
-    schema = rows.drop("_text").withColumns({"lang_pred": F.lit(""), "score": F.lit(0.0)}).schema
+    judged = [] if "text" in kept else [F.col("text").cast("string")]
+    schema = docs.select(*kept, F.lit("").alias(names[0]), F.lit(0.0).alias(names[1])).schema
+    rows = docs.select(*kept, *judged)
     return spread_scan(rows).mapInArrow(returning_memory(judge), schema)
 
 

@@ -79,8 +79,9 @@ def spans(text: Column, rule: Rule, number: int) -> Column:
     return F.when(text.rlike(rule.pattern), F.aggregate(steps, start, step, lambda s: s["found"])).otherwise(none)
 
 
-def scan_history(versions: DataFrame, ledger: str, rules: Sequence[Rule] = RULES, text: str = "text") -> DataFrame:
-    """``versions`` with ``findings``: the spans of all rules by start, then in the order of the rules.
+def scan_history(versions: DataFrame, ledger: str, rules: Sequence[Rule] = RULES, text: str = "text",
+                 name: str = "findings") -> DataFrame:
+    """``versions`` with a column ``name``: the spans of all rules by start, then in the order of the rules.
 
     ``ledger`` is a folder that successive scans share; the first scan creates it.
     """
@@ -114,9 +115,9 @@ def scan_history(versions: DataFrame, ledger: str, rules: Sequence[Rule] = RULES
              .select(F.col("blob").alias("_blob"), F.array_sort(F.transform("findings", lambda f: F.struct(
                  f["start"].alias("start"), number[f["kind"]].alias("rule"), f["end"].alias("end"),
                  f["kind"].alias("kind")))).alias("_findings")))
-    kept = [c for c in versions.columns if c != "findings"]
+    kept = [c for c in versions.columns if c != name]
     return (versions.withColumn("_blob", blob).join(known, "_blob", "left")
-            .select(*kept, F.coalesce("_findings", none).alias("findings")))
+            .select(*kept, F.coalesce("_findings", none).alias(name)))
 
 
 def _exists(spark, folder: str) -> bool:

@@ -8,7 +8,7 @@ import random
 import numpy as np
 from llm.rows import documents, near_copies, odd_documents
 
-from feedlens.llm.language_id import PieceModel, fit_languages, identify, sample_rates
+from feedlens.llm.language_id import PieceModel, fit_languages, identify, sample_rates, words_of
 from feedlens.llm.toxicity import fit_severity, score_severity
 from feedlens.llm.weak_quality import fit_accuracies, fit_scorer, score_quality
 
@@ -104,3 +104,8 @@ def test_severity_rises_with_marked_words(spark):
     assert means == sorted(means) and means[0] < 0.2 and means[3] > 2
     odd = odd_documents(spark)
     assert len(score_severity(odd, fit_severity(odd, labels.limit(0))).collect()) == 9
+
+
+def test_words_are_letters_with_their_marks():
+    assert words_of("½ ② Ⅷ 12_3") == [] and words_of(None) == []
+    assert words_of("Hindi क्षि é x2y") == ["hindi", "क्षि", "é", "x", "y"]
