@@ -19,11 +19,19 @@ LEAST_LANGUAGE_SCORE = 0.5
 BROADCAST_IDS = 1_000_000  # ids to drop are broadcast up to this number (16 MB), else joined by a shuffle
 
 
+def unused(docs: DataFrame, name: str) -> str:
+    """``name``, or a longer one if ``docs`` has a column of that name."""
+    while name.lower() in {c.lower() for c in docs.columns}:
+        name += "_"
+    return name
+
+
 def without(docs: DataFrame, key: Column, dropped: DataFrame) -> DataFrame:
     """``docs`` without the rows whose ``key`` is in the one column of ``dropped``; null is a key like any other."""
-    dropped = materialize(dropped.toDF("_id").distinct(), "dropped")
+    name = unused(docs, "dropped")
+    dropped = materialize(dropped.toDF(name).distinct(), "dropped")
     dropped = F.broadcast(dropped) if dropped.count() <= BROADCAST_IDS else dropped
-    return docs.join(dropped, key.eqNullSafe(F.col("_id")), "left_anti")
+    return docs.join(dropped, key.eqNullSafe(F.col(name)), "left_anti")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -34,8 +42,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
     model = language_id.fit_languages(docs, vocabulary(PIECE_VOCABULARY))
     if model is None:
         return docs.filter(F.col("text").cast("string").rlike(r"\p{L}"))
-    judged = language_id.identify(docs, model, keep=tuple(c for c in docs.columns if c != "doc_id"))
-    return (judged.filter((F.col("lang_pred") != "und") & (F.col("score") >= LEAST_LANGUAGE_SCORE))
+    found, score = unused(docs, "lang_pred"), unused(docs, "score")
+    judged = language_id.identify(docs, model, keep=tuple(c for c in docs.columns if c != "doc_id"), names=(found, score))
+    return (judged.filter((F.col(found) != "und") & (F.col(score) >= LEAST_LANGUAGE_SCORE))
             .select(*docs.columns))
 
 
@@ -55,10 +64,11 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace found credentials in the texts by a mark."""
-    found = secret_scan.scan_history(docs, new_work_dir(spark, "secrets") + "/ledger")
-    clean = found.withColumn("text", secret_scan.redact(F.col("text"), F.col("findings")))
+    spans = unused(docs, "findings")
+    found = secret_scan.scan_history(docs, new_work_dir(spark, "secrets") + "/ledger", name=spans)
+    clean = found.withColumn("text", secret_scan.redact(F.col("text"), F.col(spans)))
     if "n_chars" in docs.columns:
-        clean = clean.withColumn("n_chars", F.when(F.size("findings") > 0, F.length("text").cast("long"))
+        clean = clean.withColumn("n_chars", F.when(F.size(spans) > 0, F.length("text").cast("long"))
                                  .otherwise(F.col("n_chars")))
     return clean.select(*docs.columns)
 
