@@ -321,8 +321,9 @@ def log_summary(lines: DataFrame, default_year: int | None = DEFAULT_YEAR) -> Da
 
 
 def thread_usage(lines: DataFrame) -> DataFrame:
-    """File-start lines per thread token (second blank-separated field, as written)."""
+    """File-start lines per thread token: the second field between runs of white space, as written."""
     starts = lines.filter(F.lower("line").contains("processing file name"))
-    token = F.coalesce(F.get(LF.blank_fields("line"), 1), F.lit(""))
+    fields = F.split(F.regexp_replace("line", r"^\s+", ""), r"\s+")  # tabs and vertical tabs, line and page breaks too
+    token = F.coalesce(F.get(fields, 1), F.lit(""))
     return starts.groupBy("log_id", token.alias("thread")).agg(
         F.count(F.lit(1)).alias("processing_log_count"))

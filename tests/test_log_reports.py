@@ -203,3 +203,9 @@ def test_names_over_many_blocks_match_brute_force(spark, monkeypatch, texts_a_bl
     assert pairs.columns == ["log_id", "line_no", "file_name", "size"]
     want = Counter((p, i, n, size) for p, i, t in texts for q, n, size in names if p and p == q and n and t and n in t)
     assert Counter(map(tuple, pairs.collect())) == want and len(want) > 100
+
+
+def test_threads_end_at_any_white_space(spark):
+    lines = ["\v\t10:00 \f[T-1]\vprocessing file name: a", "10:01 [T-1] Processing File Name: b", "\rprocessing\nfile name", "processing file name"]
+    rows = spark.createDataFrame([("l", i, t) for i, t in enumerate(lines)], "log_id string, line_no long, line string")
+    assert {tuple(r) for r in L.thread_usage(rows).collect()} == {("l", "[T-1]", 2), ("l", "file", 1)}
