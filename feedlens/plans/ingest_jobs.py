@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.operators import changes as C
+from feedlens.operators import key_search as K
 from feedlens.operators import quality as Q
 from feedlens.operators import reconcile as RC
 from feedlens.operators import selection as S
@@ -193,6 +194,11 @@ def derive_columns(spark, tables_dir):
     return X.derive_record_columns(t.feed_records, t.feed_config, t.feed_rules)
 
 
+def discover_merge_keys(spark, tables_dir):
+    """The smallest sets of columns that identify every record of each feed, to merge or match on."""
+    return K.discover_keys(Tables(spark, tables_dir).feed_records, ["recon_id", "side"])
+
+
 def transform_rule_steps(spark, tables_dir):
     """Every step of every TRANSFORM rule, parsed into its nested functions and column
     position; ``functions`` is NULL for a step that cannot be evaluated."""
