@@ -37,13 +37,18 @@ def _monday(as_of: str | dt.date) -> dt.datetime:
     return dt.datetime(d.year, d.month, d.day)
 
 
-def run_pp_rows(audit: DataFrame, run: str) -> DataFrame:
-    """File-load rows of one run (run_id and component compared exactly)."""
-    return audit.filter((F.col("run_id") == F.lit(run)) & is_pp())
+def run_rows(audit: DataFrame, run: str | None) -> DataFrame:
+    """The rows of one run (run_id compared exactly), or of every run that has an id."""
+    return audit.filter(F.col("run_id").isNotNull() if run is None else F.col("run_id") == F.lit(run))
 
 
-def run_recon_ids(audit: DataFrame, run: str) -> DataFrame:
-    """Distinct non-NULL recon ids that a run loaded; column ``recon_id``."""
+def run_pp_rows(audit: DataFrame, run: str | None) -> DataFrame:
+    """File-load rows of one run or of all (component compared exactly)."""
+    return run_rows(audit, run).filter(is_pp())
+
+
+def run_recon_ids(audit: DataFrame, run: str | None) -> DataFrame:
+    """Distinct non-NULL recon ids that a run, or any run, loaded; column ``recon_id``."""
     return (run_pp_rows(audit, run).filter(F.col("recon_id").isNotNull())
             .select("recon_id").distinct())
 
@@ -63,9 +68,9 @@ def run_summary(audit: DataFrame, run: str) -> DataFrame:
      .withColumn("app_span_hours", span_hours("first_audit_time", "last_audit_time")))
 
 
-def component_summary(audit: DataFrame, run: str) -> DataFrame:
-    """Per component and status (as written) of all the run's rows."""
-    return (audit.filter(F.col("run_id") == F.lit(run))
+def component_summary(audit: DataFrame, run: str | None) -> DataFrame:
+    """Per component and status (as written) of all the run's rows; without a run, of every run."""
+    return (run_rows(audit, run)
             .groupBy("run_id", "comp_nm", "status").agg(
                 F.count(F.lit(1)).alias("row_count"),
                 F.count_distinct("recon_id").alias("distinct_recon_count"),
@@ -99,8 +104,8 @@ def _status_counts(prefix_success: str, prefix_failed: str) -> list[Column]:
             count_where(up == "FAILED").alias(prefix_failed)]
 
 
-def run_recons(audit: DataFrame, run: str) -> DataFrame:
-    """Per (recon, business date as written) of the run's loads."""
+def run_recons(audit: DataFrame, run: str | None) -> DataFrame:
+    """Per (recon, business date as written) of the run's loads; without a run, of every run's."""
     out = (run_pp_rows(audit, run).groupBy("recon_id", "cob_date", "run_id").agg(
         F.max("recon_name").alias("recon_name"),
         F.count(F.lit(1)).alias("feed_file_row_count"),
@@ -129,29 +134,29 @@ def run_files(audit: DataFrame, run: str) -> DataFrame:
                      F.col("file_name").asc_nulls_last()))
 
 
-def file_type_breakdown(audit: DataFrame, run: str) -> DataFrame:
-    """Per (recon, file type, status) of the run's loads."""
-    return (run_pp_rows(audit, run).groupBy("recon_id", "file_type", "status").agg(
+def file_type_breakdown(audit: DataFrame, run: str | None) -> DataFrame:
+    """Per (recon, file type, status) of the run's loads; without a run, of every run's, with run_id first."""
+    return (run_pp_rows(audit, run).groupBy("run_id", "recon_id", "file_type", "status").agg(
         F.max("recon_name").alias("recon_name"),
         F.count(F.lit(1)).alias("feed_file_count"),
         F.count_distinct("file_name").alias("distinct_file_count"),
         sum_or_zero("record_count").alias("total_record_count"),
         F.min("created_time").alias("first_file_time"),
         F.max("created_time").alias("last_file_time"),
-    ).select("recon_id", "recon_name", "file_type", "status", "feed_file_count",
+    ).select(*(["run_id"] if run is None else []), "recon_id", "recon_name", "file_type", "status", "feed_file_count",
              "distinct_file_count", "total_record_count", "first_file_time", "last_file_time"))
 
 
-def status_breakdown(audit: DataFrame, run: str) -> DataFrame:
-    """Per (recon, status as written) of the run's loads."""
-    return (run_pp_rows(audit, run).groupBy("recon_id", "status").agg(
+def status_breakdown(audit: DataFrame, run: str | None) -> DataFrame:
+    """Per (recon, status as written) of the run's loads; without a run, of every run's, with run_id first."""
+    return (run_pp_rows(audit, run).groupBy("run_id", "recon_id", "status").agg(
         F.max("recon_name").alias("recon_name"),
         F.count(F.lit(1)).alias("status_row_count"),
         F.count_distinct("file_name").alias("distinct_file_count"),
         sum_or_zero("record_count").alias("total_record_count"),
         F.min("created_time").alias("first_status_time"),
         F.max("created_time").alias("last_status_time"),
-    ).select("recon_id", "recon_name", "status", "status_row_count", "distinct_file_count",
+    ).select(*(["run_id"] if run is None else []), "recon_id", "recon_name", "status", "status_row_count", "distinct_file_count",
              "total_record_count", "first_status_time", "last_status_time"))
 
 
@@ -323,14 +328,14 @@ def stage_latency(audit: DataFrame, run: str, start, end) -> DataFrame:
 
 
 def run_scorecard(audit: DataFrame, registry: DataFrame, feed_config: DataFrame,
-                  run: str) -> DataFrame:
-    """Per (recon, business date) of the run: actuals, expectations, registry status, verdict.
+                  run: str | None) -> DataFrame:
+    """Per (recon, business date) of the run, or of every run: actuals, expectations, registry status, verdict.
 
     Verdict: HAS_FAILURE if any load failed, else ALL_SUCCESS if every load
     succeeded, else CHECK_STATUS.
     """
     pp = run_pp_rows(audit, run)
-    actual = pp.groupBy("recon_id", "cob_date").agg(
+    actual = pp.groupBy("run_id", "recon_id", "cob_date").agg(
         F.max("recon_name").alias("recon_name"),
         F.count(F.lit(1)).alias("actual_feed_file_rows"),
         F.count_distinct("file_name").alias("actual_distinct_file_count"),
@@ -350,7 +355,7 @@ def run_scorecard(audit: DataFrame, registry: DataFrame, feed_config: DataFrame,
                .when(F.col("success_count") == F.col("actual_feed_file_rows"), "ALL_SUCCESS")
                .otherwise("CHECK_STATUS"))
     return joined.select(
-        F.lit(run).alias("run_id"), decimal_text(actual["recon_id"]).alias("recon_id"),
+        "run_id", decimal_text(actual["recon_id"]).alias("recon_id"),
         "recon_name", "rec_portal_id", "user_group", "recon_status", "cob_date",
         F.coalesce("expected_feed_count", F.lit(0)).cast("bigint").alias("expected_feed_count"),
         F.coalesce("expected_file_pattern_count", F.lit(0)).cast("bigint")

@@ -11,7 +11,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedlens.sinks.keyed_table import KeyedTable
@@ -185,3 +185,24 @@ def apply_successive_loads(spark: SparkSession, loads: DataFrame, batch_col: str
     if current is None:
         return spark.createDataFrame([], loads.schema)
     return current
+
+
+def entity_history(rows: DataFrame, key: str = "entity_id", batch: str = "batch_no", within: str = "event_time",
+                   values: tuple[str, ...] = ("entity_name", "entity_code")) -> DataFrame:
+    """Each version of every entity: its values and the batches between which they held.
+
+    The state in a batch is that of the row with the greatest ``within`` and values, NULL lowest. A version starts
+    where the state differs from the one before, also when old values return. Rows without a key are left out. The
+    rows are reduced to one for each entity and batch before they are put in order.
+    """
+    state = F.struct(*values)
+    states = (rows.filter(F.col(key).isNotNull()).groupBy(key, batch)
+              .agg(F.max_by(state, F.struct(within, *values)).alias("state")))
+    order = Window.partitionBy(key).orderBy(batch)
+    before = F.lag("state").over(order)
+    states = states.withColumn("new", F.when(before.isNotNull() & before.eqNullSafe(F.col("state")), 0).otherwise(1))
+    versions = (states.withColumn("version_no", F.sum("new").over(order).cast("int")).groupBy(key, "version_no")
+                .agg(F.min(batch).alias("from_batch"), F.first("state").alias("state"), F.count(F.lit(1)).alias("batches")))
+    following = F.lead("from_batch").over(Window.partitionBy(key).orderBy("version_no"))
+    return versions.select(key, "version_no", *[F.col("state")[v].alias(v) for v in values], "from_batch",
+                           following.alias("to_batch"), "batches")

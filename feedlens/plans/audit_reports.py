@@ -11,7 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.operators import audit as A
+from feedlens.operators import loads as L
 from feedlens.operators import runs as R
+from feedlens.session import new_work_dir
+from feedlens.sinks.run_reports import control_totals, publish
 from feedlens.sources.tables import Tables, register_tables
 from feedlens.sources.tables import table_columns as column_dictionary
 
@@ -193,3 +196,30 @@ def surge_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feed_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return R.feed_arrivals(t.audit_log, t.feed_config)
+
+
+def publish_run_reports(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The standard reports of every run, stored under ``root`` for look-up, with their control totals.
+
+    ``feedlens.sinks.run_reports.stored_report`` reads them back. Another run of the job with the same ``root`` takes
+    the place of all five.
+    """
+    t = Tables(spark, tables_dir)
+    root = root or new_work_dir(spark, "run-reports")
+    publish(spark, {
+        "component_summary": A.component_summary(t.audit_log, None),
+        "run_recons": A.run_recons(t.audit_log, None),
+        "file_type_breakdown": A.file_type_breakdown(t.audit_log, None),
+        "status_breakdown": A.status_breakdown(t.audit_log, None),
+        "run_scorecard": A.run_scorecard(t.audit_log, t.recon_registry, t.feed_config, None)}, root)
+    return control_totals(spark, t.audit_log, root, {"run_scorecard": "actual_total_record_count"})
+
+
+def failed_load_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return L.failed_load_recovery(Tables(spark, tables_dir).audit_log)
+
+
+def missed_loads(spark: SparkSession, tables_dir: str, first_day: str = "2026-01-05",
+                 last_day: str = "2026-03-28") -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return L.missed_loads(t.recon_schedule, t.audit_log, first_day, last_day)

@@ -147,6 +147,10 @@ def find_unique_keys(spark, tables_dir, candidates=ENTITY_KEY_CANDIDATES):
     return Q.find_unique_keys(_entities(spark, tables_dir), candidates)
 
 
+def entity_history(spark, tables_dir):
+    return C.entity_history(_entities(spark, tables_dir))
+
+
 def dedupe_by_key(spark, tables_dir):
     return Q.dedupe_by_key(_entities(spark, tables_dir))
 

@@ -14,7 +14,7 @@ WITH_SQL = [
     "file_pickup_selection", "pickup_summary", "find_unique_keys", "dedupe_by_key",
     "split_valid_rows", "validate_keys", "conform_types", "parse_numbers", "strip_characters",
     "match_funnel", "sample_keys", "feed_prechecks", "reconcile_feeds", "write_psv", "select_whole_groups",
-    "exclude_claimed", "parse_float_int", "break_causes", "reconcile_totals",
+    "exclude_claimed", "parse_float_int", "break_causes", "reconcile_totals", "entity_history",
 ]
 
 
