@@ -7,7 +7,10 @@ remain are compared exactly, by the weighted Jaccard similarity of their shingle
 items have it.
 
 Only windows that share a shingle with an item can be similar to it. Such windows are found first, at the places
-where a document has an item's shingle, so the fingerprints are taken of few windows, each aligned with an item.
+where a document has an item's shingle, so the fingerprints are taken of few windows, each aligned with an item. An
+item meets only the windows that its own shingles placed, so the pairs compared grow with shared shingles and not with
+windows times items. A changed copy whose similarity reaches the threshold only in a window between these places is
+not reported.
 
 All steps are DataFrame expressions. Words are compared in lower case. An item or text of fewer words than a
 shingle counts as one shingle; null and empty ones match nothing. Each distinct text is judged once, and the findings
@@ -97,14 +100,16 @@ def search_texts(docs: DataFrame, items: DataFrame, least: float = 0.8, size: in
     placed = materialize(placed.join(weights, "shingle"), "items")
 
     # 1. Windows: where a document has an item's shingle, the item would begin at one word.
-    starts = placed.select("shingle", "at", "length").distinct()
+    starts = placed.select("shingle", "at", "length", "item_key")
     starts = F.broadcast(starts) if starts.count() <= BROADCAST_ROWS else starts
     corpus = docs.select(text_key().alias("text_key"), F.col("text").cast("string").alias("text"))
     windows = (with_shingles(spread_scan(corpus), "text_key", size)
                .select("text_key", F.posexplode("shingles").alias("pos", "shingle"))
                .join(starts, "shingle")
-               .select("text_key", F.greatest(F.lit(0), F.col("pos") - F.col("at")).alias("start"), "length").distinct())
-    windows = materialize(windows, "windows")
+               .select("text_key", F.greatest(F.lit(0), F.col("pos") - F.col("at")).alias("start"), "length", "item_key").distinct())
+    aligned = materialize(windows, "windows")
+    window = ["text_key", "start", "length"]
+    windows = aligned.select(*window).distinct()
 
     # 2. Their shingles, and fingerprints of both sides.
     met = windows.select("text_key").distinct()
@@ -114,12 +119,11 @@ def search_texts(docs: DataFrame, items: DataFrame, least: float = 0.8, size: in
            .select("text_key", "start", "length", F.explode(F.array_distinct(F.slice(
                "shingles", F.col("start") + 1, F.col("length")))).alias("shingle")))
     cut = materialize(cut.join(weights, "shingle", "left").withColumn("weight", F.coalesce("weight", unseen)), "cut")
-    window = ["text_key", "start", "length"]
-    ours = blocks(fingerprints(cut, window))
+    ours = blocks(fingerprints(cut, window).join(aligned, window))
     theirs = blocks(fingerprints(placed.dropDuplicates(["item_key", "shingle"]), ["item_key", "length"]))
     theirs = theirs.select("item_key", "length", "block", F.col("fingerprint").alias("item_print"),
                            F.col("total").alias("item_total"))
-    near = (ours.join(theirs, ["length", "block"])
+    near = (ours.join(theirs, ["item_key", "length", "block"])
             .filter(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_print"))) <= RADIUS)
             .select(*window, "item_key", "total", "item_total").distinct())
 
