@@ -16,7 +16,7 @@ from feedlens.sources.tables import read_table
 from feedlens.streaming import entities as EN
 from feedlens.streaming import lifecycle as LC
 from feedlens.streaming import volume as VO
-from feedlens.streaming.common import progress_table, run_available, table_stream
+from feedlens.streaming.common import BatchLog, progress_table, run_available, table_stream
 
 
 def stream_lifecycle_events(spark: SparkSession, tables_dir: str, work: str | None = None,
@@ -44,7 +44,8 @@ def lifecycle_latest(spark: SparkSession, tables_dir: str, work: str | None = No
                          "offset", "record_count")
 
 
-def _upsert_entities(spark: SparkSession, tables_dir: str, work: str, batches_at_once: int) -> list[tuple]:
+def _upsert_entities(spark: SparkSession, tables_dir: str, work: str, batches_at_once: int,
+                     log: BatchLog | None = None) -> list[tuple]:
     """Lay out the entity rows by arrival batch, unless an earlier run did, and stream them."""
     arrivals = f"{work}/arrivals"
     path = spark._jvm.org.apache.hadoop.fs.Path(f"{arrivals}/_SUCCESS")
@@ -53,7 +54,7 @@ def _upsert_entities(spark: SparkSession, tables_dir: str, work: str, batches_at
     rows = (spark.readStream.schema(spark.read.parquet(arrivals).schema)
             .option("maxFilesPerTrigger", batches_at_once).parquet(arrivals))
     return run_available(spark, lambda: EN.stream_entity_upsert(rows, f"{work}/table", f"{work}/quarantine",
-                                                                f"{work}/checkpoint"))
+                                                                f"{work}/checkpoint", log=log))
 
 
 def stream_entity_upsert(spark: SparkSession, tables_dir: str, work: str | None = None,
@@ -93,10 +94,15 @@ def stream_log_file_events(spark: SparkSession, tables_dir: str, work: str | Non
 
 def stream_progress(spark: SparkSession, tables_dir: str, work: str | None = None,
                     files_per_batch: int | None = None) -> DataFrame:
-    """Per-micro-batch row counts and durations of the entity and lifecycle streams."""
+    """Accepted and rejected rows and the duration of each micro-batch of the entity and lifecycle streams.
+
+    With the ``work`` folder of earlier runs, their micro-batches are reported too.
+    """
     work = work or new_work_dir(spark, "stream-progress")
-    entities = _upsert_entities(spark, tables_dir, f"{work}/entities", files_per_batch or 32)
+    log = BatchLog(spark, f"{work}/progress")
+    entities = _upsert_entities(spark, tables_dir, f"{work}/entities", files_per_batch or 32, log)
     messages = table_stream(spark, tables_dir, "lifecycle_messages", files_per_batch)
     lifecycle = run_available(spark, lambda: LC.stream_lifecycle(messages, f"{work}/lifecycle",
-                                                                 f"{work}/lifecycle-checkpoint"))
-    return progress_table(spark, {"entity_upsert": entities, "lifecycle_events": lifecycle})
+                                                                 f"{work}/lifecycle-checkpoint", log=log))
+    log.add_durations({"entity_upsert": entities, "lifecycle_events": lifecycle})
+    return log.read()

@@ -9,10 +9,10 @@ streaming one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.streaming.common import MergedTable
+from feedlens.streaming.common import BatchLog, MergedTable
 
 _FIELDS = "recon_id:string,cob_date:string,run_date:string,processed_at:string"
 
@@ -71,11 +71,14 @@ def latest_lifecycle(parsed: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ streams
 
 def stream_lifecycle(stream: DataFrame, table_root: str, checkpoint: str, now=None,
-                     name: str = "lifecycle_events"):
+                     name: str = "lifecycle_events", log: BatchLog | None = None):
     """Land parsed lifecycle records: one Parquet partition per micro-batch.
 
     Each batch overwrites its own ``batch_id=<n>`` partition, so a replayed
     batch replaces what it wrote before; empty batches write nothing.
+    ``log`` is told the rows of each batch; records without a recon and a
+    business date land like all others, but count as rejected there, since no
+    later step can use them.
     Returns the started query (``trigger(availableNow=True)``).
     """
     def land(batch: DataFrame, batch_id: int) -> None:
@@ -84,7 +87,12 @@ def stream_lifecycle(stream: DataFrame, table_root: str, checkpoint: str, now=No
             if batch.isEmpty():
                 return
             rows = with_broker_metadata(parse_lifecycle_events(batch), now)
+            seen = Observation()
+            usable = F.col("recon_id").isNotNull() & F.col("cob_date").isNotNull()
+            rows = rows.observe(seen, F.count_if(usable).alias("accepted"), F.count_if(~usable).alias("rejected"))
             rows.write.mode("overwrite").parquet(f"{table_root}/batch_id={batch_id}")
+            if log:
+                log.note(name, batch_id, seen.get["accepted"], seen.get["rejected"])
         finally:
             batch.unpersist()
 

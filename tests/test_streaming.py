@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 from oracle import diff
+from pyspark.sql import functions as F
 
 from feedlens.plans import audit_reports
 from feedlens.plans.reference_sql import reference_sql
@@ -39,7 +40,30 @@ def test_lifecycle_restart_adds_nothing(spark, sf0001):
 def test_progress_has_batches(spark, sf0001):
     rows = SJ.stream_progress(spark, sf0001).collect()
     assert {r.stream for r in rows} == {"entity_upsert", "lifecycle_events"}
-    assert all(r.input_rows > 0 for r in rows)
+    assert all(r.input_rows > 0 and r.duration_ms > 0 for r in rows)
+
+
+def test_accepted_and_rejected_rows_of_every_batch_outlive_a_restart(spark, sf0001, tmp_path):
+    for table in ("entity_rows", "lifecycle_messages"):
+        rows = spark.read.parquet(f"{sf0001}/{table}.parquet")
+        rows.repartition(3).write.parquet(f"{tmp_path}/{table}.parquet")
+    # One more message, made up for the test, that is no JSON.
+    messages = spark.read.parquet(f"{sf0001}/lifecycle_messages.parquet")
+    work = new_work_dir(spark, "progress-test")
+    first = {(r.stream, r.batch_id): r for r in SJ.stream_progress(spark, str(tmp_path), work, 1).collect()}
+    broken = messages.limit(1).withColumn("value", F.lit("{not json").cast(messages.schema["value"].dataType))
+    broken.write.mode("append").parquet(f"{tmp_path}/lifecycle_messages.parquet")
+    second = {(r.stream, r.batch_id): r for r in SJ.stream_progress(spark, str(tmp_path), work, 1).collect()}
+    (new,) = second.keys() - first.keys()
+    assert all(second[k] == first[k] for k in first)
+    assert new[0] == "lifecycle_events" and (second[new].accepted_rows, second[new].rejected_rows) == (0, 1)
+
+    entities = spark.read.parquet(f"{sf0001}/entity_rows.parquet")
+    bad = entities.groupBy("batch_no").agg(F.count_if(F.expr("entity_id is null or entity_id = ''")).alias("bad"),
+                                           F.count(F.lit(1)).alias("n")).filter("bad > 0").agg(F.sum("n")).first()[0]
+    ours = [r for r in second.values() if r.stream == "entity_upsert"]
+    assert len(ours) > 1 and sum(r.rejected_rows for r in ours) == (bad or 0)
+    assert sum(r.input_rows for r in ours) == entities.count()
 
 
 @pytest.mark.parametrize("name,table", [
