@@ -11,9 +11,11 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructType, VariantType
 
+from feedlens.session import materialize
 from feedlens.sinks.keyed_table import KeyedTable
 
 
@@ -21,15 +23,59 @@ class DuplicateKeyError(ValueError):
     """The source of a merge holds a key more than once."""
 
 
-def change_feed(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
+def differing_groups(before: DataFrame, after: DataFrame, keys: Sequence[str], groups: int) -> tuple[Column, DataFrame]:
+    """The group of a row, by the hash of its key, and the groups in which the snapshots may differ.
+
+    Each row counts with its hashes, those of ``before`` negative, so a group whose sums are all 0 holds the same rows
+    on both sides. The sums of two 64-bit hashes are compared. Rows without a full key are in group -1, which always
+    counts as different, because NULL keys never match. There are at most ``groups`` + 1 groups.
+    """
+    missing = F.lit(False)
+    for k in keys:
+        missing = missing | F.col(k).isNull()
+    group = F.when(missing, -1).otherwise(F.pmod(F.xxhash64(*keys), F.lit(groups)).cast("int"))
+    columns = [F.col(c) for c in after.columns]
+    # The hash passes over NULL, so which columns are NULL is hashed as well.
+    content = [*columns, *[c.isNull() for c in columns]]
+    hashes = [F.xxhash64(F.lit(seed), *content) for seed in (1, 2)]
+    # Halves of 32 bits cannot overflow a sum of up to two billion rows.
+    halves = [half for h in hashes for half in (F.shiftright(h, 32), h.bitwiseAND(F.lit(0xFFFFFFFF)))]
+
+    def signed(rows: DataFrame, sign: int) -> DataFrame:
+        return rows.select(group.alias("_group"), F.lit(sign).alias("s0"),
+                           *[(half * sign).alias(f"s{i}") for i, half in enumerate(halves, start=1)])
+
+    sums = [F.sum(f"s{i}") for i in range(len(halves) + 1)]
+    differs = F.col("_group") == -1
+    for total in [f"t{i}" for i in range(len(sums))]:
+        differs = differs | (F.col(total) != 0)
+    totals = (signed(before, -1).unionByName(signed(after, 1)).groupBy("_group")
+              .agg(*[total.alias(f"t{i}") for i, total in enumerate(sums)]))
+    return group, totals.filter(differs).select("_group")
+
+
+def change_feed(before: DataFrame, after: DataFrame, keys: Sequence[str], groups: int | None = None) -> DataFrame:
     """Inserts, deletes and update pre/post images between two keyed snapshots.
 
     A full outer join on the keys; a row changed when any non-key column
     differs, NULL equal to NULL. Unchanged rows are omitted. Applying the
     result to ``before`` gives ``after``.
+
+    With ``groups``, checksums of that many groups of keys are compared first,
+    and only rows of groups that differ are joined. The result is the same. It
+    pays for stored snapshots with few changes, as both are read twice; take
+    several groups for each change expected. Snapshots with columns of nested
+    types are joined whole.
     """
     keys = list(keys)
     values = [c for c in after.columns if c not in keys]
+    before = before.select(*after.columns)
+    plain = [f.dataType for f in after.schema] == [f.dataType for f in before.schema] and not any(
+        isinstance(f.dataType, (ArrayType, MapType, StructType, VariantType)) for f in after.schema)
+    if groups and plain:
+        group, differing = differing_groups(before, after, keys, groups)
+        differing = F.broadcast(materialize(differing, "differing-groups"))
+        before, after = [side.join(differing, group == F.col("_group"), "left_semi") for side in (before, after)]
     b = before.select(*keys, F.struct(*values).alias("_b"))
     a = after.select(*keys, F.struct(*values).alias("_a"))
     j = b.join(a, on=keys, how="full")
@@ -162,6 +208,18 @@ def merge_or_overwrite(spark: SparkSession, load: DataFrame, root: str, version:
     return table.merge(load, version, key), key
 
 
+def version_changes(table: KeyedTable, old: int, new: int, keys: Sequence[str], groups: int = 1 << 16) -> DataFrame:
+    """The change feed between two versions of a stored table.
+
+    Parts whose files both versions share are not read. The rest is compared by checksums first, since a load often
+    repeats rows that the table has. The result has the columns of ``new``; former values are cast to their types.
+    """
+    before, after = table.read_differing(old, new)
+    former = [F.col(f.name) if f.name in before.columns else F.lit(None) for f in after.schema]
+    before = before.select(*[column.cast(f.dataType).alias(f.name) for column, f in zip(former, after.schema)])
+    return change_feed(before, after, keys, groups)
+
+
 def apply_successive_loads(spark: SparkSession, loads: DataFrame, batch_col: str, root: str,
                            candidates: Sequence[Sequence[str]]) -> DataFrame:
     """Apply the batches of ``loads`` in ascending ``batch_col`` to a table that starts empty.

@@ -19,6 +19,7 @@ from feedlens.operators import selection as S
 from feedlens.operators import transforms as X
 from feedlens.session import materialize, new_work_dir
 from feedlens.sinks import reports as sinks
+from feedlens.sinks.keyed_table import KeyedTable
 from feedlens.sources import routing as RT
 from feedlens.sources.readers import hadoop_path
 from feedlens.sources.tables import Tables
@@ -176,6 +177,22 @@ def merge_or_overwrite_load(spark: SparkSession, tables_dir: str,
     return C.apply_successive_loads(spark, _entities(spark, tables_dir), "batch_no", root, candidates)
 
 
+def last_load_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the newest arrival batch changed in the stored entity table, row by row.
+
+    The table holds the latest row of each entity. The batch is merged into it as a new version, and the two versions
+    are compared; entities that were delivered again as they were do not appear.
+    """
+    rows = _entities(spark, tables_dir).filter("entity_id is not null")
+    newest = rows.agg(F.max("batch_no")).first()[0]
+    is_last = F.col("batch_no").eqNullSafe(F.lit(newest))
+    kept = ["entity_id", "entity_name", "entity_code", "as_of_date", "event_time"]
+    table = KeyedTable(spark, new_work_dir(spark, "entity-versions"), ["entity_id"])
+    table.overwrite(Q.dedupe_by_key(rows.filter(~is_last)).select(*kept), 1)
+    table.merge(Q.dedupe_by_key(rows.filter(is_last)).select(*kept), 2)
+    return C.version_changes(table, 1, 2, ["entity_id"])
+
+
 # --------------------------------------------------------------- trades
 
 def parse_numbers(spark, tables_dir):

@@ -84,6 +84,21 @@ class KeyedTable:
             raise FileNotFoundError(self._path(version))
         return self._read(found, found["files"])
 
+    def read_differing(self, old: int, new: int) -> tuple[DataFrame, DataFrame]:
+        """Two versions without the parts that consist of the same files in both.
+
+        After a new layout a row may have another part; then both versions are whole.
+        """
+        found = [self.describe(version) for version in (old, new)]
+        for version, known in zip((old, new), found):
+            if known is None:
+                raise FileNotFoundError(self._path(version))
+        before, after = found
+        parts = before["files"].keys() | after["files"].keys()
+        if (before["parts"], before["key_types"]) == (after["parts"], after["key_types"]):
+            parts = {p for p in parts if before["files"].get(p) != after["files"].get(p)}
+        return self._read(before, sorted(parts)), self._read(after, sorted(parts))
+
     def _read(self, found: dict, parts) -> DataFrame:
         schema = StructType.fromJson(found["schema"])
         paths = [f"{self.root}/data/{folder}/{PART}={part}" for part in parts for folder, _ in found["files"].get(part, [])]

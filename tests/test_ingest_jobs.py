@@ -15,6 +15,7 @@ WITH_SQL = [
     "split_valid_rows", "validate_keys", "conform_types", "parse_numbers", "strip_characters",
     "match_funnel", "sample_keys", "feed_prechecks", "reconcile_feeds", "write_psv", "select_whole_groups",
     "exclude_claimed", "parse_float_int", "break_causes", "reconcile_totals", "entity_history",
+    "last_load_changes",
 ]
 
 
