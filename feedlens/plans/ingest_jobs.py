@@ -74,18 +74,6 @@ def with_business_date(spark, tables_dir):
     return S.with_business_date(_landing(spark, tables_dir))
 
 
-def latest_business_files(spark: SparkSession, tables_dir: str, start=ARCHIVE_START,
-                          lookback_days: int = 90, staging: str | None = None) -> DataFrame:
-    """The newest archive day's files of the latest business date, staged in folders by that date.
-
-    The staged table lists the files to copy; a copy job takes one folder of it.
-    """
-    found = S.latest_business_files(_landing(spark, tables_dir), start, lookback_days)
-    staging = staging or f"{new_work_dir(spark, 'business-files')}/files"
-    found.write.mode("overwrite").partitionBy("business_date").parquet(staging)
-    return spark.read.schema(found.schema).parquet(staging).select(*found.columns)
-
-
 def select_first_n(spark, tables_dir, cap: int = FIRST_N_CAP):
     return S.select_first_n(S.pending_files(_landing(spark, tables_dir)), cap)
 

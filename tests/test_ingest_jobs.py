@@ -10,7 +10,7 @@ from feedlens.plans.reference_sql import reference_sql
 
 WITH_SQL = [
     "file_manifest", "route_by_pattern", "route_by_prefix", "route_by_stem", "detect_format",
-    "with_business_date", "latest_business_files", "select_first_n", "stale_claims",
+    "with_business_date", "select_first_n", "stale_claims",
     "file_pickup_selection", "pickup_summary", "find_unique_keys", "dedupe_by_key",
     "split_valid_rows", "validate_keys", "conform_types", "parse_numbers", "strip_characters",
     "match_funnel", "sample_keys", "feed_prechecks", "reconcile_feeds", "write_psv", "select_whole_groups",
