@@ -59,7 +59,10 @@ def _upsert_entities(spark: SparkSession, tables_dir: str, work: str, batches_at
 
 def stream_entity_upsert(spark: SparkSession, tables_dir: str, work: str | None = None,
                          batches_at_once: int = 32) -> DataFrame:
-    """Entity rows streamed in arrival batches, validated and merged by entity_id."""
+    """Entity rows streamed in arrival batches, validated and merged by entity_id.
+
+    A micro-batch takes the files of ``batches_at_once`` arrival batches; where many small ones share a file, it takes more.
+    """
     work = work or new_work_dir(spark, "entity-upsert")
     _upsert_entities(spark, tables_dir, work, batches_at_once)
     latest = EN.entity_table(spark, f"{work}/table").read()

@@ -66,6 +66,18 @@ def test_accepted_and_rejected_rows_of_every_batch_outlive_a_restart(spark, sf00
     assert sum(r.input_rows for r in ours) == entities.count()
 
 
+def test_many_small_arrival_batches_share_micro_batches(spark, sf0001, tmp_path):
+    # Batch n holds two rows; every tenth has one without a key and is rejected whole.
+    rows = spark.range(1200).selectExpr(
+        "id div 2 + 1 as batch_no", "concat('f', id div 2) as source_file", "if(id % 20 = 0, null, concat('E', id)) as entity_id",
+        "'n' as entity_name", "'c' as entity_code", "'2026-01-01' as as_of_date", "'2026-01-01' as event_time")
+    rows.write.parquet(f"{tmp_path}/entity_rows.parquet")
+    spark.read.parquet(f"{sf0001}/lifecycle_messages.parquet").write.parquet(f"{tmp_path}/lifecycle_messages.parquet")
+    got = [r for r in SJ.stream_progress(spark, str(tmp_path)).collect() if r.stream == "entity_upsert"]
+    assert 1 < len(got) <= 5  # 600 arrival batches, not one file each
+    assert (sum(r.accepted_rows for r in got), sum(r.rejected_rows for r in got)) == (1080, 120)
+
+
 @pytest.mark.parametrize("name,table", [
     ("stream_lifecycle_events", "lifecycle_messages"), ("lifecycle_latest", "lifecycle_messages"),
     ("stream_entity_upsert", "entity_rows"), ("stream_run_volume", "audit_log"), ("stream_log_file_events", "log_lines")])
