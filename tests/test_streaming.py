@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from feedlens.plans import audit_reports
 from feedlens.plans.reference_sql import reference_sql
 from feedlens.session import new_work_dir
+from feedlens.streaming import entities as EN
 from feedlens.streaming import jobs as SJ
 from feedlens.streaming.common import run_available, table_stream
 
@@ -78,6 +79,15 @@ def test_many_small_arrival_batches_share_micro_batches(spark, sf0001, tmp_path)
     assert (sum(r.accepted_rows for r in got), sum(r.rejected_rows for r in got)) == (1080, 120)
 
 
+def test_many_arrival_batches_lie_whole_in_few_files(spark, tmp_path):
+    rows = spark.range(3000).selectExpr("id % 1000 as batch_no", "id")
+    EN.arrival_batches(rows.repartition(7), f"{tmp_path}/arrivals")
+    files = spark.read.parquet(f"{tmp_path}/arrivals").groupBy("batch_no").agg(
+        F.collect_set("_metadata.file_name").alias("files"), F.count("id").alias("n")).collect()
+    assert len(files) == 1000 and all(len(r.files) == 1 and r.n == 3 for r in files)
+    assert len({r.files[0] for r in files}) <= EN.FEW_FILES
+
+
 @pytest.mark.parametrize("name,table", [
     ("stream_lifecycle_events", "lifecycle_messages"), ("lifecycle_latest", "lifecycle_messages"),
     ("stream_entity_upsert", "entity_rows"), ("stream_run_volume", "audit_log"), ("stream_log_file_events", "log_lines")])
