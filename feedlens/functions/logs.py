@@ -190,19 +190,19 @@ def line_fields(lines, default_year: int | None = 2026):
 
 # ----------------------------------------------------- keyword report fields
 
-def blank_fields(line: str | Column = "line") -> Column:
-    """The line split on runs of spaces and tabs, leading blanks ignored."""
-    return F.split(F.regexp_replace(_c(line), r"^[ \t]+", ""), r"[ \t]+")
+def blank_fields(line: str | Column = "line", limit: int = -1) -> Column:
+    """The line split on runs of spaces and tabs, leading blanks ignored; with a limit, the last field is the rest."""
+    return F.split(F.regexp_replace(_c(line), r"^[ \t]+", ""), r"[ \t]+", limit)
 
 
 def nth_field(line: str | Column, n: int) -> Column:
     """The n-th (0-based) blank-separated field, NULL when missing or empty."""
-    return _nonempty(F.get(blank_fields(line), n))
+    return _nonempty(F.get(blank_fields(line, n + 2), n))
 
 
 def pipe_safe(line: str | Column = "line") -> Column:
     """The text with each '|' replaced by a space."""
-    return F.translate(_c(line), "|", " ")
+    return F.replace(_c(line), F.lit("|"), F.lit(" "))
 
 
 def first_non_thread_bracket(line: str | Column = "line") -> Column:

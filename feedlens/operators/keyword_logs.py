@@ -72,7 +72,8 @@ _FILE_EXTRACTORS = {
 
 
 def _data_file_hint(line: Column) -> Column:
-    word = r"[A-Za-z0-9._-]+"
+    # The first match begins where a word begins. Tried from each of its letters, a long word would take very long.
+    word = r"(?<![A-Za-z0-9._-])[A-Za-z0-9._-]+"
     return F.coalesce(*[F.regexp_substr(line, F.lit(word + ext))
                         for ext in (r"\.dat\.gz", r"\.csv", r"\.txt")])
 
@@ -80,10 +81,18 @@ def _data_file_hint(line: Column) -> Column:
 _HINTS = {"path": LF.first_path, "data_file": _data_file_hint}
 
 
+def with_line_fields(lines: DataFrame) -> DataFrame:
+    """Adds what all presets need of a line: ``low``, the text in lower case, ``timestamp`` and ``thread``.
+
+    Stored once, they serve several presets, which then need not work them out again for each test.
+    """
+    return lines.withColumns({"low": F.lower("line"), "timestamp": LF.nth_field("line", 0), "thread": LF.nth_field("line", 1)})
+
+
 def classify_lines(lines: DataFrame, preset: Preset) -> DataFrame:
-    """Apply a preset: prefilter, first matching rule, extracted fields."""
-    line = F.col("line")
-    low = F.lower(line)
+    """Apply a preset: prefilter, first matching rule, extracted fields. ``lines`` may have ``with_line_fields``."""
+    lines = lines if "low" in lines.columns else with_line_fields(lines)
+    line, low = F.col("line"), F.col("low")
     kept = lines.filter(any_term_in(low, preset.prefilter))
     label = F.lit(preset.default)
     file_name = F.lit(None).cast("string")
@@ -93,8 +102,7 @@ def classify_lines(lines: DataFrame, preset: Preset) -> DataFrame:
         extracted = (_FILE_EXTRACTORS[rule.file](line) if rule.file
                      else F.lit(None).cast("string"))
         file_name = F.when(cond, extracted).otherwise(file_name)
-    cols = [F.col("log_id"), F.col("line_no"), LF.nth_field(line, 0).alias("timestamp"),
-            LF.nth_field(line, 1).alias("thread"), label.alias(preset.label_column)]
+    cols = [F.col("log_id"), F.col("line_no"), F.col("timestamp"), F.col("thread"), label.alias(preset.label_column)]
     if preset.with_file:
         cols.append(file_name.alias("file_name"))
     if preset.hint:
@@ -249,8 +257,8 @@ def classify_audit_events(lines: DataFrame) -> DataFrame:
     count forms keep their key (``recon_id=7``); ``recon_id_num`` and
     ``record_count_num`` hold the numbers (the latter also from a JSON number).
     """
-    line = F.col("line")
-    low = F.lower(line)
+    lines = lines if "low" in lines.columns else with_line_fields(lines)
+    line, low = F.col("line"), F.col("low")
     kept = lines.filter(any_term_in(low, AUDIT_PREFILTER))
     kind = (F.when(low.contains("kafka message"), "KAFKA_MESSAGE").when(low.contains("audit"), "AUDIT")
             .when(low.contains("insert"), "AUDIT_INSERT").otherwise("OTHER_AUDIT"))
@@ -261,8 +269,7 @@ def classify_audit_events(lines: DataFrame) -> DataFrame:
     record = F.coalesce(F.regexp_substr(line, F.lit(r"record_count[=: ]+[0-9]+")),
                         LF._nonempty(F.regexp_extract(line, r'"record_count":"([^"]+)"', 1)))
     return kept.select(
-        "log_id", "line_no", LF.nth_field(line, 0).alias("timestamp"),
-        LF.nth_field(line, 1).alias("thread"), kind.alias("event_type"), recon.alias("recon_id"),
+        "log_id", "line_no", "timestamp", "thread", kind.alias("event_type"), recon.alias("recon_id"),
         LF._nonempty(F.regexp_extract(line, r'"file_name":"([^"]+)"', 1)).alias("file_name"),
         status.alias("status"), record.alias("record_count_hint"),
         F.regexp_extract(recon, r"([0-9]+)$", 1).try_cast("bigint").alias("recon_id_num"),

@@ -164,10 +164,14 @@ def log_timeline_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def keyword_log_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The thirteen keyword presets, thread usage and both per-file milestone tables,
-    written as pipe-separated reports. Returns the manifest."""
+    written as pipe-separated reports. Returns the manifest.
+
+    The fields that all presets share are worked out once and staged with the lines.
+    """
     lines = _lines(spark, tables_dir)
-    reports = {name: K.classify(lines, name) for name in K.PRESETS}
-    reports["classify_audit_events"] = K.classify_audit_events(lines)
+    staged = materialize(K.with_line_fields(lines), "line-fields")
+    reports = {name: K.classify(staged, name) for name in K.PRESETS}
+    reports["classify_audit_events"] = K.classify_audit_events(staged)
     reports["thread_usage"] = L.thread_usage(lines)
     reports["file_latest_milestones"] = K.file_latest_milestones(lines)
     reports["file_lifecycle"] = K.file_lifecycle(lines)

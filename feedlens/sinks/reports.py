@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 def psv_lines(df: DataFrame) -> DataFrame:
     """One ``line`` per row: values joined by '|', NULL as empty, '|' made a space."""
-    parts = [F.coalesce(F.translate(F.col(c).cast("string"), "|", " "), F.lit("")) for c in df.columns]
+    parts = [F.coalesce(F.replace(F.col(c).cast("string"), F.lit("|"), F.lit(" ")), F.lit("")) for c in df.columns]
     return df.select(F.concat_ws("|", *parts).alias("line"))
 
 

@@ -8,6 +8,7 @@ the stated error for the approximate count.
 from __future__ import annotations
 
 import random
+import time
 from collections import Counter
 from pathlib import Path
 
@@ -17,6 +18,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from feedlens.operators import changes as C
+from feedlens.operators import keyword_logs as KL
 from feedlens.plans import audit_reports as AR
 from feedlens.plans import ingest_jobs as IJ
 
@@ -179,3 +181,12 @@ def test_table_after_every_load_is_stored(spark, tmp_path):
     assert Counter(map(tuple, last.collect())) == Counter(_apply_loads(frame[frame.batch_no <= 400]))
     more, _ = C.merge_or_overwrite(spark, df.filter("batch_no = 401"), root, 401, keys)
     assert Counter(map(tuple, more.collect())) == Counter(_apply_loads(frame))
+
+
+def test_long_words_are_searched_once_for_a_file_name(spark):
+    lines = [f"t x {'a' * 300_000} bytes", "t x (-in.csv.dat.gz.csv bytes", "t x .csv b.txt bytes"]
+    rows = spark.createDataFrame([("log", i, line) for i, line in enumerate(lines)], "log_id string, line_no long, line string")
+    began = time.monotonic()
+    got = {r.line_no: r.file_or_metric_hint for r in KL.classify(rows, "classify_size_events").collect()}
+    assert got == {0: None, 1: "-in.csv.dat.gz", 2: "b.txt"}
+    assert time.monotonic() - began < 20  # minutes if each letter starts a search
