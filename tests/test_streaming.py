@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from oracle import diff
 from pyspark.sql import functions as F
@@ -88,6 +90,18 @@ def test_many_arrival_batches_lie_whole_in_few_files(spark, tmp_path):
     assert len({r.files[0] for r in files}) <= EN.FEW_FILES
 
 
+def test_a_hundred_arrival_batches_take_two_merges(spark, tmp_path):
+    # Batch n holds two entities; entity 0 comes in every batch, so the last one names it.
+    rows = spark.range(200).selectExpr(
+        "id div 2 as batch_no", "'f' as source_file", "concat('E', if(id % 2 = 0, 0, id)) as entity_id",
+        "cast(id div 2 as string) as entity_name", "'c' as entity_code", "'d' as as_of_date", "'t' as event_time")
+    rows.write.parquet(f"{tmp_path}/entity_rows.parquet")
+    work = new_work_dir(spark, "merges-test")
+    names = {r.entity_id: r.entity_name for r in SJ.stream_entity_upsert(spark, str(tmp_path), work).collect()}
+    assert len(names) == 101 and names["E0"] == "99"
+    assert len(list(Path(work.removeprefix("file:")).glob("table/v*"))) == 2
+
+
 @pytest.mark.parametrize("name,table", [
     ("stream_lifecycle_events", "lifecycle_messages"), ("lifecycle_latest", "lifecycle_messages"),
     ("stream_entity_upsert", "entity_rows"), ("stream_run_volume", "audit_log"), ("stream_log_file_events", "log_lines")])
