@@ -18,6 +18,7 @@ from feedlens.sources.delimited import read_delimited
 from feedlens.sources.files import list_folder, move_once
 from feedlens.sources.log_files import number_lines
 from feedlens.sources.readers import SEPARATORS, hadoop_path
+from feedlens.sources.tables import small_table
 from feedlens.streaming.common import run_available
 
 FILE = "path string, name string, size long, modified timestamp_ntz"
@@ -39,12 +40,12 @@ class Arrivals:
         """The rows under ``<root>/<kind>``, none if there is no such folder."""
         where, fs = hadoop_path(self.spark, f"{self.root}/{kind}")
         if not fs.exists(where):
-            return self.spark.createDataFrame([], schema)
+            return small_table(self.spark, [], schema)
         return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(f"{self.root}/{kind}")
 
     def note_new(self, wanted: Callable[[str], bool] = lambda name: True) -> None:
         """Note the files whose names are wanted and that no note stands for. Notes of files moved away are closed."""
-        found = self.spark.createDataFrame([f for f in list_folder(self.folder) if wanted(f[1])], FILE)
+        found = small_table(self.spark, [f for f in list_folder(self.folder) if wanted(f[1])], FILE)
         known = self.read("notes", NOTE).join(self.read("moved", "delivery string"), "delivery", "left_anti")
         new = found.join(known, ["path", "size", "modified"] if self.names_return else ["path"], "left_anti").persist()
         if not new.isEmpty():
@@ -71,7 +72,7 @@ class Arrivals:
             files = [n for n in notes.collect() if (n.path, n.size, n.modified) in there]
             if files:
                 load(files, f"{batch_id:09d}")
-            self.spark.createDataFrame(files, NOTE).coalesce(1).write.mode("overwrite").parquet(record)
+            small_table(self.spark, files, NOTE).coalesce(1).write.mode("overwrite").parquet(record)
 
         notes = self.spark.readStream.schema(NOTE).option("maxFilesPerTrigger", 1).parquet(f"{self.root}/notes")
         run_available(self.spark, lambda: notes.writeStream.queryName(name).foreachBatch(take).trigger(availableNow=True)

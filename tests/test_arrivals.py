@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import io
 import re
 
 import pytest
 
 from feedlens.sources.log_files import lines_in_block, number_lines, read_log_lines
-from feedlens.streaming.arrivals import ArchivedFeeds, stream_log_lines
+from feedlens.sources.tables import small_table
+from feedlens.streaming.arrivals import NOTE, ArchivedFeeds, Arrivals, stream_log_lines
 
 # Made up for the test: every kind of line end, a byte order mark, bad bytes, empty lines and a last line without end.
 LOGS = {"a.log": b"one\r\ntwo\rthree\n\n\tfour  \r\r\nlast", "_b.log": b"\xef\xbb\xbfmarked\nbad \xff\xfe byte\n",
@@ -55,6 +57,22 @@ def test_log_stream_goes_on_after_a_restart(spark, tmp_path):
     assert {(r.log_id, r.line_no): r.line for r in rows} == WANTED and len(rows) == len(WANTED)
 
 
+def test_notes_of_files_are_made_without_python_workers(spark, tmp_path):
+    def steps(df) -> str:
+        return df._jdf.queryExecution().toRdd().toDebugString()
+
+    time = dt.datetime(2026, 1, 2, 3, 4, 5, 678901)
+    rows = [("a", None, 1, time), ("b", None, None, None)]
+    schema = "path string, name string, size int, modified timestamp_ntz"
+    assert "PythonRDD" in steps(spark.createDataFrame(rows, schema))
+    for some in (rows, []):
+        table = small_table(spark, some, schema)
+        assert "PythonRDD" not in steps(table)
+        assert [tuple(r) for r in table.collect()] == some and table.schema == spark.createDataFrame(some, schema).schema
+    arrivals = Arrivals(spark, str(tmp_path), str(tmp_path / "state"), names_return=True)
+    assert "PythonRDD" not in steps(arrivals.read("notes", NOTE))
+
+
 def feeds(spark, tmp_path) -> ArchivedFeeds:
     tables = {"people": "id int, name string", "places": "place string"}
     return ArchivedFeeds(spark, str(tmp_path / "landing"), str(tmp_path / "archive"), tables, str(tmp_path / "state"))
