@@ -38,6 +38,7 @@ from feedlens.session import materialize, ship_package
 
 LIGHT_MOST = 40  # the boundary is sought up to this size
 BLOCK_SETS = 1024  # sets on each side of a block of comparisons
+SKETCH_BITS = 40  # bits of a shingle's hash in the search for heavy sets that may be similar
 BROADCAST_IDS = 1_000_000  # ids to pick texts by are broadcast up to this number (16 MB), else joined by a shuffle
 
 
@@ -136,7 +137,10 @@ def heavy_groups(classes: DataFrame, limit: Threshold) -> DataFrame:
     size = F.least(F.col("n"), F.col("n") - partner + shared(F.col("n"))).cast("int")
     least = shared(partner).cast("int")
     sizes = classes.select("node", size.alias("size"), least.alias("least"))
-    sets = classes.select("node", F.slice("sketch", F.lit(1), size).alias("shingles"))
+    # Part of a hash is enough to find sets that may be similar, and takes less room in every shuffle. Shingles that then
+    # look alike only add comparisons.
+    short = F.transform(F.slice("sketch", F.lit(1), size), lambda h: h.bitwiseAND(F.lit((1 << SKETCH_BITS) - 1)))
+    sets = classes.select("node", short.alias("shingles"))
 
     def entries(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
         """A row for each shingle of each set, and the number of sets of the shingles that two or more have."""

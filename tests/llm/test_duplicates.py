@@ -48,6 +48,13 @@ def test_groups_match_brute_force(spark, monkeypatch, size, percent, block):
     assert max(Counter(want.values()).values()) > 5
 
 
+def test_shingles_that_look_alike_in_sketches_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "SKETCH_BITS", 5)  # 32 different ones, so most sets repeat some
+    texts = near_copies(4, [45, 60, 120, 200], 20)
+    got = {r.doc_id: r.component_id for r in similar_groups(documents(spark, texts), 3, 90).collect()}
+    assert got == groups(texts, 3, 90)
+
+
 def test_light_and_heavy_sets_agree(spark, monkeypatch):
     texts = near_copies(9, [12, 18, 21, 24, 27], 15)
     found = []
