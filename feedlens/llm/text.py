@@ -106,45 +106,81 @@ def unpack_sorted(blob: bytes) -> np.ndarray:
     return np.cumsum(unpack_planes(blob), dtype=np.uint64)
 
 
-# A comma or full stop between a plain letter and white space, which is a piece of its own.
-LOOSE_MARK = re.compile(rb"(?<=[A-Za-z])([,.])(?=[\x20\x09-\x0D])")
+# What each byte of a text is: white space, an ASCII letter, another ASCII sign or digit, or part of a longer character.
+SPACE, LETTER, SIGN, OTHER = range(4)
+BYTE_KINDS = np.array([SPACE if b in b" \t\n\v\f\r" else LETTER if chr(b).isalpha() else SIGN for b in range(128)]
+                      + [OTHER] * 128, np.uint8)
+# A word of small letters alone, ASCII or Latin-1, which normalising and splitting leave as it is.
+SMALL_LETTERS = re.compile(rb"(?:[a-z]|\xC3[\x9F-\xB6\xB8-\xBF])+")
+
+
+def word_parts(texts: Sequence[bytes]) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts, cut where a sign follows an ASCII letter, and the place of each text's first part.
+
+    The places end with the number of parts.
+    """
+    data = np.frombuffer(b" ".join([b"", *texts]), np.uint8)
+    kind = BYTE_KINDS[data]
+    filled = kind != SPACE
+    begins = np.zeros(len(data), bool)
+    begins[1:] = filled[1:] & (~filled[:-1] | ((kind[:-1] == LETTER) & (kind[1:] == SIGN)))
+    packed = data[filled]
+    at = np.append(np.flatnonzero(begins[filled]), len(packed))
+    parts = pa.Array.from_buffers(pa.large_binary(), len(at) - 1, [None, pa.py_buffer(at), pa.py_buffer(packed)])
+    ends = np.cumsum([0, *(1 + len(t) for t in texts)])
+    return parts, np.searchsorted(np.flatnonzero(begins), ends)
 
 
 class WordEncoder:
     """Token ids of whole texts, encoding each distinct word once.
 
-    For vocabularies in lower case that drop white space and never join letters with other signs in a token. There,
-    the ids of a text are those of its words in turn, capitals do not matter, and a comma or full stop after a word
-    can be taken off. So most words of a text are known from earlier ones. Ids come as little-endian unsigned 32-bit
+    For byte-level vocabularies in lower case that drop white space and never join letters with other signs in a token.
+    There, the ids of a text are those of its words in turn, capitals do not matter, and a word can be cut where its
+    letters end. So most words of a text are known from earlier ones. Ids come as little-endian unsigned 32-bit
     integers.
     """
 
     def __init__(self, tokenizer_file: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task for each core
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.letters = Tokenizer(self.tokenizer.model)  # the same merges, without a search for places to split
+        self.letters.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.known: dict[bytes, bytes] = {}
 
-    @staticmethod
-    def words(text: bytes) -> list[bytes]:
-        if b"<|" in text:  # perhaps a special token, whose name is told by its letters' case
-            return text.split()
-        return LOOSE_MARK.sub(rb" \1", text).lower().split()
+    def learn(self, words: list[bytes]) -> None:
+        plain = [w for w in words if SMALL_LETTERS.fullmatch(w)]
+        step = 2_000
+        for tokenizer, group in ((self.letters, plain), (self.tokenizer, list(set(words).difference(plain)))):
+            for i in range(0, len(group), step):
+                part = group[i:i + step]
+                coded = tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in part],
+                                                    add_special_tokens=False)
+                self.known.update((w, array("I", e.ids).tobytes()) for w, e in zip(part, coded))
+
+    def word_ids(self, words: list[bytes]) -> list[bytes]:
+        found = list(map(self.known.get, words))
+        missing = [i for i, ids in enumerate(found) if ids is None]
+        new = {words[i] for i in missing}
+        self.learn(list(new))
+        for i in missing:
+            found[i] = self.known[words[i]]
+        if len(self.known) > CACHED_WORDS:  # the bound is reached: keep the earlier words, which are the common ones
+            for w in new:
+                del self.known[w]
+        return found
 
     def encode(self, texts: Sequence[bytes]) -> list[bytes]:
-        split = [self.words(t) for t in texts]
-        known = self.known
-        new = list({w for words in split for w in words if w not in known})
-        step = 20_000
-        for i in range(0, len(new), step):
-            part = new[i:i + step]
-            coded = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in part],
-                                                     add_special_tokens=False)
-            known.update((w, array("I", e.ids).tobytes()) for w, e in zip(part, coded))
-        out = [b"".join(map(known.__getitem__, words)) for words in split]
-        if len(known) > CACHED_WORDS:  # the bound is reached: keep the earlier words, which are the common ones
-            for w in new:
-                del known[w]
+        # "<|" may begin a special token, whose name is told by its letters' case and must stay whole.
+        special = {i: b"".join(self.word_ids(t.split())) for i, t in enumerate(texts) if b"<|" in t}
+        parts, first = word_parts([b"" if i in special else t.lower() for i, t in enumerate(texts)])
+        distinct = parts.dictionary_encode()
+        coded = pa.array(self.word_ids(distinct.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
+        _, ends, ids = coded.take(distinct.indices).buffers()
+        at = np.frombuffer(ends, np.int64)[first].tolist()
+        out = [bytes(memoryview(ids)[a:b]) for a, b in zip(at, at[1:])]
+        for i, whole in special.items():
+            out[i] = whole
         return out
 
 
@@ -154,10 +190,13 @@ def word_encoder(tokenizer_file: str) -> WordEncoder:
     return WordEncoder(tokenizer_file)
 
 
-def encoded_batches(rows: list[tuple], encoder: WordEncoder, end_id: int, size: int = 400):
+def encoded_batches(rows: list[tuple], encoder: WordEncoder, end_id: int, group_bytes: int = 4 << 20):
     """(row, ids) of each row, whose last field is its text; the end id closes each document."""
-    end = array("I", [end_id]).tobytes()
-    for i in range(0, len(rows), size):
-        part = rows[i:i + size]
-        for row, ids in zip(part, encoder.encode([r[-1] for r in part])):
-            yield row, ids + end
+    end, start, held = array("I", [end_id]).tobytes(), 0, 0
+    for stop, row in enumerate(rows, 1):
+        held += len(row[-1])
+        if held >= group_bytes or stop == len(rows):
+            part = rows[start:stop]
+            for coded, ids in zip(part, encoder.encode([r[-1] for r in part])):
+                yield coded, ids + end
+            start, held = stop, 0

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import zlib
 
 import numpy as np
@@ -27,6 +28,22 @@ def test_words_encode_like_whole_texts():
     assert WordEncoder(VOCABULARY).encode([t.encode() for t in texts]) == [ids_of(t)[:-4] for t in texts]
 
 
+def test_mixed_signs_encode_like_whole_texts():
+    # Made-up texts: random runs of letters, marks, white space and names of special tokens.
+    signs = [*"aabcdeST'.,!?&-<>|(09 \n\t\x0b\x1c\u00a0éÉßüÀ×÷çñ漢İΣς\u0338\u0301🙂½K", "<|endoftext|>", "<|ENDOFTEXT|>", "'ll", " the "]
+    rng, whole = random.Random(5), Tokenizer.from_file(VOCABULARY)
+    texts = ["".join(rng.choices(signs, k=rng.randint(0, 40))) for _ in range(3000)]
+    want = [np.array(whole.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    assert WordEncoder(VOCABULARY).encode([t.encode() for t in texts]) == want
+
+
+def test_known_words_are_not_encoded_again_for_the_signs_after_them():
+    encoder = WordEncoder(VOCABULARY)
+    encoder.encode([b"word"])
+    encoder.encode([b"Word! word?! (WORD) word... word"])
+    assert set(encoder.known) == {b"word", b"!", b"?!", b"(word", b")", b"..."}
+
+
 @pytest.mark.parametrize("bits", [True, False])
 @pytest.mark.parametrize("n", [1, 7, 8, 1000])
 def test_planes_round_trip(bits, n):
