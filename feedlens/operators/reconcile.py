match_funnel: compare amounts within ranges instead of copying them

Symptom: match_funnel shuffled 48.4 MB for a trade feed of 7.5 MB.
Evidence: each right amount was copied once for every cent within the tolerance, so 199,147 counted amounts became 2.2 million shuffled rows, 35 of the 48 MB.
Fix: both sides meet in ranges of amounts four times as wide as the tolerance's span, and the difference is tested there; an amount is copied only if its tolerance crosses the edge of a range. Very wide tolerances, which failed before, now work.
Effect: at 1 GB of input CPU 270 -> 201 s, shuffle 0.55 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 281 -> 114 MB; at 6 GB of input CPU 785 -> 382 s, shuffle 3.35 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 353 -> 269 MB; with hot keys, at 1 GB of input CPU 270 -> 213 s, shuffle 0.54 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 281 -> 114 MB.

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from feedlens.operators.ordering import position_in_order
 
 KEY = ("account", "trade_date")
+RANGE_TOLERANCES = 4  # width of the ranges in which amounts are compared, in spans of the tolerance
 
 
 def _valid_key(keys: Sequence[str]):
@@ -123,10 +124,11 @@ def match_funnel(feed: DataFrame, keys: Sequence[str] = KEY, amount: str = "amou
     """Per recon: side counts, key and excluded columns, candidate and in-tolerance pairs.
 
     Pairs are counted, never formed: candidate pairs are the sum over keys of
-    left count times right count. For in-tolerance pairs, amounts are exact
-    decimals, so a right amount r matches left amounts r - t .. r + t in steps
-    of one unit of the scale; each side is first counted per (key, amount) and
-    the right counts are fanned out over those few offsets before an equi-join.
+    left count times right count. For in-tolerance pairs, rows are first counted
+    per (key, amount), in whole units of the scale. Amounts are then compared
+    within ranges a few times as wide as the tolerance, so that a key with many
+    amounts is spread over many tasks. A right amount r joins the ranges of
+    r - t and r + t, mostly the same one.
     """
     keys = list(keys)
     gk = [group, *keys]
@@ -139,12 +141,19 @@ def match_funnel(feed: DataFrame, keys: Sequence[str] = KEY, amount: str = "amou
     cand = per_key.groupBy(group).agg(F.sum(F.col("_l") * F.col("_r")).cast("bigint").alias("candidate_pairs"))
     units = int((Decimal(str(tolerance)) * (10 ** scale)).to_integral_value())
     cents = (F.col(amount) * (10 ** scale)).cast("bigint")
-    valued = rows.filter(F.col(amount).isNotNull()).withColumn("_c", cents)
-    lc = valued.filter(F.col(side) == "LEFT").groupBy(*gk, "_c").agg(F.count(F.lit(1)).alias("_nl"))
-    rc = (valued.filter(F.col(side) == "RIGHT").groupBy(*gk, "_c").agg(F.count(F.lit(1)).alias("_nr"))
-          .withColumn("_d", F.explode(F.sequence(F.lit(-units), F.lit(units))))
-          .withColumn("_c", F.col("_c") + F.col("_d")).drop("_d"))
-    tol = lc.join(rc, on=[*gk, "_c"]).groupBy(group).agg(
+    width = RANGE_TOLERANCES * (2 * units + 1)
+
+    def range_of(c: Column) -> Column:
+        return c - F.pmod(c, F.lit(width))
+
+    valued = rows.filter(F.col(amount).isNotNull())
+    lc = (valued.filter(F.col(side) == "LEFT").groupBy(*gk, cents.alias("_lc")).agg(F.count(F.lit(1)).alias("_nl"))
+          .withColumn("_range", range_of(F.col("_lc"))))
+    ends = F.array(range_of(F.col("_rc") - units), range_of(F.col("_rc") + units))
+    rc = (valued.filter(F.col(side) == "RIGHT").groupBy(*gk, cents.alias("_rc")).agg(F.count(F.lit(1)).alias("_nr"))
+          .withColumn("_range", F.explode(F.array_distinct(ends))))
+    near = F.abs(F.col("_lc") - F.col("_rc")) <= units
+    tol = lc.join(rc, on=[*gk, "_range"]).filter(near).groupBy(group).agg(
         F.sum(F.col("_nl") * F.col("_nr")).cast("bigint").alias("tolerance_pairs"))
     zero = F.lit(0).cast("bigint")
     return (sides.join(cand, group, "left").join(tol, group, "left").select(

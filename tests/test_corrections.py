@@ -7,6 +7,8 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from decimal import Decimal
+from itertools import product
 
 import pytest
 
@@ -16,6 +18,7 @@ from feedlens.operators import selection as S
 from feedlens.operators.changes import DuplicateKeyError, append_evolving, upsert_table
 from feedlens.operators.ordering import position_in_order, running_total
 from feedlens.operators.quality import conform_types, fix_void_columns
+from feedlens.operators.reconcile import match_funnel
 from feedlens.operators.transforms import parse_numbers
 from feedlens.sinks.landing import LoadedFiles, ingest_landing_zone
 from feedlens.sources.log_files import read_log_lines
@@ -37,6 +40,22 @@ def test_points_in_intervals_with_quiet_hours(spark):
     assert got == {f: sum(s <= t <= e for _, t in points) for _, f, s, e in spans}
 
 
+@pytest.mark.parametrize("tolerance", ["0", "0.05", "0.30", "100000000"])
+def test_pairs_within_any_tolerance(spark, tolerance):
+    """Amounts around zero, repeated rows, and rows without an amount or a part of the key."""
+    rng, day = random.Random(3), dt.date(2026, 1, 5)
+    rows = [(rng.randint(1, 2), rng.choice(["LEFT", "RIGHT", "OTHER"]), rng.choice(["a", "b", None]), rng.choice([day, day, None]),
+             None if rng.random() < 0.1 else Decimal(rng.randint(-90, 90)).scaleb(-2)) for _ in range(400)]
+    feed = spark.createDataFrame(rows, "recon_id long, side string, account string, trade_date date, amount decimal(12,2)")
+    want = {recon: [0, 0] for recon, *_ in rows}
+    for left, right in product(rows, rows):
+        if (left[1], right[1]) == ("LEFT", "RIGHT") and (left[0], *left[2:4]) == (right[0], *right[2:4]) and None not in left[2:4]:
+            want[left[0]][0] += 1
+            want[left[0]][1] += None not in (left[4], right[4]) and abs(left[4] - right[4]) <= Decimal(tolerance)
+    got = match_funnel(feed, tolerance=Decimal(tolerance)).collect()
+    assert {r.recon_id: [r.candidate_pairs, r.tolerance_pairs] for r in got} == want
+
+
 def test_positions_survive_more_columns_and_no_exchange_reuse(spark):
     before = spark.conf.get("spark.sql.exchange.reuse")
     spark.conf.set("spark.sql.exchange.reuse", "false")
